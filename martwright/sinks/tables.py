@@ -10,8 +10,10 @@ lookups:
   leaving it to one task;
 * rows are sorted by pickup within each file, so Parquet min/max statistics
   let a pickup-time range skip most row groups;
-* a Bloom filter on the pickup zone lets a zone lookup skip row groups and
-  files that do not hold it;
+* a zone lookup skips row groups, and so files, that do not hold the zone:
+  a zone column chunk is normally fully dictionary-encoded, and Spark's
+  Parquet reader tests the dictionary page; where the dictionary overflows,
+  the Bloom filter requested for the column takes over;
 * ``run_id`` is the partition column, so a run lookup reads one folder.
 
 Later batches are appended by column name. Re-runs can replace just the runs

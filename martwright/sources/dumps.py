@@ -27,11 +27,12 @@ from martwright.schemas import TableSchema
 # quantifiers so that long texts never backtrack.
 VALUE_TOKEN = r"'[^']*+(?:''[^']*+)*+'|NULL|-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 
-# A whole good statement: table name (1), column list (2), one value tuple (3).
-STATEMENT_PATTERN = (
-    r"^INSERT INTO (\w+)\s*\(\s*(\w+(?:\s*,\s*\w+)*)\s*\)\s*VALUES\s*"
-    rf"\(\s*((?:{VALUE_TOKEN})(?:\s*,\s*(?:{VALUE_TOKEN}))*)\s*\);$"
-)
+# Statement head: table name (1), column list (2) and the text between
+# "VALUES (" and the final ");" (3).
+STATEMENT_HEAD = r"^INSERT INTO (\w+)\s*\(\s*([^()]*?)\s*\)\s*VALUES\s*\((.*)\);$"
+COLUMN_LIST = r"^\w+(?:\s*,\s*\w+)*$"
+# Exactly one value tuple: values separated by commas, nothing else.
+VALUE_TUPLE = rf"^\s*(?:{VALUE_TOKEN})(?:\s*,\s*(?:{VALUE_TOKEN}))*\s*$"
 
 
 def split_statements(lines: DataFrame) -> DataFrame:
@@ -43,20 +44,27 @@ def split_statements(lines: DataFrame) -> DataFrame:
     ``);``.
     """
     line = F.col("line")
-    matches = line.rlike(STATEMENT_PATTERN)
-    columns = F.transform(
-        F.split(F.regexp_extract(line, STATEMENT_PATTERN, 2), ","), lambda c: F.lower(F.trim(c))
+    head = lines.withColumns(
+        {
+            "__table": F.regexp_extract(line, STATEMENT_HEAD, 1),
+            "__cols": F.regexp_extract(line, STATEMENT_HEAD, 2),
+            "__body": F.regexp_extract(line, STATEMENT_HEAD, 3),
+        }
     )
-    tokens = F.regexp_extract_all(F.regexp_extract(line, STATEMENT_PATTERN, 3), F.lit(VALUE_TOKEN), 0)
-    return (
-        lines.withColumn("table_name", F.when(matches, F.regexp_extract(line, STATEMENT_PATTERN, 1)))
-        .withColumn("columns", F.when(matches, columns))
-        .withColumn("tokens", F.when(matches, tokens))
-        .withColumn(
-            "well_formed",
-            F.coalesce(matches & (F.size("columns") == F.size("tokens")), F.lit(False)),
-        )
+    matches = (F.col("__table") != "") & F.col("__cols").rlike(COLUMN_LIST) & F.col("__body").rlike(VALUE_TUPLE)
+    checked = head.withColumn("__ok", matches)
+    columns = F.transform(F.split(F.col("__cols"), ","), lambda c: F.lower(F.trim(c)))
+    tokens = F.regexp_extract_all(F.col("__body"), F.lit(VALUE_TOKEN), 0)
+    split = checked.withColumns(
+        {
+            "table_name": F.when(F.col("__ok"), F.col("__table")),
+            "columns": F.when(F.col("__ok"), columns),
+            "tokens": F.when(F.col("__ok"), tokens),
+        }
     )
+    return split.withColumn(
+        "well_formed", F.coalesce(F.col("__ok") & (F.size("columns") == F.size("tokens")), F.lit(False))
+    ).drop("__table", "__cols", "__body", "__ok")
 
 
 def bad_dump_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def bad_dump_lines(lines: DataFrame) -> DataFrame:
 
 def _raw_value(name: str) -> Column:
     index = F.array_position(F.col("columns"), name)
-    return F.when(index > 0, F.element_at(F.col("tokens"), index.cast("int")))
+    return F.when(F.col("well_formed") & (index > 0), F.try_element_at(F.col("tokens"), index.cast("int")))
 
 
 def _decode(raw: Column, dtype: T.DataType) -> Column:
@@ -114,16 +122,23 @@ def typed_statements(lines: DataFrame, table: TableSchema, dump_file: str | None
         dump_file = f"{table.name}.sql"
     split = split_statements(lines.filter(F.col("dump_file") == dump_file))
     known = F.array(*[F.lit(c) for c in table.columns])
-    typed = []
+    raws = split.select(
+        "line_id", "dump_file", "line_no", "well_formed", "table_name", "columns",
+        *[_raw_value(f.name).alias(f"__raw_{f.name}") for f in table.struct.fields],
+    )
+    typed = raws.select(
+        "*",
+        *[_decode(F.col(f"__raw_{f.name}"), f.dataType).alias(f"__val_{f.name}") for f in table.struct.fields],
+    )
     bad_value = F.lit(False)
+    values = []
     for field in table.struct.fields:
-        raw = _raw_value(field.name)
-        value = _decode(raw, field.dataType)
+        raw, value = F.col(f"__raw_{field.name}"), F.col(f"__val_{field.name}")
         bad_value = bad_value | (raw.isNotNull() & (raw != "NULL") & value.isNull())
         if field.name in table.defaults:
             default = F.lit(table.defaults[field.name]).cast(field.dataType)
             value = F.when(raw.isNull(), default).otherwise(value)
-        typed.append(value.alias(field.name))
+        values.append(value.alias(field.name))
     reason = (
         F.when(~F.col("well_formed"), F.lit("malformed"))
         .when(F.col("table_name") != table.name, F.lit("other table"))
@@ -131,7 +146,7 @@ def typed_statements(lines: DataFrame, table: TableSchema, dump_file: str | None
         .when(F.size(F.array_distinct(F.col("columns"))) != F.size(F.col("columns")), F.lit("repeated column"))
         .when(bad_value, F.lit("bad value"))
     )
-    return split.select("line_id", "dump_file", "line_no", reason.alias("reason"), *typed)
+    return typed.select("line_id", "dump_file", "line_no", reason.alias("reason"), *values)
 
 
 def load_dump(lines: DataFrame, table: TableSchema, dump_file: str | None = None) -> DumpLoad:
