@@ -5,9 +5,11 @@ parsed, rows without a pickup dropped and every row put into its weekday run
 in the same projection. Counts of invalid pickups and of rows per run are
 collected with ``observe`` while the data flows, not with extra scans.
 
-Ingest stages the extracted runs once, partitioned by ``run_id``, in the
-shared scratch folder. Each run is then appended as its own batch with its
-own load time; a run batch reads only its staged partition. Staging cuts
+Ingest stages the extracted runs once, partitioned by ``run_id`` and
+already clustered for lookups (the only shuffle), in the shared scratch
+folder. Each run is then appended as its own batch with its own load time;
+a run batch reads only its staged partition and is copied without a
+shuffle. Staging cuts
 the lineage to the source file, so a lost executor during the appends costs
 a re-read of one staged partition, and an interrupted ingest can be re-run
 run by run with ``mode='overwrite_runs'``.
@@ -35,12 +37,12 @@ from martwright.operators.cleaning import (
     stamp_load_time,
     warn_empty_runs,
 )
-from martwright.operators.columns import lowercase_columns
+from martwright.operators.columns import lowercase_columns, to_storage_types
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
-from martwright.sinks.tables import load_table
+from martwright.sinks.tables import append_batch, lookup_layout, write_partitioned
 from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
-from martwright.workspace import fresh_location
+from martwright.workspace import fresh_location, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -185,7 +187,8 @@ def load_runs(
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
     staging = staging_path or fresh_location(spark, f"staged-{source_type}")
-    extraction.runs.write.mode("errorifexists").partitionBy("run_id").parquet(staging)
+    staged_runs = lookup_layout(extraction.runs, extraction.pickup_column) if layout else extraction.runs
+    staged_runs.write.mode("errorifexists").partitionBy("run_id").parquet(staging)
     metrics = extraction.metrics()
     counts = extraction.rows_per_run()
     log.info("%s: %d rows read, %d with missing or invalid pickup", label, metrics["total_rows"], metrics["invalid_rows"])
@@ -195,12 +198,19 @@ def load_runs(
     )
     report.empty_runs = warn_empty_runs(source_type, counts, wanted)
     staged = spark.read.parquet(staging)
+    schema = spark.read.parquet(table_path).schema if table_exists(spark, table_path) else None
+    run_layout = "sorted" if layout else False
     for run in wanted:
         if not counts.get(run):
             continue
         batch = stamp_load_time(staged.filter(F.col("run_id") == run), clock())
-        result = load_table(batch, table_path, mode=mode, row_count=counts[run], layout=layout)
-        report.created = report.created or result.created
+        if schema is None:
+            stored = to_storage_types(batch)
+            stored = stored.select(*[c for c in stored.columns if c != "run_id"], "run_id")
+            write_partitioned(stored, table_path, mode=mode, layout=run_layout)
+            schema, report.created = stored.schema, True
+        else:
+            append_batch(batch, table_path, mode=mode, row_count=counts[run], layout=run_layout, schema=schema)
         report.written_runs.append(run)
         log.info("%s: run %d loaded, %d rows", label, run, counts[run])
     return report

@@ -77,17 +77,21 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     mode: str = "append",
-    layout: bool = True,
+    layout: bool | str = True,
     zone_column: str | None = DEFAULT_ZONE_COLUMN,
 ) -> None:
     """Write trips to a ``run_id``-partitioned Parquet table.
 
     ``mode`` is ``append``, ``overwrite_runs`` (replace only the runs present
     in ``df``) or ``error`` (the table must not exist). A ``run_id`` outside
-    1 to 7 fails the write before anything is committed.
+    1 to 7 fails the write before anything is committed. ``layout`` True
+    clusters and sorts (:func:`lookup_layout`); ``"sorted"`` only sorts each
+    task's rows, for input that is already clustered; False writes as is.
     """
     checked = check_run_ids(df)
-    if layout:
+    if layout == "sorted":
+        checked = checked.sortWithinPartitions(RUN_COLUMN, pickup_column_of(checked))
+    elif layout:
         checked = lookup_layout(checked, pickup_column_of(checked))
     writer = _writer(checked, zone_column)
     if mode == "append":
@@ -125,7 +129,7 @@ def append_batch(
     path: str,
     mode: str = "append",
     row_count: int | None = None,
-    layout: bool = True,
+    layout: bool | str = True,
     schema: T.StructType | None = None,
 ) -> int:
     """Append a batch to an existing table by column name, without de-duplication.
@@ -155,7 +159,7 @@ class LoadResult:
 
 
 def load_table(
-    df: DataFrame, path: str, mode: str = "append", row_count: int | None = None, layout: bool = True
+    df: DataFrame, path: str, mode: str = "append", row_count: int | None = None, layout: bool | str = True
 ) -> LoadResult:
     """Load a batch: create and lay out the table on first use, append afterwards.
 

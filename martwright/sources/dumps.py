@@ -149,15 +149,36 @@ def typed_statements(lines: DataFrame, table: TableSchema, dump_file: str | None
     return typed.select("line_id", "dump_file", "line_no", reason.alias("reason"), *values)
 
 
-def load_dump(lines: DataFrame, table: TableSchema, dump_file: str | None = None) -> DumpLoad:
+def stage_statements(
+    lines: DataFrame, table: TableSchema, path: str | None = None, dump_file: str | None = None
+) -> DataFrame:
+    """Parse one table's statements once and store them as Parquet; return the stored rows.
+
+    Every later step (loaded rows, quarantine, rejected ids, key checks)
+    reads the stored statements, so each line's regular expressions run once
+    and the lineage back to the raw text is cut. ``path`` defaults to a
+    fresh folder below the shared scratch folder.
+    """
+    from martwright.workspace import fresh_location
+
+    spark = lines.sparkSession
+    path = path or fresh_location(spark, f"{table.name}-statements")
+    typed_statements(lines, table, dump_file).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_dump(
+    lines: DataFrame, table: TableSchema, dump_file: str | None = None, staging_path: str | None = None
+) -> DumpLoad:
     """Parse one table's dump lines into typed rows by column name.
 
     A repeated id keeps the row of its smallest ``line_no``; NULL ids are not
     loaded (see :func:`check_dump_keys`). The winner per id is a grouped
     ``min_by``, partially aggregated before the shuffle, so an id repeated
-    millions of times costs one small record per task.
+    millions of times costs one small record per task. Parsed statements
+    are staged first (see :func:`stage_statements`).
     """
-    statements = typed_statements(lines, table, dump_file)
+    statements = stage_statements(lines, table, staging_path, dump_file)
     good = statements.filter(F.col("reason").isNull() & F.col(table.key).isNotNull())
     payload = F.struct("line_id", "line_no", *table.columns)
     winners = good.groupBy(table.key).agg(F.min_by(payload, F.col("line_no")).alias("row"))
@@ -183,7 +204,7 @@ def check_dump_keys(lines: DataFrame, tables: list[TableSchema]) -> DataFrame:
 
     parts = None
     for table in tables:
-        statements = typed_statements(lines, table).filter(F.col("reason").isNull())
+        statements = stage_statements(lines, table).filter(F.col("reason").isNull())
         part = statements.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("id"))
         parts = part if parts is None else parts.unionByName(part)
     return key_violations(parts, ["table_name"], "id")
