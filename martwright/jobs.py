@@ -145,6 +145,20 @@ def check_primary_key(spark, data_dir):
     return dumps.check_dump_keys(_t(spark, data_dir, "dump_lines"), [schemas.PRODUCTS, schemas.REVIEWS])
 
 
+def dump_quarantine(spark, data_dir):
+    """Every products or reviews dump line that was not loaded, with the reason."""
+    lines = _t(spark, data_dir, "dump_lines")
+    parts = [dumps.load_dump(lines, t).quarantine.withColumn("table_name", F.lit(t.name)) for t in (schemas.PRODUCTS, schemas.REVIEWS)]
+    return parts[0].unionByName(parts[1]).select("table_name", "line_id", "dump_file", "line_no", "reason")
+
+
+def rejected_dump_ids(spark, data_dir):
+    """Good dump statements whose id was already loaded from an earlier line."""
+    lines = _t(spark, data_dir, "dump_lines")
+    parts = [dumps.load_dump(lines, t).rejected_ids.withColumn("table_name", F.lit(t.name)) for t in (schemas.PRODUCTS, schemas.REVIEWS)]
+    return parts[0].unionByName(parts[1]).select("table_name", "line_id", "line_no", "id", "kept_line_no")
+
+
 def bad_dump_lines(spark, data_dir):
     return dumps.bad_dump_lines(_t(spark, data_dir, "dump_lines"))
 

@@ -39,7 +39,7 @@ def number_within_groups(
     group, however large.
     """
     bucket = "__bucket"
-    with_bucket = df.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)))
+    with_bucket = df.withColumn(bucket, F.expr(f"`{order}` div {int(bucket_width)}"))
     counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
     by_group = Window.partitionBy(*keys)
     running = by_group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
@@ -58,14 +58,16 @@ def number_within_groups(
     return numbered.drop(bucket, "__b", "__offset", *[f"__k_{i}" for i in range(len(keys))])
 
 
-def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK, copy_index: str | None = None) -> DataFrame:
     """Repeat every row ``times`` times (rows with 0 or NULL vanish), dropping ``times``.
 
     Equivalent to an inner join with a side holding ``times`` matching rows,
     without building those rows. Each row first expands into chunks of at
     most ``chunk`` copies; the chunks are spread over tasks by a round-robin
     shuffle, then expanded; so a row repeated a billion times is spread over
-    the cluster and no array grows past ``chunk`` entries.
+    the cluster and no array grows past ``chunk`` entries. ``copy_index``
+    names an optional output column numbering each row's copies from 0, a
+    tiebreaker that lets a later sort split one row's copies over ranges.
     """
     n = F.col(times)
     chunks = df.filter(n > 0).withColumn(
@@ -74,4 +76,6 @@ def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK) -> Dat
     spread = chunks.hint("rebalance")
     copies = F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * F.lit(chunk))
     expanded = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    if copy_index:
+        expanded = expanded.withColumn(copy_index, F.col("__chunk") * F.lit(chunk) + F.col("__copy") - F.lit(1))
     return expanded.drop("__chunk", "__copy", times)

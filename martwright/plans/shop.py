@@ -143,8 +143,10 @@ def low_rated_reviews(
     without orders contributes nothing. Instead of joining reviews to raw
     orders, which would put every (review, order) pair of a popular product
     in one task, orders are counted per product and each review is
-    replicated that many times by :func:`replicate_rows`. With
-    ``fan_out=False`` each review appears once if its product has an order.
+    replicated that many times by :func:`replicate_rows`; the final sort
+    breaks ties by copy number, so the copies of one review can be spread
+    over sort ranges. With ``fan_out=False`` each review appears once if its
+    product has an order.
     """
     in_category = products.filter(F.col("category") == category).select(
         F.col("id").alias("product_id"), F.col("category").alias("product_category")
@@ -155,10 +157,11 @@ def low_rated_reviews(
     low = reviews.filter(F.col("rating") <= max_rating).select("product_id", "created_at", "body", "rating")
     matched = low.join(in_category, "product_id", "inner").join(ordered, "product_id", "inner")
     if fan_out:
-        matched = replicate_rows(matched, "__orders")
-    return matched.select("created_at", "body", "rating", "product_category").orderBy(
-        F.col("created_at").desc_nulls_first()
-    )
+        matched = replicate_rows(matched, "__orders", copy_index="__copy_index")
+    else:
+        matched = matched.withColumn("__copy_index", F.lit(0))
+    ordered_rows = matched.orderBy(F.col("created_at").desc_nulls_first(), F.col("__copy_index"))
+    return ordered_rows.select("created_at", "body", "rating", "product_category")
 
 
 DISTINCT_USER_SOURCES_SQL = "SELECT COUNT(DISTINCT source) AS distinct_source FROM shop_users"

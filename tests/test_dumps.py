@@ -145,3 +145,13 @@ def test_hand_written_lines(spark):
     assert sorted((r.line_id, r.id, r.kept_line_no) for r in load.rejected_ids.collect()) == [(3, 10, 1), (11, 10, 1)]
     keys = {(r.table_name, r.id): r.occurrences for r in dumps.check_dump_keys(lines_df, [schemas.PRODUCTS]).collect()}
     assert keys == {("products", 10): 3, ("products", None): 1}
+
+
+def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
+    lines_df = spark.read.parquet(os.path.join(odd_dir, "dump_lines.parquet"))
+    for table in (schemas.PRODUCTS, schemas.REVIEWS):
+        mine = lines_df.filter(lines_df.dump_file == f"{table.name}.sql")
+        load = dumps.load_dump(lines_df, table)
+        loaded, quarantined, rejected = load.rows.count(), load.quarantine.count(), load.rejected_ids.count()
+        null_ids = sum(1 for r in mine.collect() if (p := reference_statement(r.line)) and p[0] == table.name and _typed(table, p[1], p[2])["id"] is None)
+        assert loaded + quarantined + rejected + null_ids == mine.count()
