@@ -22,6 +22,16 @@ log = logging.getLogger(__name__)
 
 RUN_IDS = tuple(range(1, 8))
 
+# Plain SQL over the trip files ``yellow_trips`` and ``green_trips`` for the
+# default parameters of the operators below.
+FILTER_BY_WEEKDAY_SQL = """
+SELECT * FROM yellow_trips WHERE isodow(tpep_pickup_datetime) = 1
+"""
+ASSIGN_WEEKDAY_RUNS_SQL = """
+SELECT *, CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS run_id, dayname(tpep_pickup_datetime) AS day_name
+FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL
+"""
+
 
 def pickup_column_for(source_type: str) -> str:
     """Pickup time column of a source type: ``tpep_`` for yellow, ``lpep_`` otherwise."""

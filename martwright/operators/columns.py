@@ -10,6 +10,31 @@ from pyspark.sql import types as T
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
+# Lower-cased column names of the yellow trip file, as plain SQL.
+LOWERCASE_YELLOW_COLUMNS_SQL = """
+SELECT VendorID AS vendorid,
+       tpep_pickup_datetime,
+       tpep_dropoff_datetime,
+       passenger_count,
+       trip_distance,
+       RatecodeID AS ratecodeid,
+       store_and_fwd_flag,
+       PULocationID AS pulocationid,
+       DOLocationID AS dolocationid,
+       payment_type,
+       fare_amount,
+       extra,
+       mta_tax,
+       tip_amount,
+       tolls_amount,
+       improvement_surcharge,
+       total_amount,
+       congestion_surcharge,
+       Airport_fee AS airport_fee,
+       cbd_congestion_fee
+FROM yellow_trips
+"""
+
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Rename every column to lower case, keeping order and types.

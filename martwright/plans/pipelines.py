@@ -38,6 +38,7 @@ from martwright.operators.cleaning import (
     warn_empty_runs,
 )
 from martwright.operators.columns import lowercase_columns, to_storage_types
+from martwright.plans import trip_marts
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
 from martwright.sinks.tables import append_batch, lookup_layout, write_partitioned
@@ -48,6 +49,15 @@ log = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
 
+# Data rows of each exported mart, as plain SQL over the trip file.
+BUILD_MARTS_SQL = f"""
+SELECT 'vendor_tip_stats' AS mart, COUNT(*) AS row_count FROM ({trip_marts.VENDOR_TIP_STATS_SQL})
+UNION ALL
+SELECT 'vendor_top_payment_type', COUNT(*) FROM ({trip_marts.VENDOR_TOP_PAYMENT_TYPE_SQL})
+UNION ALL
+SELECT 'weekday_quietest_hour', COUNT(*) FROM ({trip_marts.WEEKDAY_QUIETEST_HOUR_SQL})
+"""
+
 
 @dataclass
 class Extraction:

@@ -29,6 +29,53 @@ from martwright.operators.keys import repeated_rows
 
 log = logging.getLogger(__name__)
 
+# The green pickup rule in plain SQL: trimmed text of the strict form, cast.
+GREEN_PICKUP_SQL = """
+CASE WHEN regexp_full_match(regexp_replace(lpep_pickup_datetime, '^\\s+|\\s+$', '', 'g'),
+                            '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+     THEN TRY_CAST(regexp_replace(lpep_pickup_datetime, '^\\s+|\\s+$', '', 'g') AS TIMESTAMP) END
+"""
+
+# Both sources' pickups as (source_type, pickup), NULL when invalid.
+PICKUPS_SQL = f"""
+SELECT 'yellow' AS source_type, tpep_pickup_datetime AS pickup FROM yellow_trips
+UNION ALL
+SELECT 'green' AS source_type, {GREEN_PICKUP_SQL} AS pickup FROM green_trips
+"""
+
+COERCE_TIMESTAMP_SQL = f"SELECT lpep_pickup_datetime AS pickup_text, {GREEN_PICKUP_SQL} AS pickup_ts FROM green_trips"
+
+COUNT_INVALID_TIMESTAMPS_SQL = f"""
+SELECT source_type, COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE pickup IS NULL) AS invalid_rows
+FROM ({PICKUPS_SQL}) GROUP BY source_type
+"""
+
+RUN_ROW_COUNTS_SQL = f"""
+SELECT source_type, CAST(isodow(pickup) AS INTEGER) AS run_id, COUNT(*) AS trip_rows
+FROM ({PICKUPS_SQL}) WHERE pickup IS NOT NULL GROUP BY 1, 2
+"""
+
+TRIPS_OUTSIDE_MONTH_SQL = f"""
+SELECT source_type, strftime(pickup, '%Y-%m') AS pickup_month, COUNT(*) AS trip_rows
+FROM ({PICKUPS_SQL})
+WHERE pickup < TIMESTAMP '2025-01-01' OR pickup >= TIMESTAMP '2025-02-01'
+GROUP BY 1, 2
+"""
+
+UNPARSEABLE_PICKUPS_SQL = f"""
+SELECT lpep_pickup_datetime AS pickup_text, COUNT(*) AS occurrences
+FROM green_trips WHERE ({GREEN_PICKUP_SQL}) IS NULL GROUP BY 1
+"""
+
+DROP_INVALID_TIMESTAMPS_SQL = f"""
+SELECT * REPLACE (({GREEN_PICKUP_SQL}) AS lpep_pickup_datetime) FROM green_trips
+WHERE ({GREEN_PICKUP_SQL}) IS NOT NULL
+"""
+
+REPEATED_TRIP_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM yellow_trips GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
 
 def _parsed_pickups(sources: Mapping[str, DataFrame]) -> DataFrame:
     """``(source_type, pickup)`` with every source's pickup parsed; NULL when invalid."""

@@ -18,6 +18,9 @@ from martwright.sources.links import classify_source, extract_links, file_name_o
 
 Resolver = Callable[[str], str] | Mapping[str, str]
 
+# The yellow trip file as scanned, as plain SQL.
+SCAN_YELLOW_TRIP_FILE_SQL = "SELECT *, 'yellow' AS source_type FROM yellow_trips"
+
 
 def in_folder(folder: str) -> Callable[[str], str]:
     """Resolver for files kept under their own names in ``folder``."""

@@ -11,7 +11,9 @@ import pytest
 
 from helpers import as_bag, duckdb_rows
 from martwright import jobs
-from martwright.plans import shop, trip_marts
+from martwright.operators import cleaning, columns
+from martwright.plans import pipelines, shop, trip_lookups, trip_marts, trip_quality
+from martwright.sources import trip_files
 
 HOST = "mailhub.test"
 
@@ -40,6 +42,28 @@ CASES = {
     "weekday_peak_hour": (jobs.weekday_peak_hour, {}, trip_marts.WEEKDAY_PEAK_HOUR_SQL),
     "weekday_hour_trip_counts": (jobs.weekday_hour_trip_counts, {}, trip_marts.WEEKDAY_HOUR_TRIP_COUNTS_SQL),
     "run_vendor_tip_stats": (jobs.run_vendor_tip_stats, {}, trip_marts.RUN_VENDOR_TIP_STATS_SQL),
+    "export_csv": (jobs.export_csv, {}, trip_marts.VENDOR_TIP_STATS_SQL),
+    "replace_view": (jobs.replace_view, {}, shop.USERS_BORN_AFTER_SQL),
+    "build_marts": (jobs.build_marts, {}, pipelines.BUILD_MARTS_SQL),
+    "trips_by_pickup_window": (jobs.trips_by_pickup_window, {}, trip_lookups.TRIPS_BY_PICKUP_WINDOW_SQL),
+    "trips_by_pickup_location": (jobs.trips_by_pickup_location, {}, trip_lookups.TRIPS_BY_PICKUP_LOCATION_SQL),
+    "trips_by_payment_type": (jobs.trips_by_payment_type, {}, trip_lookups.TRIPS_BY_PAYMENT_TYPE_SQL),
+    "trips_in_run": (jobs.trips_in_run, {}, trip_lookups.TRIPS_IN_RUN_SQL),
+    "write_partitioned": (jobs.write_partitioned, {}, trip_lookups.RUN_ROWS_SQL),
+    "cluster_for_lookup": (jobs.cluster_for_lookup, {}, trip_lookups.RUN_PICKUP_RANGE_SQL),
+    "append_batch": (jobs.append_batch, {}, trip_lookups.DOUBLED_RUN_ROWS_SQL),
+    "load_table": (jobs.load_table, {}, trip_lookups.LOAD_TWICE_SQL),
+    "coerce_timestamp": (jobs.coerce_timestamp, {}, trip_quality.COERCE_TIMESTAMP_SQL),
+    "count_invalid_timestamps": (jobs.count_invalid_timestamps, {}, trip_quality.COUNT_INVALID_TIMESTAMPS_SQL),
+    "run_row_counts": (jobs.run_row_counts, {}, trip_quality.RUN_ROW_COUNTS_SQL),
+    "trips_outside_month": (jobs.trips_outside_month, {}, trip_quality.TRIPS_OUTSIDE_MONTH_SQL),
+    "unparseable_pickups": (jobs.unparseable_pickups, {}, trip_quality.UNPARSEABLE_PICKUPS_SQL),
+    "drop_invalid_timestamps": (jobs.drop_invalid_timestamps, {}, trip_quality.DROP_INVALID_TIMESTAMPS_SQL),
+    "repeated_trip_rows": (jobs.repeated_trip_rows, {}, trip_quality.REPEATED_TRIP_ROWS_SQL),
+    "filter_by_weekday": (jobs.filter_by_weekday, {}, cleaning.FILTER_BY_WEEKDAY_SQL),
+    "assign_weekday_runs": (jobs.assign_weekday_runs, {}, cleaning.ASSIGN_WEEKDAY_RUNS_SQL),
+    "lowercase_columns": (jobs.lowercase_columns, {}, columns.LOWERCASE_YELLOW_COLUMNS_SQL),
+    "scan_trip_files": (jobs.scan_trip_files, {}, trip_files.SCAN_YELLOW_TRIP_FILE_SQL),
 }
 
 
@@ -52,3 +76,30 @@ def test_query_equals_sql(spark, request, name, folder):
     columns, expected = duckdb_rows(data_dir, sql)
     assert result.columns == columns
     assert as_bag(result.collect()) == as_bag(expected)
+
+
+ORDERED = {
+    "category_sales": ["total_sales"],
+    "top_discounted_products": ["discount_count"],
+    "products_in_price_range": ["created_at"],
+    "low_rated_reviews": ["created_at"],
+    "vendor_tip_stats": ["sum_of_tips"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERED))
+def test_sorted_queries_keep_their_order(spark, odd_dir, name):
+    job, kwargs, _ = CASES[name]
+    rows = job(spark, odd_dir, **kwargs).collect()
+    key = ORDERED[name][0]
+    values = [r[key] for r in rows]
+    descending = name != "products_in_price_range"
+    nulls = [v is None for v in values]
+    if descending:
+        assert nulls == sorted(nulls, reverse=True)
+        present = [v for v in values if v is not None]
+        assert present == sorted(present, reverse=True)
+    else:
+        assert nulls == sorted(nulls)
+        present = [v for v in values if v is not None]
+        assert present == sorted(present)
