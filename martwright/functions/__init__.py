@@ -11,6 +11,7 @@ from martwright.functions.timestamps import (
     year_month_text,
 )
 from martwright.functions.text import html_unescape
+from martwright.functions.money import money_sum
 
 __all__ = [
     "DAY_NAMES",
@@ -18,6 +19,7 @@ __all__ = [
     "html_unescape",
     "iso_weekday",
     "lit_wallclock",
+    "money_sum",
     "parse_wallclock_text",
     "sunday_based_weekday",
     "wallclock_hour",

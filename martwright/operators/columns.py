@@ -50,13 +50,15 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
-def storage_type(dtype: T.DataType) -> str:
+def storage_type(dtype: T.DataType, keep_long: bool = False) -> str:
     """Stored type of a column: INT, DOUBLE, TIMESTAMP_NTZ or STRING.
 
     Any integer type is stored as INT, any floating type as DOUBLE, any
     timestamp as TIMESTAMP_NTZ, everything else (text, boolean, an all-NULL
-    column) as STRING.
+    column) as STRING. With ``keep_long`` 64-bit integers stay BIGINT.
     """
+    if keep_long and isinstance(dtype, T.LongType):
+        return "BIGINT"
     if isinstance(dtype, T.IntegralType):
         return "INT"
     if isinstance(dtype, T.FractionalType) and not isinstance(dtype, T.DecimalType):
@@ -66,9 +68,9 @@ def storage_type(dtype: T.DataType) -> str:
     return "STRING"
 
 
-def storage_types(df: DataFrame) -> list[tuple[str, str]]:
+def storage_types(df: DataFrame, keep_long: bool = False) -> list[tuple[str, str]]:
     """``(column_name, storage_type)`` for every column, in order."""
-    return [(f.name, storage_type(f.dataType)) for f in df.schema.fields]
+    return [(f.name, storage_type(f.dataType, keep_long)) for f in df.schema.fields]
 
 
 def cast_checked(col: Column, dtype: T.DataType, name: str) -> Column:
@@ -80,12 +82,18 @@ def cast_checked(col: Column, dtype: T.DataType, name: str) -> Column:
     return col.cast(dtype)
 
 
-def to_storage_types(df: DataFrame) -> DataFrame:
+def to_storage_types(df: DataFrame, keep_long: bool = False) -> DataFrame:
     """Cast every column to its stored type (see :func:`storage_type`)."""
-    targets = {"INT": T.IntegerType(), "DOUBLE": T.DoubleType(), "TIMESTAMP_NTZ": T.TimestampNTZType(), "STRING": T.StringType()}
+    targets = {
+        "INT": T.IntegerType(),
+        "BIGINT": T.LongType(),
+        "DOUBLE": T.DoubleType(),
+        "TIMESTAMP_NTZ": T.TimestampNTZType(),
+        "STRING": T.StringType(),
+    }
     cols = []
     for field in df.schema.fields:
-        target = targets[storage_type(field.dataType)]
+        target = targets[storage_type(field.dataType, keep_long)]
         c = F.col(f"`{field.name}`")
         cols.append((c if field.dataType == target else cast_checked(c, target, field.name)).alias(field.name))
     return df.select(*cols)

@@ -16,21 +16,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.money import money_sum
 from martwright.operators.skew import number_within_groups, replicate_rows
 
 
-def _per_product_orders(orders: DataFrame) -> DataFrame:
+def _per_product_orders(orders: DataFrame, exact_sums: bool = False) -> DataFrame:
     """One row per ordered product id: order count, discount count and revenue."""
+    total = F.col("total").cast("decimal(18,2)") if exact_sums else F.col("total")
     return orders.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.count("discount").alias("discount_count"),
-        F.sum("total").alias("total_sales"),
+        F.sum(total).alias("total_sales"),
     )
 
 
-def _joined_product_orders(products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per-product order aggregates joined to the catalogue; unknown and NULL ids drop out."""
-    per_product = _per_product_orders(orders)
+def _joined_product_orders(products: DataFrame, orders: DataFrame, exact_sums: bool = False) -> DataFrame:
+    """Per-product order aggregates joined to the catalogue; unknown and NULL ids drop out.
+
+    With ``exact_sums`` revenue stays a decimal here, to be summed further
+    exactly and turned into DOUBLE by the caller.
+    """
+    per_product = _per_product_orders(orders, exact_sums)
     catalogue = products.select(F.col("id").alias("product_id"), "title", "category", "rating")
     return per_product.join(catalogue, "product_id", "inner")
 
@@ -46,9 +52,12 @@ def order_count(orders: DataFrame) -> DataFrame:
 TOTAL_SALES_SQL = "SELECT SUM(total) AS total_sales FROM shop_orders"
 
 
-def total_sales(orders: DataFrame) -> DataFrame:
-    """Sum of non-NULL order totals; NULL when there is none."""
-    return orders.agg(F.sum("total").alias("total_sales"))
+def total_sales(orders: DataFrame, exact_sums: bool = False) -> DataFrame:
+    """Sum of non-NULL order totals; NULL when there is none.
+
+    ``exact_sums`` adds cents exactly (see :func:`money_sum`).
+    """
+    return orders.agg(money_sum("total", exact_sums).alias("total_sales"))
 
 
 TOP_DISCOUNTED_PRODUCTS_SQL = """
@@ -81,12 +90,15 @@ ORDER BY total_sales DESC NULLS FIRST
 """
 
 
-def category_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
+def category_sales(products: DataFrame, orders: DataFrame, exact_sums: bool = False) -> DataFrame:
     """Revenue and order count per exact category value, highest revenue first."""
-    joined = _joined_product_orders(products, orders)
+    joined = _joined_product_orders(products, orders, exact_sums)
     return (
         joined.groupBy("category")
-        .agg(F.sum("total_sales").alias("total_sales"), F.sum("order_count").cast("long").alias("order_count"))
+        .agg(
+            F.sum("total_sales").cast("double").alias("total_sales"),
+            F.sum("order_count").cast("long").alias("order_count"),
+        )
         .orderBy(F.col("total_sales").desc_nulls_first())
     )
 
@@ -284,10 +296,12 @@ GROUP BY o.product_id, p.title, p.category
 """
 
 
-def product_sales(products: DataFrame, orders: DataFrame) -> DataFrame:
+def product_sales(products: DataFrame, orders: DataFrame, exact_sums: bool = False) -> DataFrame:
     """Order count and revenue of every product that has orders."""
-    joined = _joined_product_orders(products, orders)
-    return joined.select("product_id", "title", "category", "order_count", "total_sales")
+    joined = _joined_product_orders(products, orders, exact_sums)
+    return joined.select(
+        "product_id", "title", "category", "order_count", F.col("total_sales").cast("double").alias("total_sales")
+    )
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = """
@@ -300,11 +314,11 @@ LIMIT 10
 """
 
 
-def top_products_by_revenue(products: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
+def top_products_by_revenue(products: DataFrame, orders: DataFrame, k: int = 10, exact_sums: bool = False) -> DataFrame:
     """The ``k`` products with the highest revenue; ties go to the lower id."""
-    joined = _joined_product_orders(products, orders).filter(F.col("total_sales").isNotNull())
+    joined = _joined_product_orders(products, orders, exact_sums).filter(F.col("total_sales").isNotNull())
     return (
-        joined.select("product_id", "title", "total_sales")
+        joined.select("product_id", "title", F.col("total_sales").cast("double").alias("total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("product_id").asc())
         .limit(k)
     )

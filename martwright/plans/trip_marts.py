@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.money import money_sum
 from martwright.functions.timestamps import sunday_based_weekday, wallclock_hour
 from martwright.operators.ranking import dense_rank_within, top_per_group_with_ties
 
@@ -29,11 +30,11 @@ FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL
 """
 
 
-def _tip_aggregates() -> list:
+def _tip_aggregates(exact_sums: bool = False) -> list:
     tip = F.col("tip_amount")
     return [
         F.count(tip).alias("tip_count"),
-        F.sum(tip).alias("sum_of_tips"),
+        money_sum(tip, exact_sums).alias("sum_of_tips"),
         F.max(tip).alias("max"),
         F.min(tip).alias("min"),
     ]
@@ -48,14 +49,17 @@ GROUP BY vendorid ORDER BY sum_of_tips DESC
 """
 
 
-def vendor_tip_stats(trips: DataFrame) -> DataFrame:
+def vendor_tip_stats(trips: DataFrame, exact_sums: bool = False) -> DataFrame:
     """Count, sum, maximum and minimum of tips of 0 or more per vendor, largest sum first.
 
     NULL and negative tips are left out; a vendor with none left is absent.
+    ``exact_sums`` adds cents exactly (see :func:`money_sum`).
     """
     counted = trips.filter(F.col("tip_amount") >= 0)
     return (
-        counted.groupBy("vendorid").agg(*_tip_aggregates()).orderBy(F.col("sum_of_tips").desc_nulls_first())
+        counted.groupBy("vendorid")
+        .agg(*_tip_aggregates(exact_sums))
+        .orderBy(F.col("sum_of_tips").desc_nulls_first())
     )
 
 
@@ -68,14 +72,14 @@ GROUP BY run_id, vendorid
 """
 
 
-def run_vendor_tip_stats(trips: DataFrame) -> DataFrame:
+def run_vendor_tip_stats(trips: DataFrame, exact_sums: bool = False) -> DataFrame:
     """Tip statistics per weekday run and vendor, tips of 0 or more only.
 
     On a run-partitioned table the grouping key ``run_id`` is a partition
     column, so each run's files are read once and no pickup is re-parsed.
     """
     counted = trips.filter(F.col("tip_amount") >= 0)
-    return counted.groupBy("run_id", "vendorid").agg(*_tip_aggregates())
+    return counted.groupBy("run_id", "vendorid").agg(*_tip_aggregates(exact_sums))
 
 
 VENDOR_PAYMENT_TYPE_COUNTS_SQL = f"""

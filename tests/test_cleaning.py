@@ -131,3 +131,9 @@ def test_trips_outside_month_counts_late_rows(spark, sf001):
             key = f"{ts.year:04d}-{ts.month:02d}"
             expected[key] = expected.get(key, 0) + 1
     assert {r.pickup_month: r.trip_rows for r in report.collect()} == expected
+
+
+def test_keep_long_stores_bigint(spark):
+    big = spark.createDataFrame([(2**40, 1)], "a bigint, b int")
+    stored = columns.to_storage_types(big, keep_long=True)
+    assert stored.dtypes == [("a", "bigint"), ("b", "int")] and stored.first().a == 2**40

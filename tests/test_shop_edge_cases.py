@@ -126,3 +126,13 @@ def test_orders_without_product_and_joined_orders_cover_all(spark):
 def test_top_products_by_revenue_skips_all_null_totals(spark):
     got = [tuple(r) for r in shop.top_products_by_revenue(_products(spark), _orders(spark)).collect()]
     assert got == [(1, "Same", 30.0), (2, "Same", 5.0), (4, None, 1.0)]
+
+
+def test_exact_sums_add_cents_exactly(spark):
+    from martwright.plans import trip_marts
+
+    orders = spark.createDataFrame([(i, None, 1, 1, None, 1, 0.1, 0.0, 0.1) for i in range(10)], ORDERS)
+    assert shop.total_sales(orders, exact_sums=True).first()[0] == 1.0
+    assert shop.category_sales(_products(spark), orders, exact_sums=True).first().total_sales == 1.0
+    trips = spark.createDataFrame([(1, 0.1)] * 10 + [(1, -1.0)], "vendorid int, tip_amount double")
+    assert trip_marts.vendor_tip_stats(trips, exact_sums=True).first().sum_of_tips == 1.0
