@@ -274,7 +274,7 @@ def approx_distinct_pickup_locations(spark, data_dir):
 def tagged_trips(spark, data_dir, source_type=YELLOW, extraction_time=None):
     """A source's valid trips, lower-cased and typed as stored, with lineage columns."""
     trips = _t(spark, data_dir, f"{source_type}_trips")
-    extraction = pipelines.extract_trips(trips, source_type, extraction_time or datetime.now())
+    extraction = pipelines.extract_trips(trips, source_type, extraction_time or datetime.now(), observe=False)
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
     return columns.to_storage_types(cleaning.stamp_load_time(extraction.runs, datetime.now()))

@@ -8,8 +8,9 @@ collected with ``observe`` while the data flows, not with extra scans.
 Ingest stages the extracted runs once, partitioned by ``run_id`` and
 already clustered for lookups (the only shuffle), in the shared scratch
 folder. Each run is then appended as its own batch with its own load time;
-a run batch reads only its staged partition and is copied without a
-shuffle. Staging cuts
+a run batch reads only its staged partition, is copied without a shuffle
+into its own partition folder of the table and committed on its own, so
+the run batches are written in parallel. Staging cuts
 the lineage to the source file, so a lost executor during the appends costs
 a re-read of one staged partition, and an interrupted ingest can be re-run
 run by run with ``mode='overwrite_runs'``.
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -37,11 +39,11 @@ from martwright.operators.cleaning import (
     stamp_load_time,
     warn_empty_runs,
 )
-from martwright.operators.columns import lowercase_columns, to_storage_types
+from martwright.operators.columns import conform_to_schema, lowercase_columns, to_storage_types
 from martwright.plans import trip_marts
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
-from martwright.sinks.tables import append_batch, lookup_layout, write_partitioned
+from martwright.sinks.tables import lookup_layout, write_run
 from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
 from martwright.workspace import fresh_location, table_exists
 
@@ -82,11 +84,15 @@ class Extraction:
         return {r: int(m[f"run_{r}"]) for r in RUN_IDS}
 
 
-def extract_trips(trips: DataFrame, source_type: str, extraction_time: datetime) -> Extraction | None:
+def extract_trips(
+    trips: DataFrame, source_type: str, extraction_time: datetime, observe: bool = True
+) -> Extraction | None:
     """Clean and tag one source's trips as seven weekday runs, without storing them.
 
     Returns None, with a warning, when the source lacks its pickup column.
-    Two columns whose names differ only in case raise ``ValueError``.
+    Two columns whose names differ only in case raise ``ValueError``. With
+    ``observe`` False no counts are collected, which lets later filters
+    reach the file scan.
     """
     pickup = resolve_pickup_column(trips, source_type)
     if pickup is None:
@@ -95,11 +101,15 @@ def extract_trips(trips: DataFrame, source_type: str, extraction_time: datetime)
     ts_name = pickup.lower()
     ts = F.col(ts_name)
     observation = Observation(f"extract_{source_type}_{uuid.uuid4().hex}")
-    observed = parsed.observe(
-        observation,
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(ts.isNull()).alias("invalid_rows"),
-        *run_count_columns(iso_weekday(ts)),
+    observed = (
+        parsed.observe(
+            observation,
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(ts.isNull()).alias("invalid_rows"),
+            *run_count_columns(iso_weekday(ts)),
+        )
+        if observe
+        else parsed
     )
     runs = assign_weekday_runs(drop_invalid_timestamps(observed, ts_name), ts_name).withColumn(
         "extraction_time", lit_wallclock(extraction_time)
@@ -183,14 +193,16 @@ def load_runs(
     staging_path: str | None = None,
     layout: bool = True,
     label: str | None = None,
+    parallel_runs: int = 7,
 ) -> IngestReport:
     """Extract a source's weekday runs and load each run with rows as one batch.
 
     Every batch carries one ``load_time``; the ``run_id``-partitioned table at
     ``table_path`` is created and laid out on first use.
     ``mode='overwrite_runs'`` replaces the runs written instead of appending
-    them. ``runs`` limits the runs written. Any failure raises; the report
-    holds the row counts.
+    them. ``runs`` limits the runs written. Run batches write into their own
+    partition folders with their own commits, up to ``parallel_runs`` at a
+    time. Any failure raises; the report holds the row counts.
     """
     label = label or source_type
     extraction = extract_trips(trips, source_type, clock())
@@ -209,20 +221,26 @@ def load_runs(
     report.empty_runs = warn_empty_runs(source_type, counts, wanted)
     staged = spark.read.parquet(staging)
     schema = spark.read.parquet(table_path).schema if table_exists(spark, table_path) else None
-    run_layout = "sorted" if layout else False
+    report.created = schema is None
+    batches = []
     for run in wanted:
         if not counts.get(run):
             continue
         batch = stamp_load_time(staged.filter(F.col("run_id") == run), clock())
         if schema is None:
-            stored = to_storage_types(batch)
-            stored = stored.select(*[c for c in stored.columns if c != "run_id"], "run_id")
-            write_partitioned(stored, table_path, mode=mode, layout=run_layout)
-            schema, report.created = stored.schema, True
+            batch = to_storage_types(batch)
         else:
-            append_batch(batch, table_path, mode=mode, row_count=counts[run], layout=run_layout, schema=schema)
-        report.written_runs.append(run)
+            batch = conform_to_schema(batch, schema)
+        batches.append((run, batch))
+
+    def write(item):
+        run, batch = item
+        write_run(batch, table_path, run, mode=mode, sort=layout)
         log.info("%s: run %d loaded, %d rows", label, run, counts[run])
+        return run
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(batches), parallel_runs))) as pool:
+        report.written_runs = sorted(pool.map(write, batches))
     return report
 
 

@@ -104,6 +104,44 @@ def write_partitioned(
         raise ValueError(f"unknown write mode {mode!r}")
 
 
+def run_folder(path: str, run: int) -> str:
+    """The partition folder of one run inside a table."""
+    return f"{path.rstrip('/')}/{RUN_COLUMN}={int(run)}"
+
+
+def write_run(
+    df: DataFrame,
+    path: str,
+    run: int,
+    mode: str = "append",
+    sort: bool = True,
+    zone_column: str | None = DEFAULT_ZONE_COLUMN,
+) -> None:
+    """Write one run's batch into its own partition folder of the table.
+
+    Every row must belong to ``run`` (checked while writing). ``mode`` is
+    ``append`` or ``overwrite_runs``, which replaces just this run. Each run
+    writes into its own folder with its own commit, so several runs can be
+    written at the same time.
+    """
+    if not 1 <= run <= 7:
+        raise ValueError("run must be 1 to 7")
+    run_col = F.col(RUN_COLUMN)
+    message = F.concat(F.lit(f"row outside run {run}: run_id "), F.coalesce(run_col.cast("string"), F.lit("NULL")))
+    checked = df.filter(F.when(run_col == run, F.lit(True)).otherwise(F.raise_error(message)))
+    if sort:
+        checked = checked.sortWithinPartitions(pickup_column_of(checked))
+    data = checked.drop(RUN_COLUMN)
+    writer = data.write
+    if zone_column and zone_column in data.columns:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{zone_column}", "true").option(
+            f"parquet.bloom.filter.expected.ndv#{zone_column}", "1000"
+        )
+    if mode not in ("append", "overwrite_runs"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    writer.mode("append" if mode == "append" else "overwrite").parquet(run_folder(path, run))
+
+
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored trip table with lineage columns last, ``run_id`` as INT."""
     df = spark.read.parquet(path)
