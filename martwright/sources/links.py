@@ -24,8 +24,10 @@ from martwright.functions.text import html_unescape
 NON_MARKUP_PATTERN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
 
 # An ``a`` start tag; group 1 is everything between the tag name and '>',
-# where quoted values may contain '>'.
-ANCHOR_TAG_PATTERN = r"<[aA](?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+# where quoted values may contain '>'. Possessive runs keep the loop to one
+# step per quoted value or run of plain text, so very long tags neither
+# backtrack nor exhaust the regex engine's stack.
+ANCHOR_TAG_PATTERN = r"<[aA](?=[\s/>])((?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+)>"
 
 # One attribute: group 1 its name, group 2 its raw value (quotes included).
 ATTRIBUTE_PATTERN = r"([^\s/>=\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*))?"

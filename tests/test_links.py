@@ -101,3 +101,9 @@ def test_discovery_counts_links_per_file(spark, sf001):
                     expected[key] = expected.get(key, 0) + 1
                     break
     assert found == expected
+
+
+def test_very_long_tags_are_read(spark):
+    html = '<a data-x=' + "y" * 200_000 + ' href="/big.parquet">x</a><a title="' + "z " * 100_000 + '" href=/b2>'
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert [r.href for r in links.extract_links(pages).orderBy("position").collect()] == _parser_links(html)
