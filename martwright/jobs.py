@@ -252,6 +252,14 @@ def map_storage_types(spark, data_dir):
     return trip_quality.map_storage_types(spark, sources)
 
 
+def dropoff_before_pickup(spark, data_dir):
+    return trip_quality.dropoff_before_pickup(_t(spark, data_dir, "yellow_trips"))
+
+
+def zone_hour_trip_counts(spark, data_dir):
+    return _mart_over_stored(spark, data_dir, trip_marts.zone_hour_trip_counts)
+
+
 def repeated_trip_rows(spark, data_dir):
     return trip_quality.repeated_trip_rows(_t(spark, data_dir, "yellow_trips"))
 

@@ -126,6 +126,27 @@ def weekday_hour_trip_counts(trips: DataFrame, pickup: str = YELLOW_PICKUP) -> D
     ).agg(F.count(F.lit(1)).alias("trip_count"))
 
 
+ZONE_HOUR_TRIP_COUNTS_SQL = f"""
+WITH trips AS ({STORED_YELLOW_SQL})
+SELECT pulocationid, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, COUNT(*) AS trip_count,
+       SUM(tip_amount) FILTER (WHERE tip_amount >= 0) AS sum_of_tips
+FROM trips GROUP BY 1, 2
+"""
+
+
+def zone_hour_trip_counts(trips: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
+    """Trips and non-negative tips per pickup zone and hour of day, for dispatch planning.
+
+    A grouped aggregate: the busiest zone is combined inside every task
+    before the shuffle, so it never lands in one task as raw rows.
+    """
+    tip = F.col("tip_amount")
+    return trips.groupBy("pulocationid", wallclock_hour(F.col(pickup)).alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum(F.when(tip >= 0, tip)).alias("sum_of_tips"),
+    )
+
+
 def _weekday_extreme_hour_sql(direction: str) -> str:
     return f"""
 SELECT * FROM (

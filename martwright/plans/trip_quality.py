@@ -150,6 +150,33 @@ def trips_outside_month(sources: Mapping[str, DataFrame], month: str = "2025-01"
     )
 
 
+DROPOFF_BEFORE_PICKUP_SQL = """
+SELECT VendorID AS vendorid, COUNT(*) AS trip_rows,
+       MAX(date_diff('second', tpep_dropoff_datetime, tpep_pickup_datetime)) AS max_gap_seconds
+FROM yellow_trips
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime < tpep_pickup_datetime
+GROUP BY VendorID
+"""
+
+
+def dropoff_before_pickup(
+    trips: DataFrame, pickup: str = "tpep_pickup_datetime", dropoff: str = "tpep_dropoff_datetime"
+) -> DataFrame:
+    """Per vendor, the trips with a valid pickup whose dropoff precedes it, and the largest gap.
+
+    ``max_gap_seconds`` is how far the earliest-looking dropoff lies before
+    its pickup. Such rows are kept by ingest; the report shows where they
+    come from.
+    """
+    vendor = "vendorid" if "vendorid" in trips.columns else "VendorID"
+    ts, end = F.col(pickup), F.col(dropoff)
+    late = trips.filter(ts.isNotNull() & (end < ts))
+    return late.groupBy(F.col(vendor).alias("vendorid")).agg(
+        F.count(F.lit(1)).alias("trip_rows"),
+        F.max(F.timestamp_diff("SECOND", end, ts)).alias("max_gap_seconds"),
+    )
+
+
 def repeated_trip_rows(trips: DataFrame) -> DataFrame:
     """Trip records occurring more than once, with their number of ``copies``."""
     return repeated_rows(trips, "copies")

@@ -64,6 +64,8 @@ CASES = {
     "assign_weekday_runs": (jobs.assign_weekday_runs, {}, cleaning.ASSIGN_WEEKDAY_RUNS_SQL),
     "lowercase_columns": (jobs.lowercase_columns, {}, columns.LOWERCASE_YELLOW_COLUMNS_SQL),
     "scan_trip_files": (jobs.scan_trip_files, {}, trip_files.SCAN_YELLOW_TRIP_FILE_SQL),
+    "dropoff_before_pickup": (jobs.dropoff_before_pickup, {}, trip_quality.DROPOFF_BEFORE_PICKUP_SQL),
+    "zone_hour_trip_counts": (jobs.zone_hour_trip_counts, {}, trip_marts.ZONE_HOUR_TRIP_COUNTS_SQL),
 }
 
 
