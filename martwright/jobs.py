@@ -257,7 +257,7 @@ def dropoff_before_pickup(spark, data_dir):
 
 
 def zone_hour_trip_counts(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.zone_hour_trip_counts)
+    return _mart_over_tagged(spark, data_dir, trip_marts.zone_hour_trip_counts)
 
 
 def repeated_trip_rows(spark, data_dir):
@@ -361,32 +361,33 @@ def export_csv(spark, data_dir):
     return csv.export_csv(mart, path)
 
 
-def _mart_over_stored(spark, data_dir, mart):
+def _mart_over_tagged(spark, data_dir, mart):
+    """A mart over the folder's trips exactly as ingest stores them, computed without storing."""
     return mart(tagged_trips(spark, data_dir))
 
 
 def vendor_tip_stats(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.vendor_tip_stats)
+    return _mart_over_tagged(spark, data_dir, trip_marts.vendor_tip_stats)
 
 
 def vendor_top_payment_type(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.vendor_top_payment_type)
+    return _mart_over_tagged(spark, data_dir, trip_marts.vendor_top_payment_type)
 
 
 def vendor_payment_type_counts(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.vendor_payment_type_counts)
+    return _mart_over_tagged(spark, data_dir, trip_marts.vendor_payment_type_counts)
 
 
 def weekday_quietest_hour(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.weekday_quietest_hour)
+    return _mart_over_tagged(spark, data_dir, trip_marts.weekday_quietest_hour)
 
 
 def weekday_peak_hour(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.weekday_peak_hour)
+    return _mart_over_tagged(spark, data_dir, trip_marts.weekday_peak_hour)
 
 
 def weekday_hour_trip_counts(spark, data_dir):
-    return _mart_over_stored(spark, data_dir, trip_marts.weekday_hour_trip_counts)
+    return _mart_over_tagged(spark, data_dir, trip_marts.weekday_hour_trip_counts)
 
 
 def run_vendor_tip_stats(spark, data_dir):
