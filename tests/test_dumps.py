@@ -49,7 +49,7 @@ def _read_values(text: str):
         return values if text[i:] == ");" else None
 
 
-def reference_statement(line: str):
+def statement_by_hand(line: str):
     m = _HEAD.match(line)
     if not m:
         return None
@@ -80,12 +80,12 @@ def _typed(table, cols, values):
     return row
 
 
-def reference_load(lines, table):
+def load_by_hand(lines, table):
     best = {}
     for line in sorted(lines, key=lambda r: r.line_no):
         if line.dump_file != f"{table.name}.sql":
             continue
-        parsed = reference_statement(line.line)
+        parsed = statement_by_hand(line.line)
         if parsed is None or parsed[0] != table.name:
             continue
         row = _typed(table, parsed[1], parsed[2])
@@ -96,18 +96,18 @@ def reference_load(lines, table):
 
 @pytest.mark.parametrize("table", [schemas.PRODUCTS, schemas.REVIEWS])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_load_matches_reference_reader(spark, request, table, folder):
+def test_load_matches_reader_by_hand(spark, request, table, folder):
     lines_df = spark.read.parquet(os.path.join(request.getfixturevalue(folder), "dump_lines.parquet"))
-    expected = reference_load(lines_df.collect(), table)
+    expected = load_by_hand(lines_df.collect(), table)
     got = {r["id"]: r.asDict() for r in dumps.load_dump(lines_df, table).rows.collect()}
     assert got == expected
 
 
-def test_bad_lines_match_reference_reader(spark, odd_dir):
+def test_bad_lines_match_reader_by_hand(spark, odd_dir):
     lines_df = spark.read.parquet(os.path.join(odd_dir, "dump_lines.parquet"))
     expected = set()
     for line in lines_df.collect():
-        parsed = reference_statement(line.line)
+        parsed = statement_by_hand(line.line)
         if parsed is None or parsed[0] not in ("products", "reviews"):
             expected.add(line.line_id)
     assert {r.line_id for r in dumps.bad_dump_lines(lines_df).collect()} == expected
@@ -153,5 +153,5 @@ def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
         mine = lines_df.filter(lines_df.dump_file == f"{table.name}.sql")
         load = dumps.load_dump(lines_df, table)
         loaded, quarantined, rejected = load.rows.count(), load.quarantine.count(), load.rejected_ids.count()
-        null_ids = sum(1 for r in mine.collect() if (p := reference_statement(r.line)) and p[0] == table.name and _typed(table, p[1], p[2])["id"] is None)
+        null_ids = sum(1 for r in mine.collect() if (p := statement_by_hand(r.line)) and p[0] == table.name and _typed(table, p[1], p[2])["id"] is None)
         assert loaded + quarantined + rejected + null_ids == mine.count()
