@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.operators.cleaning import RUN_IDS
 from martwright.plans import pipelines, shop, trip_lookups, trip_marts, trip_quality
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
@@ -239,8 +238,9 @@ def stamp_load_time(spark, data_dir, load_time=None):
 
 
 def run_row_counts(spark, data_dir):
-    counts = trip_quality.run_row_counts(_sources(spark, data_dir)).cache()
-    trip_quality.warn_missing_runs(counts)
+    sources = _sources(spark, data_dir)
+    counts = trip_quality.run_row_counts(sources).cache()
+    trip_quality.warn_missing_runs(counts, list(sources))
     return counts
 
 
@@ -422,4 +422,4 @@ JOBS = {
     and name not in ("tagged_trips", "store_trips", "stored_trips")
 }
 
-__all__ = sorted(JOBS) + ["RUN_IDS"]
+__all__ = sorted(JOBS)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.timestamps import iso_weekday, lit_wallclock, year_month_text
 from martwright.operators.cleaning import (
-    RUN_IDS,
     assign_weekday_runs,
     coerce_timestamp,
     drop_invalid_timestamps,
@@ -108,9 +107,13 @@ def run_row_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def warn_missing_runs(counts: DataFrame) -> list[tuple[str, int]]:
-    """Collect a (small) :func:`run_row_counts` result and warn on every empty run."""
-    seen: dict[str, dict[int, int]] = {}
+def warn_missing_runs(counts: DataFrame, source_types: list[str] | None = None) -> list[tuple[str, int]]:
+    """Collect a (small) :func:`run_row_counts` result and warn on every empty run.
+
+    ``source_types`` lists the sources to expect, so a source without any
+    valid row is reported for all seven runs.
+    """
+    seen: dict[str, dict[int, int]] = {s: {} for s in source_types or []}
     for row in counts.collect():
         seen.setdefault(row.source_type, {})[row.run_id] = row.trip_rows
     missing = []
@@ -206,16 +209,3 @@ def map_storage_types(spark: SparkSession, sources: Mapping[str, DataFrame]) ->
     for table_name, (source_type, df) in sources.items():
         rows += [(table_name, name, kind) for name, kind in storage_types(extracted_columns(df, source_type))]
     return spark.createDataFrame(rows, "source_table string, column_name string, storage_type string")
-
-
-__all__ = [
-    "RUN_IDS",
-    "coerce_pickup_text",
-    "count_invalid_timestamps",
-    "map_storage_types",
-    "repeated_trip_rows",
-    "run_row_counts",
-    "trips_outside_month",
-    "unparseable_pickups",
-    "warn_missing_runs",
-]
