@@ -60,3 +60,17 @@ def test_running_marts_equal_batch_marts_after_restart(spark, scratch):
     assert sorted(tips.collect()) == sorted(trip_marts.vendor_tip_stats(batch).collect())
     hours = spark.read.parquet(results["hours"][1])
     assert sorted(hours.collect()) == sorted(trip_marts.weekday_hour_trip_counts(batch).collect())
+
+
+def test_stream_ingest_stamps_each_micro_batch(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    _drop(spark, landing, "part-a", FIRST)
+    _drop(spark, landing, "part-b", SECOND)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    source = os.path.join(landing, "*", "*.parquet")
+    ingest.start_trip_ingest(spark, source, schema, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    stored = tables.read_trip_table(spark, table)
+    assert stored.count() == 5
+    assert stored.select("load_time").distinct().count() == 2
+    assert dict(stored.dtypes)["load_time"] == "timestamp_ntz"
