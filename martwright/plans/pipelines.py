@@ -2,8 +2,10 @@
 
 Extraction is one lazy plan: the linked file is scanned once, its pickup
 parsed, rows without a pickup dropped and every row put into its weekday run
-in the same projection. Counts of invalid pickups and of rows per run are
-collected with ``observe`` while the data flows, not with extra scans.
+in the same projection. A lazy extraction collects counts of invalid
+pickups and of rows per run with ``observe`` while the data flows; the
+ingest instead counts what it staged, which stays exact when tasks are
+retried.
 
 Ingest stages the extracted runs once, partitioned by ``run_id`` and
 already clustered for lookups (the only shuffle), in the shared scratch
@@ -205,21 +207,22 @@ def load_runs(
     time. Any failure raises; the report holds the row counts.
     """
     label = label or source_type
-    extraction = extract_trips(trips, source_type, clock())
+    extraction = extract_trips(trips, source_type, clock(), observe=False)
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
     staging = staging_path or fresh_location(spark, f"staged-{source_type}")
     staged_runs = lookup_layout(extraction.runs, extraction.pickup_column) if layout else extraction.runs
     staged_runs.write.mode("errorifexists").partitionBy("run_id").parquet(staging)
-    metrics = extraction.metrics()
-    counts = extraction.rows_per_run()
-    log.info("%s: %d rows read, %d with missing or invalid pickup", label, metrics["total_rows"], metrics["invalid_rows"])
+    staged = spark.read.schema(staged_runs.schema).parquet(staging)
+    # Counts come from what was staged, so task retries can never inflate them.
+    per_run = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = {r: 0 for r in RUN_IDS} | {int(row.run_id): int(row.n) for row in per_run}
+    total = trips.count()
+    invalid = total - sum(counts.values())
+    log.info("%s: %d rows read, %d with missing or invalid pickup", label, total, invalid)
     wanted = sorted(set(runs)) if runs is not None else list(RUN_IDS)
-    report = IngestReport(
-        table_path, source_type, [], int(metrics["total_rows"]), int(metrics["invalid_rows"]), counts
-    )
+    report = IngestReport(table_path, source_type, [], total, invalid, counts)
     report.empty_runs = warn_empty_runs(source_type, counts, wanted)
-    staged = spark.read.parquet(staging)
     schema = spark.read.parquet(table_path).schema if table_exists(spark, table_path) else None
     report.created = schema is None
     batches = []
