@@ -1,11 +1,18 @@
-"""Command line: ``python -m martwright JOB DATA_DIR [OUTPUT]``.
+"""Command line.
 
-Runs one job of :mod:`martwright.jobs` on a data folder and prints up to
-twenty result rows, or writes the whole result as Parquet to ``OUTPUT``.
+``python -m martwright JOB DATA_DIR [OUTPUT]`` runs one job of
+:mod:`martwright.jobs` on a data folder and prints up to twenty result rows,
+or writes the whole result as Parquet to ``OUTPUT``.
+
+``python -m martwright ingest --pages P --files F --kind K --month M --table T``
+finds the month's trip file of kind ``K`` on the stored pages ``P`` (a
+Parquet table of pages, or a folder of ``.html`` files), reads it from the
+folder ``F`` and loads its weekday runs into the run-partitioned table ``T``.
 """
 
 from __future__ import annotations
 
+import argparse
 import sys
 
 from pyspark.sql import SparkSession
@@ -13,9 +20,39 @@ from pyspark.sql import SparkSession
 from martwright.jobs import JOBS
 
 
+def _ingest(argv: list[str]) -> int:
+    from martwright.plans import pipelines
+    from martwright.sources.links import read_stored_pages
+    from martwright.sources.trip_files import in_folder
+
+    parser = argparse.ArgumentParser(prog="python -m martwright ingest")
+    parser.add_argument("--pages", required=True, help="Parquet table of pages, or a folder of .html files")
+    parser.add_argument("--files", required=True, help="folder holding the linked trip files under their own names")
+    parser.add_argument("--kind", required=True, help="trip kind, such as yellow or green")
+    parser.add_argument("--month", required=True, help="month as YYYY-MM")
+    parser.add_argument("--table", required=True, help="run-partitioned table to load")
+    parser.add_argument("--mode", default="append", choices=["append", "overwrite_runs"])
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"martwright-ingest-{args.kind}-{args.month}").getOrCreate()
+    if args.pages.endswith(".parquet"):
+        pages = spark.read.parquet(args.pages)
+    else:
+        pages = read_stored_pages(spark, args.pages)
+    report = pipelines.ingest_trips(
+        spark, pages, args.kind, args.month, args.table, in_folder(args.files), mode=args.mode
+    )
+    print(
+        f"{report.total_rows} rows read, {report.invalid_pickups} without a valid pickup; "
+        f"runs written {report.written_runs}; rows per run {report.rows_per_run}"
+    )
+    return 0
+
+
 def main(argv: list[str]) -> int:
+    if argv[:1] == ["ingest"]:
+        return _ingest(argv[1:])
     if len(argv) < 2 or argv[0] not in JOBS:
-        print("usage: python -m martwright JOB DATA_DIR [OUTPUT]\njobs: " + ", ".join(sorted(JOBS)))
+        print("usage: python -m martwright JOB DATA_DIR [OUTPUT]\n       python -m martwright ingest --help\njobs: " + ", ".join(sorted(JOBS)))
         return 2
     spark = SparkSession.builder.appName(f"martwright-{argv[0]}").getOrCreate()
     result = JOBS[argv[0]](spark, argv[1])

@@ -51,6 +51,18 @@ def _href_of_tag(tag_body: Column) -> Column:
     return F.when(F.size(hrefs) > 0, html_unescape(unquoted))
 
 
+def read_stored_pages(spark, path: str) -> DataFrame:
+    """Stored web pages (``.html`` files under ``path``, a folder or glob) as ``(page_id, url, html)``.
+
+    One row per file, read whole; ``url`` is the file's location and
+    ``page_id`` a 64-bit hash of it, stable across runs.
+    """
+    pages = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("url"), F.col("value").alias("html")
+    )
+    return pages.select(F.xxhash64("url").alias("page_id"), "url", "html")
+
+
 def extract_links(pages: DataFrame, page_key: str = "page_id", html: str = "html") -> DataFrame:
     """Every anchor href of every page, in document order.
 

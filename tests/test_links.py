@@ -107,3 +107,17 @@ def test_very_long_tags_are_read(spark):
     html = '<a data-x=' + "y" * 200_000 + ' href="/big.parquet">x</a><a title="' + "z " * 100_000 + '" href=/b2>'
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
     assert [r.href for r in links.extract_links(pages).orderBy("position").collect()] == _parser_links(html)
+
+
+def test_pages_read_from_html_files(spark, scratch):
+    folder = os.path.join(scratch, "pages")
+    os.makedirs(folder)
+    for name, body in (("a.html", EDGE_PAGE), ("b.html", "<a href='/only.parquet'>x</a>")):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(body)
+    pages = links.read_stored_pages(spark, folder)
+    rows = {r.url.rsplit("/", 1)[-1]: r for r in pages.collect()}
+    assert rows["a.html"].html == EDGE_PAGE and rows["a.html"].page_id != rows["b.html"].page_id
+    found = _spark_links(spark, pages)
+    assert found[rows["b.html"].page_id] == ["/only.parquet"]
+    assert found[rows["a.html"].page_id] == _parser_links(EDGE_PAGE)
