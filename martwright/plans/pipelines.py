@@ -184,6 +184,38 @@ def ingest_trips(
     return report
 
 
+def month_table_name(kind: str, month: str) -> str:
+    """Table name of one kind's month, such as ``nyc_yellow_2025_01``."""
+    return f"nyc_{kind}_{month.replace('-', '_')}"
+
+
+def ingest_month(
+    spark: SparkSession,
+    pages: DataFrame,
+    month: str,
+    warehouse: str,
+    resolver: Resolver,
+    kinds: Iterable[str] = ("yellow", "green"),
+    mode: str = "append",
+    clock: Clock = datetime.now,
+) -> dict[str, IngestReport]:
+    """Ingest every kind's file for ``month`` into its own table below ``warehouse``.
+
+    One table per kind and month (:func:`month_table_name`), so a re-run in
+    ``overwrite_runs`` mode can never touch another month. A kind without a
+    linked file raises ``LookupError`` before anything is written.
+    """
+    located = {kind: locate_trip_files(pages, kind, month, resolver) for kind in kinds}
+    reports = {}
+    for kind, files in located.items():
+        trips = spark.read.parquet(*[f.path for f in files])
+        table = f"{warehouse.rstrip('/')}/{month_table_name(kind, month)}"
+        report = load_runs(spark, trips, files[0].source_type, table, mode=mode, clock=clock, label=f"{kind} {month}")
+        report.files = files
+        reports[kind] = report
+    return reports
+
+
 def load_runs(
     spark: SparkSession,
     trips: DataFrame,
