@@ -21,6 +21,7 @@ run by run with ``mode='overwrite_runs'``.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
@@ -228,6 +229,7 @@ def load_runs(
     layout: bool = True,
     label: str | None = None,
     parallel_runs: int = 7,
+    rows_per_file: int = 4_000_000,
 ) -> IngestReport:
     """Extract a source's weekday runs and load each run with rows as one batch.
 
@@ -236,20 +238,26 @@ def load_runs(
     ``mode='overwrite_runs'`` replaces the runs written instead of appending
     them. ``runs`` limits the runs written. Run batches write into their own
     partition folders with their own commits, up to ``parallel_runs`` at a
-    time. Any failure raises; the report holds the row counts.
+    time. The clustering step makes about one partition per
+    ``rows_per_file`` rows read, so files stay large on any cluster size.
+    Any failure raises; the report holds the row counts.
     """
     label = label or source_type
     extraction = extract_trips(trips, source_type, clock(), observe=False)
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
     staging = staging_path or fresh_location(spark, f"staged-{source_type}")
-    staged_runs = lookup_layout(extraction.runs, extraction.pickup_column) if layout else extraction.runs
+    # A row count from the file footers sizes the clustered partitions.
+    total = trips.count()
+    partitions = max(1, math.ceil(total / rows_per_file))
+    staged_runs = (
+        lookup_layout(extraction.runs, extraction.pickup_column, partitions=partitions) if layout else extraction.runs
+    )
     staged_runs.write.mode("errorifexists").partitionBy("run_id").parquet(staging)
     staged = spark.read.schema(staged_runs.schema).parquet(staging)
     # Counts come from what was staged, so task retries can never inflate them.
     per_run = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {r: 0 for r in RUN_IDS} | {int(row.run_id): int(row.n) for row in per_run}
-    total = trips.count()
     invalid = total - sum(counts.values())
     log.info("%s: %d rows read, %d with missing or invalid pickup", label, total, invalid)
     wanted = sorted(set(runs)) if runs is not None else list(RUN_IDS)

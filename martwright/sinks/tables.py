@@ -48,11 +48,19 @@ def check_run_ids(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
     return df.withColumn(run_column, F.when(run.between(1, 7), run).otherwise(F.raise_error(message)).cast("int"))
 
 
-def lookup_layout(df: DataFrame, pickup: str, run_column: str = RUN_COLUMN) -> DataFrame:
-    """Cluster rows by pickup hour and sort them by pickup for range skipping."""
+def lookup_layout(
+    df: DataFrame, pickup: str, run_column: str = RUN_COLUMN, partitions: int | None = None
+) -> DataFrame:
+    """Cluster rows by pickup hour and sort them by pickup for range skipping.
+
+    ``partitions`` caps the number of clustered partitions, and so of files
+    per run; without it AQE decides, which on a large cluster may mean many
+    small files. AQE still splits a partition that grows too large.
+    """
     ts = F.col(pickup)
     keyed = df.withColumns({"__layout_day": F.to_date(ts), "__layout_hour": F.hour(ts)})
-    clustered = keyed.hint("rebalance", "__layout_day", "__layout_hour")
+    hint = ([partitions] if partitions else []) + ["__layout_day", "__layout_hour"]
+    clustered = keyed.hint("rebalance", *hint)
     return clustered.sortWithinPartitions(run_column, pickup).drop("__layout_day", "__layout_hour")
 
 
