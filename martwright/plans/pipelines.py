@@ -46,7 +46,7 @@ from martwright.operators.columns import conform_to_schema, lowercase_columns, t
 from martwright.plans import trip_marts
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
-from martwright.sinks.tables import lookup_layout, write_run
+from martwright.sinks.tables import ROWS_PER_FILE, lookup_layout, write_run
 from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
 from martwright.workspace import fresh_location, table_exists
 
@@ -229,7 +229,7 @@ def load_runs(
     layout: bool = True,
     label: str | None = None,
     parallel_runs: int = 7,
-    rows_per_file: int = 4_000_000,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> IngestReport:
     """Extract a source's weekday runs and load each run with rows as one batch.
 

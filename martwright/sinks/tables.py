@@ -33,6 +33,8 @@ from martwright.operators.columns import conform_to_schema, to_storage_types
 from martwright.workspace import table_exists
 
 RUN_COLUMN = "run_id"
+# Rows per clustered partition, and so roughly per file, when a row count is known.
+ROWS_PER_FILE = 4_000_000
 LINEAGE_COLUMNS = ("run_id", "extraction_time", "load_time")
 DEFAULT_ZONE_COLUMN = "pulocationid"
 
@@ -87,6 +89,7 @@ def write_partitioned(
     mode: str = "append",
     layout: bool | str = True,
     zone_column: str | None = DEFAULT_ZONE_COLUMN,
+    row_count: int | None = None,
 ) -> None:
     """Write trips to a ``run_id``-partitioned Parquet table.
 
@@ -95,12 +98,15 @@ def write_partitioned(
     1 to 7 fails the write before anything is committed. ``layout`` True
     clusters and sorts (:func:`lookup_layout`); ``"sorted"`` only sorts each
     task's rows, for input that is already clustered; False writes as is.
+    A known ``row_count`` sizes the clustered partitions (one per
+    :data:`ROWS_PER_FILE` rows).
     """
     checked = check_run_ids(df)
     if layout == "sorted":
         checked = checked.sortWithinPartitions(RUN_COLUMN, pickup_column_of(checked))
     elif layout:
-        checked = lookup_layout(checked, pickup_column_of(checked))
+        partitions = max(1, -(-row_count // ROWS_PER_FILE)) if row_count else None
+        checked = lookup_layout(checked, pickup_column_of(checked), partitions=partitions)
     writer = _writer(checked, zone_column)
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -192,7 +198,7 @@ def append_batch(
     target = schema or spark.read.parquet(path).schema
     conformed = conform_to_schema(df, target)
     ordered = [c for c in conformed.columns if c != RUN_COLUMN] + [RUN_COLUMN]
-    write_partitioned(conformed.select(*ordered), path, mode=mode, layout=layout)
+    write_partitioned(conformed.select(*ordered), path, mode=mode, layout=layout, row_count=row_count)
     return row_count if row_count is not None else -1
 
 
@@ -221,7 +227,13 @@ def load_table(
         raise EmptyBatchError(f"refusing to create {path} from an empty batch")
     stored = to_storage_types(df)
     ordered = [c for c in stored.columns if c != RUN_COLUMN] + [RUN_COLUMN]
-    write_partitioned(stored.select(*ordered), path, mode="overwrite_runs" if mode == "overwrite_runs" else "append", layout=layout)
+    write_partitioned(
+        stored.select(*ordered),
+        path,
+        mode="overwrite_runs" if mode == "overwrite_runs" else "append",
+        layout=layout,
+        row_count=row_count,
+    )
     return LoadResult(created=True, path=path)
 
 
