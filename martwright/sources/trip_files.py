@@ -58,11 +58,20 @@ def locate_trip_files(pages: DataFrame, kind: str, month: str, resolver: Resolve
     return sorted({TripFile(r.name, r.source_type, _resolve(resolver, r.name)) for r in names}, key=lambda f: f.name)
 
 
-def scan_trip_files(spark: SparkSession, paths: list[str], source_type: str) -> DataFrame:
+def scan_trip_files(
+    spark: SparkSession, paths: list[str], source_type: str | None = None, labelled: str = "yellow", fallback: str = "green"
+) -> DataFrame:
     """Read trip files with their embedded schema and add ``source_type``.
 
-    A file that cannot be read raises; it never yields an empty result.
+    With ``source_type`` every row gets it. Without, each row is labelled by
+    the file it came from: ``labelled`` when the file's path contains that
+    word, else ``fallback``. A file that cannot be read raises; it never
+    yields an empty result.
     """
     if not paths:
         raise ValueError("no trip files to read")
-    return spark.read.parquet(*paths).withColumn("source_type", F.lit(source_type))
+    trips = spark.read.parquet(*paths)
+    if source_type is not None:
+        return trips.withColumn("source_type", F.lit(source_type))
+    path = F.col("_metadata.file_path")
+    return trips.withColumn("source_type", F.when(path.contains(labelled), F.lit(labelled)).otherwise(F.lit(fallback)))
