@@ -28,8 +28,8 @@ from martwright.schemas import TableSchema
 VALUE_TOKEN = r"'[^']*+(?:''[^']*+)*+'|NULL|-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
 
 # Statement head: table name (1), column list (2) and the text between
-# "VALUES (" and the final ");" (3).
-STATEMENT_HEAD = r"^INSERT INTO (\w+)\s*\(\s*([^()]*?)\s*\)\s*VALUES\s*\((.*)\);$"
+# "VALUES (" and the final ");" (3). Quoted text may hold line breaks.
+STATEMENT_HEAD = r"(?s)^INSERT INTO (\w+)\s*\(\s*([^()]*?)\s*\)\s*VALUES\s*\((.*)\);$"
 COLUMN_LIST = r"^\w+(?:\s*,\s*\w+)*$"
 # Exactly one value tuple: values separated by commas, nothing else.
 VALUE_TUPLE = rf"^\s*(?:{VALUE_TOKEN})(?:\s*,\s*(?:{VALUE_TOKEN}))*\s*$"

@@ -155,3 +155,42 @@ def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
         loaded, quarantined, rejected = load.rows.count(), load.quarantine.count(), load.rejected_ids.count()
         null_ids = sum(1 for r in mine.collect() if (p := statement_by_hand(r.line)) and p[0] == table.name and _typed(table, p[1], p[2])["id"] is None)
         assert loaded + quarantined + rejected + null_ids == mine.count()
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        return "'" + value.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z'"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def test_products_round_trip_through_insert_lines(spark, odd_dir):
+    products = spark.read.parquet(os.path.join(odd_dir, "shop_products.parquet"))
+    original = {r.id: r.asDict() for r in products.collect()}
+    columns = list(schemas.PRODUCTS.columns)
+    lines = []
+    for n, (key, row) in enumerate(sorted(original.items()), start=1):
+        order = columns[::-1] if n % 2 else columns
+        values = ",".join(_sql_literal(row[c]) for c in order)
+        lines.append((n, "products.sql", n, f"INSERT INTO products ({', '.join(order)}) VALUES ({values});"))
+    lines_df = spark.createDataFrame(lines, "line_id long, dump_file string, line_no long, line string")
+    load = dumps.load_dump(lines_df, schemas.PRODUCTS)
+    assert load.quarantine.count() == 0
+    assert {r.id: r.asDict() for r in load.rows.collect()} == original
+
+
+def test_reviews_round_trip_with_white_space_in_bodies(spark, odd_dir):
+    reviews = spark.read.parquet(os.path.join(odd_dir, "shop_reviews.parquet"))
+    original = {r.id: r.asDict() for r in reviews.collect()}
+    columns = list(schemas.REVIEWS.columns)
+    lines = [
+        (n, "reviews.sql", n, f"INSERT INTO reviews({','.join(columns)}) VALUES ({','.join(_sql_literal(row[c]) for c in columns)});")
+        for n, (key, row) in enumerate(sorted(original.items()), start=1)
+    ]
+    lines_df = spark.createDataFrame(lines, "line_id long, dump_file string, line_no long, line string")
+    load = dumps.load_dump(lines_df, schemas.REVIEWS)
+    assert load.quarantine.count() == 0
+    assert {r.id: r.asDict() for r in load.rows.collect()} == original
