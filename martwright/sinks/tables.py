@@ -66,8 +66,8 @@ def lookup_layout(
     return clustered.sortWithinPartitions(run_column, pickup).drop("__layout_day", "__layout_hour")
 
 
-def _writer(df: DataFrame, zone_column: str | None):
-    writer = df.write.partitionBy(RUN_COLUMN)
+def _zone_filter(writer, df: DataFrame, zone_column: str | None):
+    """Ask the Parquet writer for a Bloom filter on the zone column, when present."""
     if zone_column and zone_column in df.columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{zone_column}", "true").option(
             f"parquet.bloom.filter.expected.ndv#{zone_column}", "1000"
@@ -75,6 +75,10 @@ def _writer(df: DataFrame, zone_column: str | None):
     return writer
 
 
+def _writer(df: DataFrame, zone_column: str | None):
+    return _zone_filter(df.write.partitionBy(RUN_COLUMN), df, zone_column)
+
+
 def pickup_column_of(df: DataFrame) -> str:
     """The pickup time column of a trip table."""
     for name in ("tpep_pickup_datetime", "lpep_pickup_datetime"):
@@ -146,11 +150,7 @@ def write_run(
     if sort:
         checked = checked.sortWithinPartitions(pickup_column_of(checked))
     data = checked.drop(RUN_COLUMN)
-    writer = data.write
-    if zone_column and zone_column in data.columns:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{zone_column}", "true").option(
-            f"parquet.bloom.filter.expected.ndv#{zone_column}", "1000"
-        )
+    writer = _zone_filter(data.write, data, zone_column)
     if mode not in ("append", "overwrite_runs"):
         raise ValueError(f"unknown write mode {mode!r}")
     writer.mode("append" if mode == "append" else "overwrite").parquet(run_folder(path, run))
