@@ -43,7 +43,7 @@ from martwright.operators.cleaning import (
     warn_empty_runs,
 )
 from martwright.operators.columns import conform_to_schema, lowercase_columns, to_storage_types
-from martwright.plans import trip_marts
+from martwright.plans import trip_marts, trip_quality
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
 from martwright.sinks.tables import ROWS_PER_FILE, lookup_layout, write_run
@@ -54,6 +54,22 @@ log = logging.getLogger(__name__)
 
 Clock = Callable[[], datetime]
 
+# What ingesting both trip files reports, as plain SQL over the trip files.
+INGEST_REPORT_SQL = f"""
+WITH pickups AS ({trip_quality.PICKUPS_SQL}),
+totals AS (
+  SELECT source_type, COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE pickup IS NULL) AS invalid_pickups
+  FROM pickups GROUP BY source_type),
+runs AS (SELECT CAST(range AS INTEGER) AS run_id FROM range(1, 8)),
+per_run AS (
+  SELECT source_type, CAST(isodow(pickup) AS INTEGER) AS run_id, COUNT(*) AS trip_rows
+  FROM pickups WHERE pickup IS NOT NULL GROUP BY 1, 2)
+SELECT t.source_type, r.run_id, COALESCE(p.trip_rows, 0) AS trip_rows, COALESCE(p.trip_rows, 0) > 0 AS written,
+       t.total_rows, t.invalid_pickups
+FROM totals t CROSS JOIN runs r
+LEFT JOIN per_run p ON p.source_type = t.source_type AND p.run_id = r.run_id
+"""
+
 # Data rows of each exported mart, as plain SQL over the trip file.
 BUILD_MARTS_SQL = f"""
 SELECT 'vendor_tip_stats' AS mart, COUNT(*) AS row_count FROM ({trip_marts.VENDOR_TIP_STATS_SQL})
@@ -156,6 +172,20 @@ class IngestReport:
     empty_runs: list[int] = field(default_factory=list)
     created: bool = False
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The report as seven rows, one per run: ``(source_type, run_id, trip_rows,
+        written, total_rows, invalid_pickups)``."""
+        rows = [
+            (self.source_type, run, self.rows_per_run.get(run, 0), run in self.written_runs, self.total_rows, self.invalid_pickups)
+            for run in RUN_IDS
+        ]
+        return spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
+
+
+INGEST_REPORT_SCHEMA = (
+    "source_type string, run_id int, trip_rows bigint, written boolean, total_rows bigint, invalid_pickups bigint"
+)
+
 
 def ingest_trips(
     spark: SparkSession,
