@@ -37,26 +37,32 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def order_count(spark, data_dir):
+    """Number of orders with an id."""
     return shop.order_count(_t(spark, data_dir, "shop_orders"))
 
 
 def total_sales(spark, data_dir):
+    """Sum of non-NULL order totals; NULL when there is none."""
     return shop.total_sales(_t(spark, data_dir, "shop_orders"))
 
 
 def top_discounted_products(spark, data_dir):
+    """Ten products whose orders most often carry a discount, ties to the lower id."""
     return shop.top_discounted_products(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_orders"))
 
 
 def category_sales(spark, data_dir):
+    """Revenue and order count per category, highest revenue first."""
     return shop.category_sales(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_orders"))
 
 
 def top_rated_product_orders(spark, data_dir):
+    """Order count of each ordered product rated 4 or more, best rated first."""
     return shop.top_rated_product_orders(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_orders"))
 
 
 def low_rated_reviews(spark, data_dir, category="Doohickey", fan_out=True):
+    """Low-rated reviews of one category, newest first, once per order of the product."""
     return shop.low_rated_reviews(
         _t(spark, data_dir, "shop_reviews"),
         _t(spark, data_dir, "shop_orders"),
@@ -67,50 +73,62 @@ def low_rated_reviews(spark, data_dir, category="Doohickey", fan_out=True):
 
 
 def low_rated_reviews_no_fan_out(spark, data_dir, category="Doohickey"):
+    """Low-rated reviews of one category, newest first, once each for ordered products."""
     return low_rated_reviews(spark, data_dir, category=category, fan_out=False)
 
 
 def distinct_user_sources(spark, data_dir):
+    """Exact number of distinct user sources."""
     return shop.distinct_user_sources(_t(spark, data_dir, "shop_users"))
 
 
 def approx_distinct_user_sources(spark, data_dir):
+    """HyperLogLog estimate of the number of distinct user sources."""
     return shop.approx_distinct_user_sources(_t(spark, data_dir, "shop_users"))
 
 
 def users_by_email_match(spark, data_dir, needle="gmail.com"):
+    """Users whose email contains ``needle`` anywhere, case-sensitively."""
     return shop.users_by_email_match(_t(spark, data_dir, "shop_users"), needle)
 
 
 def users_by_email_domain(spark, data_dir, domain="gmail.com"):
+    """Users whose email domain equals ``domain``, ignoring case."""
     return shop.users_by_email_domain(_t(spark, data_dir, "shop_users"), domain)
 
 
 def products_in_price_range(spark, data_dir, low=30, high=50):
+    """Products priced from ``low`` to ``high``, oldest first."""
     return shop.products_in_price_range(_t(spark, data_dir, "shop_products"), low, high)
 
 
 def users_born_after(spark, data_dir, year=1997):
+    """Users born after ``year``, with the birth date cast strictly to DATE."""
     return shop.users_born_after(_t(spark, data_dir, "shop_users"), year)
 
 
 def duplicate_titles(spark, data_dir):
+    """Products sharing an exact title, numbered by id within it, with the group size."""
     return shop.duplicate_titles(_t(spark, data_dir, "shop_products"))
 
 
 def product_sales(spark, data_dir):
+    """Order count and revenue of every ordered product."""
     return shop.product_sales(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_orders"))
 
 
 def top_products_by_revenue(spark, data_dir):
+    """The ten products with the highest revenue, ties to the lower id."""
     return shop.top_products_by_revenue(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_orders"))
 
 
 def reviews_per_product(spark, data_dir):
+    """Review counts and rating range per reviewed catalogue product."""
     return shop.reviews_per_product(_t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_reviews"))
 
 
 def orders_without_product(spark, data_dir):
+    """Orders whose product id is NULL or not in the catalogue."""
     return shop.orders_without_product(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"))
 
 
@@ -133,14 +151,17 @@ def _load_dump(spark, data_dir, table):
 
 
 def load_product_dump(spark, data_dir):
+    """Products loaded from the dump lines, stored and read back."""
     return _load_dump(spark, data_dir, schemas.PRODUCTS)
 
 
 def load_review_dump(spark, data_dir):
+    """Reviews loaded from the dump lines, stored and read back."""
     return _load_dump(spark, data_dir, schemas.REVIEWS)
 
 
 def check_primary_key(spark, data_dir):
+    """Ids given in two or more good dump statements, or NULL, per table."""
     return dumps.check_dump_keys(_t(spark, data_dir, "dump_lines"), [schemas.PRODUCTS, schemas.REVIEWS])
 
 
@@ -159,6 +180,7 @@ def rejected_dump_ids(spark, data_dir):
 
 
 def bad_dump_lines(spark, data_dir):
+    """Dump lines that are not one well-formed single-row INSERT."""
     return dumps.bad_dump_lines(_t(spark, data_dir, "dump_lines"))
 
 
@@ -166,18 +188,22 @@ def bad_dump_lines(spark, data_dir):
 
 
 def extract_links(spark, data_dir):
+    """Every anchor href of every stored page, in document order."""
     return links.extract_links(_t(spark, data_dir, "index_pages"))
 
 
 def select_dataset_links(spark, data_dir, kind=YELLOW, month=DEFAULT_MONTH):
+    """Page links naming the ``kind`` file of ``month`` in Parquet."""
     return links.select_dataset_links(extract_links(spark, data_dir), kind, month)
 
 
 def classify_source(spark, data_dir, kinds=(YELLOW, GREEN), month=DEFAULT_MONTH):
+    """Selected yellow and green links with their source type."""
     return links.classify_source(links.select_dataset_links(extract_links(spark, data_dir), kinds, month))
 
 
 def discover_trip_files(spark, data_dir, kinds=(YELLOW, GREEN), month=DEFAULT_MONTH):
+    """Distinct trip files offered for ``month``, with how often each is linked."""
     return links.discover_trip_files(_t(spark, data_dir, "index_pages"), month, kinds)
 
 
@@ -189,22 +215,27 @@ def _sources(spark, data_dir):
 
 
 def scan_trip_files(spark, data_dir, source_type=YELLOW):
+    """A trip file as stored, with its source type."""
     return trip_files.scan_trip_files(spark, [f"{data_dir.rstrip('/')}/{source_type}_trips.parquet"], source_type)
 
 
 def resolve_pickup_column(spark, data_dir):
+    """The pickup column of each trip source that has one."""
     return cleaning.resolve_pickup_columns(spark, _sources(spark, data_dir))
 
 
 def coerce_timestamp(spark, data_dir):
+    """Every green pickup text with its parsed value, NULL when invalid."""
     return trip_quality.coerce_pickup_text(_t(spark, data_dir, "green_trips"))
 
 
 def count_invalid_timestamps(spark, data_dir):
+    """Rows and invalid pickups per trip source."""
     return trip_quality.count_invalid_timestamps(_sources(spark, data_dir))
 
 
 def drop_invalid_timestamps(spark, data_dir):
+    """Green trips with a valid pickup, the pickup parsed."""
     green = _t(spark, data_dir, "green_trips")
     pickup = cleaning.pickup_column_for(GREEN)
     return cleaning.drop_invalid_timestamps(cleaning.coerce_timestamp(green, pickup), pickup)
@@ -216,28 +247,34 @@ def _valid_yellow(spark, data_dir):
 
 
 def filter_by_weekday(spark, data_dir, weekday=0):
+    """Yellow trips picked up on ``weekday`` (0 = Monday)."""
     return cleaning.filter_by_weekday(_t(spark, data_dir, "yellow_trips"), cleaning.pickup_column_for(YELLOW), weekday)
 
 
 def assign_weekday_runs(spark, data_dir):
+    """Yellow trips with a pickup, with run id and day name."""
     return cleaning.assign_weekday_runs(_valid_yellow(spark, data_dir), cleaning.pickup_column_for(YELLOW), with_day_name=True)
 
 
 def add_run_metadata(spark, data_dir, run=1, extraction_time=None):
+    """Yellow trips of run ``run`` with run id and one extraction time."""
     pickup = cleaning.pickup_column_for(YELLOW)
     in_run = cleaning.filter_by_weekday(_valid_yellow(spark, data_dir), pickup, run - 1)
     return cleaning.add_run_metadata(in_run, run, extraction_time or datetime.now())
 
 
 def lowercase_columns(spark, data_dir):
+    """The yellow trips with lower-cased column names."""
     return columns.lowercase_columns(_t(spark, data_dir, "yellow_trips"))
 
 
 def stamp_load_time(spark, data_dir, load_time=None):
+    """Yellow trips with a pickup, stamped with one load time."""
     return cleaning.stamp_load_time(_valid_yellow(spark, data_dir), load_time or datetime.now())
 
 
 def run_row_counts(spark, data_dir):
+    """Valid trip rows per source and run, warning on empty runs."""
     sources = _sources(spark, data_dir)
     counts = trip_quality.run_row_counts(sources).cache()
     trip_quality.warn_missing_runs(counts, list(sources))
@@ -245,6 +282,7 @@ def run_row_counts(spark, data_dir):
 
 
 def map_storage_types(spark, data_dir):
+    """The stored type of every extracted trip column."""
     sources = {
         "yellow_trips": (YELLOW, _t(spark, data_dir, "yellow_trips")),
         "green_trips": (GREEN, _t(spark, data_dir, "green_trips")),
@@ -253,26 +291,32 @@ def map_storage_types(spark, data_dir):
 
 
 def dropoff_before_pickup(spark, data_dir):
+    """Per vendor, valid trips whose dropoff precedes the pickup, with the largest gap."""
     return trip_quality.dropoff_before_pickup(_t(spark, data_dir, "yellow_trips"))
 
 
 def zone_hour_trip_counts(spark, data_dir):
+    """Trips and non-negative tips per pickup zone and hour."""
     return _mart_over_tagged(spark, data_dir, trip_marts.zone_hour_trip_counts)
 
 
 def repeated_trip_rows(spark, data_dir):
+    """Yellow trip records that occur more than once, with their copies."""
     return trip_quality.repeated_trip_rows(_t(spark, data_dir, "yellow_trips"))
 
 
 def trips_outside_month(spark, data_dir, month=DEFAULT_MONTH):
+    """Valid pickups outside ``month`` per source and pickup month."""
     return trip_quality.trips_outside_month(_sources(spark, data_dir), month)
 
 
 def unparseable_pickups(spark, data_dir):
+    """Each invalid green pickup text with its number of rows."""
     return trip_quality.unparseable_pickups(_t(spark, data_dir, "green_trips"))
 
 
 def approx_distinct_pickup_locations(spark, data_dir):
+    """Estimated distinct pickup zones per vendor."""
     return trip_marts.approx_distinct_pickup_locations(columns.lowercase_columns(_valid_yellow(spark, data_dir)))
 
 
@@ -301,10 +345,12 @@ def store_trips(spark, data_dir, source_type=YELLOW, mode="append", runs=None):
 
 
 def stored_trips(spark, data_dir, source_type=YELLOW):
+    """A data folder's trips stored as a run-partitioned table, read back."""
     return tables.read_trip_table(spark, store_trips(spark, data_dir, source_type))
 
 
 def write_partitioned(spark, data_dir):
+    """Tagged yellow trips written to a new run-partitioned table; rows per run read back."""
     path = fresh_location(spark, "yellow-partitioned")
     batch = tagged_trips(spark, data_dir).drop("load_time")
     tables.write_partitioned(cleaning.stamp_load_time(batch, datetime.now()), path, mode="error", layout=False)
@@ -312,6 +358,7 @@ def write_partitioned(spark, data_dir):
 
 
 def cluster_for_lookup(spark, data_dir):
+    """Tagged yellow trips stored with the lookup layout; rows and pickup range per run."""
     path = fresh_location(spark, "yellow-clustered")
     tables.write_partitioned(tagged_trips(spark, data_dir), path, mode="error", layout=True)
     stored = tables.read_trip_table(spark, path)
@@ -367,51 +414,63 @@ def _mart_over_tagged(spark, data_dir, mart):
 
 
 def vendor_tip_stats(spark, data_dir):
+    """Tip statistics per vendor, largest tip sum first."""
     return _mart_over_tagged(spark, data_dir, trip_marts.vendor_tip_stats)
 
 
 def vendor_top_payment_type(spark, data_dir):
+    """Most used payment type per vendor, ties kept."""
     return _mart_over_tagged(spark, data_dir, trip_marts.vendor_top_payment_type)
 
 
 def vendor_payment_type_counts(spark, data_dir):
+    """Trips per vendor and payment type, dense-ranked within the vendor."""
     return _mart_over_tagged(spark, data_dir, trip_marts.vendor_payment_type_counts)
 
 
 def weekday_quietest_hour(spark, data_dir):
+    """Per weekday, the pickup hour with the fewest trips."""
     return _mart_over_tagged(spark, data_dir, trip_marts.weekday_quietest_hour)
 
 
 def weekday_peak_hour(spark, data_dir):
+    """Per weekday, the pickup hour with the most trips."""
     return _mart_over_tagged(spark, data_dir, trip_marts.weekday_peak_hour)
 
 
 def weekday_hour_trip_counts(spark, data_dir):
+    """Trips per weekday and pickup hour."""
     return _mart_over_tagged(spark, data_dir, trip_marts.weekday_hour_trip_counts)
 
 
 def run_vendor_tip_stats(spark, data_dir):
+    """Tip statistics per run and vendor, read from a stored run-partitioned table."""
     return trip_marts.run_vendor_tip_stats(stored_trips(spark, data_dir))
 
 
 def build_marts(spark, data_dir):
+    """The three exported trip marts, written as CSV, with the data rows of each file."""
     out_dir = fresh_location(spark, "marts")
     return pipelines.build_marts(spark, stored_trips(spark, data_dir), out_dir)
 
 
 def trips_by_pickup_window(spark, data_dir, start=datetime(2025, 1, 6, 8), end=datetime(2025, 1, 6, 9)):
+    """Stored yellow trips picked up in ``[start, end)``."""
     return trip_lookups.trips_by_pickup_window(stored_trips(spark, data_dir), start, end)
 
 
 def trips_by_pickup_location(spark, data_dir, zone=161):
+    """Stored yellow trips that started in pickup zone ``zone``."""
     return trip_lookups.trips_by_pickup_location(stored_trips(spark, data_dir), zone)
 
 
 def trips_by_payment_type(spark, data_dir, payment_type=4):
+    """Stored yellow trips paid with ``payment_type``."""
     return trip_lookups.trips_by_payment_type(stored_trips(spark, data_dir), payment_type)
 
 
 def trips_in_run(spark, data_dir, run=7):
+    """Stored yellow trips of run ``run``."""
     return trip_lookups.trips_in_run(stored_trips(spark, data_dir), run)
 
 
