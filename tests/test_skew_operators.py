@@ -29,3 +29,24 @@ def test_replication_matches_join(spark):
     counts = {r.k: r.c for r in got.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert counts == {1: 3, 4: 10_000}
     assert got.columns == ["k", "v"]
+
+
+def test_numbering_with_negative_ids_and_two_keys(spark):
+    rows = [(i, "a" if i % 2 else "b", i % 3 if i % 5 else None) for i in range(-300, 300, 7)]
+    df = spark.createDataFrame(rows, "id long, k1 string, k2 int")
+    got = number_within_groups(df, ["k1", "k2"], "id", "rn", "n", bucket_width=8)
+    window = Window.partitionBy("k1", "k2").orderBy("id")
+    plain = df.withColumn("rn", F.row_number().over(window).cast("long")).withColumn(
+        "n", F.count(F.lit(1)).over(Window.partitionBy("k1", "k2"))
+    )
+    as_set = lambda d: sorted(tuple(r) for r in d.select("id", "rn", "n").collect())
+    assert as_set(got) == as_set(plain)
+
+
+def test_copy_index_numbers_each_rows_copies(spark):
+    base = spark.createDataFrame([(1, 5), (2, 130)], "k int, n long")
+    got = replicate_rows(base, "n", chunk=16, copy_index="i")
+    per_key = {}
+    for r in got.collect():
+        per_key.setdefault(r.k, []).append(r.i)
+    assert sorted(per_key[1]) == list(range(5)) and sorted(per_key[2]) == list(range(130))
