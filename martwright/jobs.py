@@ -360,7 +360,8 @@ def write_partitioned(spark, data_dir):
 def cluster_for_lookup(spark, data_dir):
     """Tagged yellow trips stored with the lookup layout; rows and pickup range per run."""
     path = fresh_location(spark, "yellow-clustered")
-    tables.write_partitioned(tagged_trips(spark, data_dir), path, mode="error", layout=True)
+    batch = tagged_trips(spark, data_dir)
+    tables.write_partitioned(batch, path, mode="error", layout=True, row_count=batch.count())
     stored = tables.read_trip_table(spark, path)
     pickup = F.col(cleaning.pickup_column_for(YELLOW))
     return stored.groupBy("run_id").agg(
