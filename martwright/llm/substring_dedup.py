@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,7 +122,7 @@ def _marked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             kept = (text.as_py() or "").encode().split()
             words.append(len(kept))
             digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
-        text = pa.compute.if_else(pa.compute.is_valid(part["hashes"]), part["text"], pa.scalar(None, part["text"].type))
+        text = pc.if_else(pc.is_valid(part["hashes"]), part["text"], pa.scalar(None, part["text"].type))
         yield pa.record_batch(
             [part["id"], pa.array(words, pa.int64()), pa.array(digests, pa.string()), text, part["hashes"]],
             names=["id", "n_words", "kept_sha256", "text", "hashes"],
