@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,14 +116,15 @@ def _marked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Word count and digest of each document; its text stays only where a passage may be repeated."""
     for lo in range(0, len(batch), 1000):
         part = batch.slice(lo, 1000)
-        words, digests = [], []
-        for text in part["text"]:
-            kept = (text.as_py() or "").encode().split()
+        words, digests, texts = [], [], part["text"].to_pylist()
+        for text in texts:
+            kept = (text or "").encode().split()
             words.append(len(kept))
             digests.append(hashlib.sha256(b" ".join(kept)).hexdigest())
-        text = pc.if_else(pc.is_valid(part["hashes"]), part["text"], pa.scalar(None, part["text"].type))
+        marked = part["hashes"].is_valid().to_pylist()
+        texts = [text if mark else None for text, mark in zip(texts, marked, strict=True)]
         yield pa.record_batch(
-            [part["id"], pa.array(words, pa.int64()), pa.array(digests, pa.string()), text, part["hashes"]],
+            [part["id"], pa.array(words, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string()), part["hashes"]],
             names=["id", "n_words", "kept_sha256", "text", "hashes"],
         )
 
