@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.llm.packing import pack_documents
+from martwright.llm.simhash_dedup import near_duplicate_groups
 from martwright.llm.substring_dedup import remove_repeated_passages
 from martwright.workspace import read_table
 
@@ -12,3 +15,17 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """Words that each document loses because 50 of them in a row stand in an earlier document too."""
     edited = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
     return edited.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenized document lies in training sequences of 1024 tokens."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and the first document of its near-duplicate group."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")

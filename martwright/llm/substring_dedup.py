@@ -49,35 +49,34 @@ def remove_repeated_passages(
     texts = only(documents, [id_column, text_column], ["id", "text"])
     id_type = texts.schema["id"].dataType.simpleString()
     anchors = map_batches(texts.where("id IS NOT NULL"), lambda b: _anchors(b, window), f"id {id_type}, hash bigint")
-    shared = _hashes_by_document(anchors, later_only=False)
+    shared = _shared(anchors).groupBy("id").agg(
+        F.collect_set("hash").alias("hashes"), F.collect_set(F.when(F.col("id") > F.col("first"), F.col("hash"))).alias("later")
+    )
     marked = stored(
         map_batches(
             texts.join(shared, "id", "left"),
-            lambda b: _marked(b),
-            f"id {id_type}, n_words bigint, kept_sha256 string, text string, hashes array<bigint>",
+            _marked,
+            f"id {id_type}, n_words bigint, kept_sha256 string, text string, hashes array<bigint>, later array<bigint>",
         ),
         "passages",
     )
     windows = map_batches(
-        marked.where("text IS NOT NULL").select("id", "text", "hashes"),
+        marked.where("text IS NOT NULL").select("id", "text", "hashes", "later"),
         lambda b: _candidate_windows(b, window),
-        f"id {id_type}, hash bigint",
+        f"id {id_type}, hash bigint, later boolean",
     )
-    repeated = _hashes_by_document(windows, later_only=True)
+    repeated = _shared(windows, windows.where("later")).where("id > first").groupBy("id").agg(F.collect_set("hash").alias("hashes"))
     return map_batches(
-        marked.drop("hashes").join(repeated, "id", "left"),
+        marked.drop("hashes", "later").join(repeated, "id", "left"),
         lambda b: _without_repeats(b, window, id_column),
         f"`{id_column}` {id_type}, n_words bigint, n_removed bigint, kept_sha256 string, text string",
     )
 
 
-def _hashes_by_document(hashes: DataFrame, later_only: bool) -> DataFrame:
-    """Each document's hashes that another document has too (``later_only``: one with a smaller id)."""
+def _shared(hashes: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """The rows of ``asked`` (or ``hashes``) whose hash two documents have, with the ``first`` of these."""
     held = hashes.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    found = hashes.join(held.select("hash", "first"), "hash")
-    if later_only:
-        found = found.where("id > first")
-    return found.groupBy("id").agg(F.collect_set("hash").alias("hashes"))
+    return (hashes if asked is None else asked).select("id", "hash").join(held.select("hash", "first"), "hash")
 
 
 def _windows(text: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -124,18 +123,20 @@ def _marked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         marked = part["hashes"].is_valid().to_pylist()
         texts = [text if mark else None for text, mark in zip(texts, marked, strict=True)]
         yield pa.record_batch(
-            [part["id"], pa.array(words, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string()), part["hashes"]],
-            names=["id", "n_words", "kept_sha256", "text", "hashes"],
+            [part["id"], pa.array(words, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())]
+            + [part["hashes"], part["later"]],
+            names=["id", "n_words", "kept_sha256", "text", "hashes", "later"],
         )
 
 
 def _candidate_windows(batch: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    shared = np.unique(batch["hashes"].flatten().to_numpy(zero_copy_only=False).view(np.uint64))
+    """Hashes of the windows with a shared anchor; ``later``: an earlier document may have the window."""
+    shared, later = (np.unique(batch[c].flatten().to_numpy(zero_copy_only=False).view(np.uint64)) for c in ("hashes", "later"))
     for row, start, anchor, hashes in _windows(batch["text"], window):
         found = np.isin(anchor, shared)
-        row, start = row[found], start[found]
+        row, start, after = row[found], start[found], np.isin(anchor[found], later)
         window_hash = span_hashes(hashes, start, start + window)
-        yield pa.record_batch([batch["id"].take(pa.array(row)), longs(window_hash)], names=["id", "hash"])
+        yield pa.record_batch([batch["id"].take(pa.array(row)), longs(window_hash), pa.array(after)], names=["id", "hash", "later"])
 
 
 def _without_repeats(batch: pa.RecordBatch, window: int, id_column: str) -> Iterator[pa.RecordBatch]:
