@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.decontamination import benchmark_hits, contaminated
 from martwright.llm.packing import pack_documents
 from martwright.llm.simhash_dedup import near_duplicate_groups
 from martwright.llm.substring_dedup import remove_repeated_passages
@@ -29,3 +30,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document and the first document of its near-duplicate group."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document repeats 13 words of, and whether they make up a twentieth of it."""
+    hits = benchmark_hits(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), phrase_words=13)
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        contaminated().alias("contaminated"),
+    )
