@@ -9,6 +9,7 @@ from martwright.llm.decontamination import benchmark_hits, contaminated
 from martwright.llm.packing import pack_documents
 from martwright.llm.simhash_dedup import near_duplicate_groups
 from martwright.llm.substring_dedup import remove_repeated_passages
+from martwright.llm.token_counts import count_tokens
 from martwright.workspace import read_table
 
 
@@ -43,3 +44,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and words of each document under a unigram model of the vocabulary in TOKENIZER_DIR."""
+    return count_tokens(read_table(spark, data_dir, "documents"))

@@ -19,16 +19,21 @@ def _byte_names() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def byte_bpe(path: str | None = None) -> tiktoken.Encoding:
-    """The tokenizer of a JSON file with a byte-level BPE model whose ids follow its merges.
+def byte_vocabulary(path: str | None = None) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Pieces and special tokens, each with its id, of a JSON file with a byte-level BPE model.
 
     Without a path, the file is ``byte_bpe_50k.json`` in the folder that
-    TOKENIZER_DIR names. Special tokens are found in texts as the file lists them.
+    TOKENIZER_DIR names.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         model = json.load(file)
     special = {token["content"]: token["id"] for token in model["added_tokens"]}
     names = _byte_names()
-    ranks = {bytes(names[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    return {bytes(names[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}, special
+
+
+@lru_cache(maxsize=2)
+def byte_bpe(path: str | None = None) -> tiktoken.Encoding:
+    """The tokenizer of a vocabulary file whose ids follow its merges; special tokens are found in texts."""
+    ranks, special = byte_vocabulary(path)
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)

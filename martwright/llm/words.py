@@ -58,16 +58,31 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash of each span ``values[start:end]``, all from one running sum.
+class SpanHasher:
+    """Rabin-Karp hashes of any spans of a sequence, all from one running sum.
 
     The sum of ``values[i] * base**i`` over a span, divided by ``base**start``,
     does not depend on where the span lies. Arithmetic is modulo 2**64.
     """
-    n = len(values) + 1
-    sums = np.zeros(n, np.uint64)
-    np.cumsum(values * _POWERS.upto(n)[:-1], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _INVERSES.upto(n)[start])
+
+    def __init__(self, values: np.ndarray):
+        n = len(values) + 1
+        self.sums = np.zeros(n, np.uint64)
+        np.cumsum(values * _POWERS.upto(n)[:-1], out=self.sums[1:])
+        self.inverses = _INVERSES.upto(n)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverses[start])
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span ``values[start:end]``."""
+    return SpanHasher(values)(start, end)
+
+
+def byte_hasher(data: bytes) -> SpanHasher:
+    """Hashes of spans of a byte string."""
+    return SpanHasher(_BYTE_VALUES[np.frombuffer(data, np.uint8)])
 
 
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
