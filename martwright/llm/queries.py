@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import benchmark_hits, contaminated
 from martwright.llm.packing import pack_documents
+from martwright.llm.quality import train_quality_model
 from martwright.llm.simhash_dedup import near_duplicate_groups
 from martwright.llm.substring_dedup import remove_repeated_passages
 from martwright.llm.token_counts import count_tokens
@@ -49,3 +50,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens and words of each document under a unigram model of the vocabulary in TOKENIZER_DIR."""
     return count_tokens(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of each document by a classifier that learnt from two thirds of the labels; ``held_out`` marks the rest."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
