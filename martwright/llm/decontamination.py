@@ -11,7 +11,7 @@ index holds only stretches of phrase words long enough for the shortest phrase.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import map_batches, only
+from martwright.llm.frames import only
 from martwright.llm.words import NOT_ALPHANUMERIC, Words, all_words, text_slices
 
 SHARD_BYTES = 8 << 20
@@ -28,46 +28,63 @@ SAMPLE_EVERY = 8
 ITEMS_PER_PASS = 20_000
 _FILTER_BITS = 20
 
-HITS = "array<struct<first:bigint,last:bigint>>"
+_HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:bigint,last:bigint>>>"
 
+_HITS_TYPE = pa.struct(
+    [
+        ("n_words", pa.int64()),
+        ("n_hit", pa.int64()),
+        ("items", pa.list_(pa.string())),
+        ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+    ]
+)
 
-def benchmark_hits(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    phrase_words: int = 13,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    item_column: str = "item_id",
-    item_text_column: str = "text",
-) -> DataFrame:
-    """Find every occurrence of every phrase of the benchmark in the documents.
+
+def benchmark_search(
+    benchmark: DataFrame, phrase_words: int = 13, item_column: str = "item_id", text_column: str = "text"
+) -> Callable[[Column | str], Column]:
+    """A function from a text column to what it repeats of the benchmark.
+
+    The column that it returns has ``n_words``, ``n_hit`` (words inside any
+    occurrence of a phrase), ``items`` (the ids of the items with a phrase here,
+    as sorted distinct strings) and ``spans`` (the merged occurrences as first
+    and last word, counted from 0).
 
     Words are runs of digits, letters a-z (A-Z count as these) and non-ASCII
     characters. An item with fewer words than a phrase is one phrase; one
-    without words has none. Returns one row per document: the id, ``n_words``,
-    ``n_hit`` (words inside any occurrence), ``items`` (the ids of the items
-    with a phrase here, as sorted distinct strings) and ``spans`` (the merged
-    occurrences as first and last word, counted from 0).
-
-    NULL and empty texts have no words. Rows with NULL or repeated document ids
-    are judged one by one. An item with a NULL id counts in ``n_hit`` only.
-    Other columns are ignored. The benchmark may be of any size: its items are
-    searched some thousands at a time, each time in all documents.
+    without words has none. NULL and empty texts have no words. An item with a
+    NULL id counts in ``n_hit`` only. The benchmark may be of any size: its
+    items are searched some thousands at a time, each time in all texts.
     """
-    found = only(documents, [id_column, text_column], ["id", "text"])
-    id_type = found.schema["id"].dataType.simpleString()
-    found = found.select("id", "text", F.array().cast(HITS).alias("spans"), F.array().cast("array<string>").alias("items"))
-    schema = f"id {id_type}, text string, spans {HITS}, items array<string>, n_words bigint, n_hit bigint"
-    items = only(benchmark, [item_column, item_text_column], ["item", "text"]).toLocalIterator()
+    items = only(benchmark, [item_column, text_column], ["item", "text"]).toLocalIterator()
     passes = itertools.batched(items, ITEMS_PER_PASS)
-    for rows in itertools.chain([next(passes, ())], passes):
-        found = map_batches(found.select("id", "text", "spans", "items"), _Search(rows, phrase_words), schema)
-    return found.select(F.col("id").alias(id_column), "n_words", "n_hit", "items", "spans")
+    searches = [_Search(rows, phrase_words) for rows in itertools.chain([next(passes, ())], passes)]
 
+    def search(text: Column | str) -> Column:
+        found = F.arrow_udf(searches[0].first, _HITS)(text)
+        for more in searches[1:]:
+            found = F.arrow_udf(more.further, _HITS)(text, found)
+        return found
 
-def contaminated(least_share: int = 20) -> Column:
-    """Whether a row of hits has a document with one hit word in ``least_share`` or more."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") * least_share >= F.col("n_words"))
+    return search
+
+
+def benchmark_hits(
+    documents: DataFrame, benchmark: DataFrame, phrase_words: int = 13, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document: its id and the fields that ``benchmark_search`` finds for its text.
+
+    Rows with NULL or repeated ids are judged one by one. Other columns are ignored.
+    """
+    search = benchmark_search(benchmark, phrase_words)
+    return only(documents, [id_column, text_column], [id_column, "__text"]).select(id_column, search("__text").alias("__hits")).select(
+        id_column, "__hits.*"
+    )
+
+
+def contaminated(hits: Column, least_share: int = 20) -> Column:
+    """Whether the hits of a text have at least one hit word in every ``least_share`` words."""
+    return (hits["n_hit"] > 0) & (hits["n_hit"] * least_share >= hits["n_words"])
 
 
 class _Phrases(NamedTuple):
@@ -79,7 +96,7 @@ class _Phrases(NamedTuple):
 
 
 class _Search:
-    """Looks for the phrases of some benchmark items in batches of documents."""
+    """Looks for the phrases of some benchmark items in shards of text."""
 
     def __init__(self, rows: Iterable, phrase_words: int):
         rows = list(rows)
@@ -99,20 +116,26 @@ class _Search:
             distinct, phrase = np.unique(symbols[start[:, None] + np.arange(length)], axis=0, return_inverse=True)
             self.phrases.append(_Phrases(distinct, phrase.ravel(), item))
 
-    def __call__(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        done = 0
-        for text in text_slices(batch["text"], SHARD_BYTES):
-            yield self._searched(batch.slice(done, len(text)))
+    def first(self, texts: pa.Array) -> pa.Array:
+        """Hits of this search alone."""
+        return self.further(texts, pa.array([{"items": [], "spans": []}] * len(texts), _HITS_TYPE))
+
+    def further(self, texts: pa.Array, known: pa.Array) -> pa.Array:
+        """Hits of this search and of those before it."""
+        shards, done = [], 0
+        for text in text_slices(texts, SHARD_BYTES):
+            shards.append(self._searched(text, known.slice(done, len(text)).to_pylist()))
             done += len(text)
+        return pa.concat_arrays(shards) if shards else pa.array([], _HITS_TYPE)
 
-    def _searched(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        words = all_words(shard["text"], NOT_ALPHANUMERIC, fold_case=True)
-        count = np.bincount(words.row, minlength=len(shard))
+    def _searched(self, texts: pa.Array, known: list[dict]) -> pa.Array:
+        words = all_words(texts, NOT_ALPHANUMERIC, fold_case=True)
+        count = np.bincount(words.row, minlength=len(texts))
         begin = np.cumsum(count) - count
         edges = np.zeros(len(words.row) + 1, np.int32)
-        items = [set(known) for known in shard["items"].to_pylist()]
-        for row, spans in enumerate(shard["spans"].to_pylist()):
-            for span in spans:
+        items = [set(hits["items"]) for hits in known]
+        for row, hits in enumerate(known):
+            for span in hits["spans"]:
                 edges[begin[row] + span["first"]] += 1
                 edges[begin[row] + span["last"] + 1] -= 1
         for phrases, phrase, start in self._occurrences(words):
@@ -121,24 +144,16 @@ class _Search:
             for row, one in np.unique(np.stack([words.row[start], phrase], 1), axis=0):
                 items[row].update(x for x in self.items[phrases.item[phrases.phrase == one]] if x is not None)
         hit = np.cumsum(edges[:-1]) > 0
-        spans: list[list[tuple[int, int]]] = [[] for _ in range(len(shard))]
+        spans: list[list[dict]] = [[] for _ in known]
         at = np.flatnonzero(hit)
         if len(at):
             breaks = np.flatnonzero((np.diff(at) > 1) | (np.diff(words.row[at]) > 0))
             for first, last in zip(at[np.r_[0, breaks + 1]], at[np.r_[breaks, len(at) - 1]], strict=True):
                 row = words.row[first]
                 spans[row].append({"first": first - begin[row], "last": last - begin[row]})
-        return pa.record_batch(
-            [
-                shard["id"],
-                shard["text"],
-                pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
-                pa.array([sorted(known) for known in items], pa.list_(pa.string())),
-                pa.array(count.astype(np.int64)),
-                pa.array(np.bincount(words.row[hit], minlength=len(shard)).astype(np.int64)),
-            ],
-            names=["id", "text", "spans", "items", "n_words", "n_hit"],
-        )
+        n_hit = np.bincount(words.row[hit], minlength=len(texts))
+        columns = [pa.array(count.astype(np.int64)), pa.array(n_hit.astype(np.int64)), [sorted(own) for own in items], spans]
+        return pa.StructArray.from_arrays([pa.array(c, field.type) for c, field in zip(columns, _HITS_TYPE, strict=True)], fields=list(_HITS_TYPE))
 
     def _occurrences(self, words: Words) -> Iterator[tuple[_Phrases, np.ndarray, np.ndarray]]:
         """Phrases of each length with the numbers of the words at which they start."""

@@ -126,13 +126,18 @@ class Network(NamedTuple):
     temperature: float = 1.0
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
-        scaled = (inputs - self.mean) / self.spread
+        scaled = _scaled(inputs, self.mean, self.spread)
         return np.maximum(scaled @ self.hidden + self.hidden_bias, 0) @ self.output + self.output_bias[0]
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(inputs) / self.temperature)
 
 
+def _scaled(inputs: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Inputs in standard deviations; unusual ones, such as extreme lengths, count no more than four."""
+    return np.clip((inputs - mean) / spread, -4, 4)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -500, 500)))
 
@@ -152,7 +157,7 @@ def train_network(
     order = draw.permutation(len(inputs))
     kept, fitted = order[: len(order) // 10], order[len(order) // 10 :]
     mean, spread = inputs[fitted].mean(0), inputs[fitted].std(0) + 1e-3
-    scaled = (inputs - mean) / spread
+    scaled = _scaled(inputs, mean, spread)
     first, second, step = [0 * w for w in weights], [0 * w for w in weights], 0
     for _ in range(epochs):
         draw.shuffle(fitted)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import benchmark_hits, contaminated
 from martwright.llm.packing import pack_documents
+from martwright.llm.personal_data import personal_data
 from martwright.llm.quality import train_quality_model
 from martwright.llm.simhash_dedup import near_duplicate_groups
 from martwright.llm.substring_dedup import remove_repeated_passages
@@ -43,7 +44,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-        contaminated().alias("contaminated"),
+        contaminated(F.struct("n_hit", "n_words")).alias("contaminated"),
     )
 
 
@@ -59,3 +60,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_quality_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind each document holds, and where."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", personal_data("text").alias("spans"))
+    by_pattern = F.filter("spans", lambda span: span["by_pattern"])
+    count = lambda kind: F.size(F.filter(by_pattern, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return documents.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
