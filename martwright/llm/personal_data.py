@@ -214,7 +214,7 @@ def made_up_examples(n: int, seed: int = 0) -> list[tuple[str, tuple[int, int, s
 
 
 @lru_cache(maxsize=1)
-def trained_weights(examples: int = 400, steps: int = 150, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
+def trained_weights(examples: int = 240, steps: int = 80, rate: float = 0.5, decay: float = 1e-3) -> np.ndarray:
     """Weights of every kind and feature that make the labels of the made-up examples likeliest."""
     weights = np.zeros((len(KINDS), len(FEATURES)))
     weights[:, -1] = -1
