@@ -136,7 +136,7 @@ def replace_view(spark, data_dir, name="users_born_after_1997", year=1997, runs=
     """Publish the users born after ``year`` as view ``name``, ``runs`` times over."""
     view = None
     for _ in range(runs):
-        view = views.replace_view(spark, name, shop.users_born_after(_t(spark, data_dir, "shop_users"), year))
+        view = views.replace_view(spark, name, shop.users_born_after_sql(f"{data_dir.rstrip('/')}/shop_users.parquet", year))
     return view
 
 
@@ -344,9 +344,40 @@ def store_trips(spark, data_dir, source_type=YELLOW, mode="append", runs=None):
     return path
 
 
+#: Where this process has stored the trips of a session's data folders.
+_STORED_TRIPS: dict[tuple[str, str, str], str] = {}
+
+
+def stored_trip_path(spark, data_dir, source_type=YELLOW):
+    """The stored table of a data folder's trips; stored on first use, then shared by the session's jobs."""
+    key = (spark.sparkContext.applicationId, data_dir, source_type)
+    if key not in _STORED_TRIPS:
+        _STORED_TRIPS[key] = store_trips(spark, data_dir, source_type)
+    return _STORED_TRIPS[key]
+
+
 def stored_trips(spark, data_dir, source_type=YELLOW):
-    """A data folder's trips stored as a run-partitioned table, read back."""
-    return tables.read_trip_table(spark, store_trips(spark, data_dir, source_type))
+    """A data folder's stored trips."""
+    return tables.read_trip_table(spark, stored_trip_path(spark, data_dir, source_type))
+
+
+def publish_trip_tables(spark, data_dir, month=DEFAULT_MONTH):
+    """Name the month's stored trip tables for SQL; trips and amounts per table and payment type, read by name."""
+    session, totals = spark.newSession(), None
+    for source_type in (YELLOW, GREEN):
+        name = pipelines.month_table_name(source_type, month)
+        tables.publish_table(spark, name, stored_trip_path(spark, data_dir, source_type))
+        rows = session.table(name).groupBy("payment_type").agg(
+            F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount")
+        )
+        rows = rows.select(F.lit(name).alias("table_name"), F.col("payment_type").cast("int"), "trip_count", "total_amount")
+        totals = totals.unionByName(rows) if totals is not None else rows
+    return totals
+
+
+def green_vendor_tip_stats(spark, data_dir):
+    """Tip statistics per vendor over the stored green trips, largest tip sum first."""
+    return trip_marts.vendor_tip_stats(stored_trips(spark, data_dir, GREEN))
 
 
 def write_partitioned(spark, data_dir):
@@ -361,7 +392,7 @@ def cluster_for_lookup(spark, data_dir):
     """Tagged yellow trips stored with the lookup layout; rows and pickup range per run."""
     path = fresh_location(spark, "yellow-clustered")
     batch = tagged_trips(spark, data_dir)
-    tables.write_partitioned(batch, path, mode="error", layout=True, row_count=batch.count())
+    tables.write_partitioned(batch, path, mode="error", layout=True)
     stored = tables.read_trip_table(spark, path)
     pickup = F.col(cleaning.pickup_column_for(YELLOW))
     return stored.groupBy("run_id").agg(
@@ -479,7 +510,7 @@ JOBS = {
     name: obj
     for name, obj in dict(globals()).items()
     if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", None) == __name__
-    and name not in ("tagged_trips", "store_trips", "stored_trips")
+    and name not in ("tagged_trips", "store_trips", "stored_trips", "stored_trip_path")
 }
 
 __all__ = sorted(JOBS)

@@ -21,9 +21,7 @@ run by run with ``mode='overwrite_runs'``.
 from __future__ import annotations
 
 import logging
-import math
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -42,13 +40,13 @@ from martwright.operators.cleaning import (
     stamp_load_time,
     warn_empty_runs,
 )
-from martwright.operators.columns import conform_to_schema, lowercase_columns, to_storage_types
+from martwright.operators.columns import lowercase_columns
 from martwright.plans import trip_marts, trip_quality
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
-from martwright.sinks.tables import ROWS_PER_FILE, lookup_layout, write_run
+from martwright.sinks.tables import load_table
 from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
-from martwright.workspace import fresh_location, table_exists
+from martwright.workspace import table_exists
 
 log = logging.getLogger(__name__)
 
@@ -197,7 +195,6 @@ def ingest_trips(
     mode: str = "append",
     runs: Iterable[int] | None = None,
     clock: Clock = datetime.now,
-    staging_path: str | None = None,
     layout: bool = True,
 ) -> IngestReport:
     """Find the month's ``kind`` file on ``pages``, extract its runs and load them.
@@ -209,7 +206,7 @@ def ingest_trips(
     trips = spark.read.parquet(*[f.path for f in files])
     report = load_runs(
         spark, trips, files[0].source_type, table_path, mode=mode, runs=runs, clock=clock,
-        staging_path=staging_path, layout=layout, label=f"{kind} {month}",
+        layout=layout, label=f"{kind} {month}",
     )
     report.files = files
     return report
@@ -255,65 +252,38 @@ def load_runs(
     mode: str = "append",
     runs: Iterable[int] | None = None,
     clock: Clock = datetime.now,
-    staging_path: str | None = None,
     layout: bool = True,
     label: str | None = None,
-    parallel_runs: int = 7,
-    rows_per_file: int = ROWS_PER_FILE,
 ) -> IngestReport:
     """Extract a source's weekday runs and load each run with rows as one batch.
 
-    Every batch carries one ``load_time``; the ``run_id``-partitioned table at
-    ``table_path`` is created and laid out on first use.
-    ``mode='overwrite_runs'`` replaces the runs written instead of appending
-    them. ``runs`` limits the runs written. Run batches write into their own
-    partition folders with their own commits, up to ``parallel_runs`` at a
-    time. The clustering step makes about one partition per
-    ``rows_per_file`` rows read, so files stay large on any cluster size.
-    Any failure raises; the report holds the row counts.
+    Every run carries one ``load_time`` of its own. All runs are written by one
+    job into the ``run_id``-partitioned table at ``table_path``, which is created
+    on first use, and are committed together: a failed load leaves none of them
+    behind. ``mode='overwrite_runs'`` replaces the runs written instead of
+    appending them. ``runs`` limits the runs written. The report holds the row
+    counts, which are taken from the pickup column alone.
     """
     label = label or source_type
     extraction = extract_trips(trips, source_type, clock(), observe=False)
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
-    staging = staging_path or fresh_location(spark, f"staged-{source_type}")
-    # A row count from the file footers sizes the clustered partitions.
     total = trips.count()
-    partitions = max(1, math.ceil(total / rows_per_file))
-    staged_runs = (
-        lookup_layout(extraction.runs, extraction.pickup_column, partitions=partitions) if layout else extraction.runs
-    )
-    staged_runs.write.mode("errorifexists").partitionBy("run_id").parquet(staging)
-    staged = spark.read.schema(staged_runs.schema).parquet(staging)
-    # Counts come from what was staged, so task retries can never inflate them.
-    per_run = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_run = extraction.runs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {r: 0 for r in RUN_IDS} | {int(row.run_id): int(row.n) for row in per_run}
     invalid = total - sum(counts.values())
     log.info("%s: %d rows read, %d with missing or invalid pickup", label, total, invalid)
     wanted = sorted(set(runs)) if runs is not None else list(RUN_IDS)
     report = IngestReport(table_path, source_type, [], total, invalid, counts)
     report.empty_runs = warn_empty_runs(source_type, counts, wanted)
-    schema = spark.read.parquet(table_path).schema if table_exists(spark, table_path) else None
-    report.created = schema is None
-    batches = []
-    for run in wanted:
-        if not counts.get(run):
-            continue
-        batch = stamp_load_time(staged.filter(F.col("run_id") == run), clock())
-        if schema is None:
-            batch = to_storage_types(batch)
-        else:
-            batch = conform_to_schema(batch, schema)
-        batches.append((run, batch))
-
-    def write(item):
-        run, batch = item
-        write_run(batch, table_path, run, mode=mode, sort=layout)
-        log.info("%s: run %d loaded, %d rows", label, run, counts[run])
-        return run
-
-    with ThreadPoolExecutor(max_workers=max(1, min(len(batches), parallel_runs))) as pool:
-        report.written_runs = sorted(pool.map(write, batches))
+    report.created = not table_exists(spark, table_path)
+    report.written_runs = [run for run in wanted if counts.get(run)]
+    if report.written_runs:
+        batch = stamp_load_time(extraction.runs.filter(F.col("run_id").isin(report.written_runs)), clock())
+        load_time = F.col("load_time")
+        for run in report.written_runs[1:]:
+            load_time = F.when(F.col("run_id") == run, lit_wallclock(clock())).otherwise(load_time)
+        load_table(batch.withColumn("load_time", load_time), table_path, mode=mode, row_count=sum(counts[r] for r in report.written_runs), layout=layout)
     return report
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import money_sum
 from martwright.operators.skew import number_within_groups, replicate_rows
+from martwright.workspace import stored
 
 
 def _per_product_orders(orders: DataFrame, exact_sums: bool = False) -> DataFrame:
@@ -118,7 +119,7 @@ def top_rated_product_orders(products: DataFrame, orders: DataFrame, min_rating:
     joined = _joined_product_orders(rated, orders)
     return joined.select(
         F.col("product_id").alias("id"), "title", "order_count", "rating"
-    ).orderBy(F.col("rating").desc_nulls_first())
+    ).orderBy(F.col("rating").desc_nulls_first(), "id")
 
 
 LOW_RATED_REVIEWS_SQL = """
@@ -166,13 +167,15 @@ def low_rated_reviews(
     ordered = orders.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("__orders")
     )
-    low = reviews.filter(F.col("rating") <= max_rating).select("product_id", "created_at", "body", "rating")
-    matched = low.join(in_category, "product_id", "inner").join(ordered, "product_id", "inner")
+    low = reviews.filter(F.col("rating") <= max_rating).select("id", "product_id", "created_at", "body", "rating")
+    # Stored, so that the reviews meet a plain table: Spark splits the reviews of a popular product only then.
+    wanted = stored(in_category.join(ordered, "product_id", "inner"), "ordered-products")
+    matched = low.join(wanted, "product_id", "inner")
     if fan_out:
         matched = replicate_rows(matched, "__orders", copy_index="__copy_index")
     else:
         matched = matched.withColumn("__copy_index", F.lit(0))
-    ordered_rows = matched.orderBy(F.col("created_at").desc_nulls_first(), F.col("__copy_index"))
+    ordered_rows = matched.orderBy(F.col("created_at").desc_nulls_first(), "id", F.col("__copy_index"))
     return ordered_rows.select("created_at", "body", "rating", "product_category")
 
 
@@ -235,7 +238,7 @@ def products_in_price_range(products: DataFrame, low: float = 30, high: float =
     return (
         products.filter(F.col("price").between(low, high))
         .select("id", "title", "price", "created_at")
-        .orderBy(F.col("created_at").asc_nulls_last())
+        .orderBy(F.col("created_at").asc_nulls_last(), "id")
     )
 
 
@@ -255,6 +258,17 @@ def strict_date(text: Column, label: str = "date") -> Column:
     )
 
 
+def users_born_after_sql(path: str, year: int = 1997) -> str:
+    """The query of :func:`users_born_after` over the Parquet table at ``path``, as text for a view."""
+    source = path.replace("`", "``")
+    born = "CASE WHEN birth_date IS NULL OR try_to_timestamp(birth_date, 'yyyy-MM-dd') IS NOT NULL THEN CAST(birth_date AS DATE) "
+    born += "ELSE CAST(raise_error(concat('invalid birth_date: ', birth_date)) AS DATE) END"
+    return (
+        f"SELECT name, email, address, birth_date FROM (SELECT name, email, address, {born} AS birth_date "
+        f"FROM parquet.`{source}`) WHERE birth_date >= make_date({int(year) + 1}, 1, 1)"
+    )
+
+
 def users_born_after(users: DataFrame, year: int = 1997) -> DataFrame:
     """Users born after ``year`` (from January 1 of the next year), birth date as DATE.
 

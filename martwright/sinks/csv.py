@@ -4,26 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A mart at most this long is written as one file.
-SINGLE_FILE_ROWS = 1_000_000
 
-
-def export_csv(df: DataFrame, path: str, single_file_rows: int = SINGLE_FILE_ROWS) -> DataFrame:
+def export_csv(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     """Write ``df`` as CSV with one header line and no index column, replacing ``path``.
 
-    A mart of at most ``single_file_rows`` rows is written as one part file;
-    a longer one keeps its partitions, so a large export never funnels
-    through one task. Returns the export read back with ``df``'s types.
+    The export is one file, whatever its length, written by one task. With
+    ``single_file=False`` every partition writes a file with a header of its
+    own, which suits exports too long for one task. Returns the export read
+    back with ``df``'s types.
     """
-    spark = df.sparkSession
-    cached = df.cache()
-    try:
-        rows = cached.count()
-        out = cached.coalesce(1) if rows <= single_file_rows else cached
-        out.write.mode("overwrite").option("header", True).csv(path)
-    finally:
-        cached.unpersist()
-    return read_csv_export(spark, path, df.schema)
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).csv(path)
+    return read_csv_export(df.sparkSession, path, df.schema)
 
 
 def read_csv_export(spark, path: str, schema) -> DataFrame:

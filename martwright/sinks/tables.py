@@ -5,15 +5,11 @@ A trip table is a Parquet folder partitioned on ``run_id`` (ISO weekday,
 :func:`martwright.operators.columns.to_storage_types`) and laid out for
 lookups:
 
-* rows are rebalanced on (pickup date, pickup hour), so every write task
-  holds a few whole hours and AQE splits an oversized hour instead of
-  leaving it to one task;
-* rows are sorted by pickup within each file, so Parquet min/max statistics
-  let a pickup-time range skip most row groups;
-* a zone lookup skips row groups, and so files, that do not hold the zone:
-  a zone column chunk is normally fully dictionary-encoded, and Spark's
-  Parquet reader tests the dictionary page; where the dictionary overflows,
-  the Bloom filter requested for the column takes over;
+* rows are dealt out by ranges of (run, pickup zone, pickup), so each file
+  holds few zones, a zone lookup skips the files of others by their min/max
+  statistics, and a busy zone is spread over several files by time;
+* rows are sorted by payment type and pickup within each file, so the
+  statistics of its pages let a lookup on either read part of the file;
 * ``run_id`` is the partition column, so a run lookup reads one folder.
 
 Later batches are appended by column name. Re-runs can replace just the runs
@@ -30,15 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.operators.columns import conform_to_schema, to_storage_types
-from martwright.workspace import table_exists
+from martwright.workspace import path_exists, table_exists
 
 RUN_COLUMN = "run_id"
-# Rows per clustered partition, and so roughly per file, when a row count is known.
-ROWS_PER_FILE = 4_000_000
 LINEAGE_COLUMNS = ("run_id", "extraction_time", "load_time")
 DEFAULT_ZONE_COLUMN = "pulocationid"
 
 
+#: The folder in which Spark's stream sink lists the files that it committed.
+STREAM_LOG = "_spark_metadata"
+
+
+class StreamTableError(ValueError):
+    """Raised when a stream and a batch would write to one table."""
+
+
 class EmptyBatchError(ValueError):
     """Raised when a batch to append holds no rows."""
 
@@ -51,19 +53,15 @@ def check_run_ids(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
 
 
 def lookup_layout(
-    df: DataFrame, pickup: str, run_column: str = RUN_COLUMN, partitions: int | None = None
+    df: DataFrame, pickup: str, run_column: str = RUN_COLUMN, zone_column: str | None = DEFAULT_ZONE_COLUMN
 ) -> DataFrame:
-    """Cluster rows by pickup hour and sort them by pickup for range skipping.
+    """Cluster rows by run and pickup zone and sort them by payment type and pickup.
 
-    ``partitions`` caps the number of clustered partitions, and so of files
-    per run; without it AQE decides, which on a large cluster may mean many
-    small files. AQE still splits a partition that grows too large.
+    AQE joins small neighbouring ranges, so the number of files follows the size of the data.
     """
-    ts = F.col(pickup)
-    keyed = df.withColumns({"__layout_day": F.to_date(ts), "__layout_hour": F.hour(ts)})
-    hint = ([partitions] if partitions else []) + ["__layout_day", "__layout_hour"]
-    clustered = keyed.hint("rebalance", *hint)
-    return clustered.sortWithinPartitions(run_column, pickup).drop("__layout_day", "__layout_hour")
+    zone = [zone_column] if zone_column in df.columns else []
+    payment = ["payment_type"] if "payment_type" in df.columns else []
+    return df.repartitionByRange(run_column, *zone, pickup).sortWithinPartitions(run_column, *payment, pickup)
 
 
 def _zone_filter(writer, df: DataFrame, zone_column: str | None):
@@ -91,26 +89,23 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     mode: str = "append",
-    layout: bool | str = True,
+    layout: bool = True,
     zone_column: str | None = DEFAULT_ZONE_COLUMN,
-    row_count: int | None = None,
 ) -> None:
     """Write trips to a ``run_id``-partitioned Parquet table.
 
     ``mode`` is ``append``, ``overwrite_runs`` (replace only the runs present
     in ``df``) or ``error`` (the table must not exist). A ``run_id`` outside
-    1 to 7 fails the write before anything is committed. ``layout`` True
-    clusters and sorts (:func:`lookup_layout`); ``"sorted"`` only sorts each
-    task's rows, for input that is already clustered; False writes as is.
-    A known ``row_count`` sizes the clustered partitions (one per
-    :data:`ROWS_PER_FILE` rows).
+    1 to 7 fails the write before anything is committed. ``layout`` clusters
+    and sorts the rows (:func:`lookup_layout`); without it they are written as
+    they come. A table that a stream writes is refused: its readers see only
+    the files in the stream's own log, so a batch would be lost to them.
     """
+    if path_exists(df.sparkSession, f"{path.rstrip('/')}/{STREAM_LOG}"):
+        raise StreamTableError(f"{path} is written by a stream; readers would never see a batch loaded into it")
     checked = check_run_ids(df)
-    if layout == "sorted":
-        checked = checked.sortWithinPartitions(RUN_COLUMN, pickup_column_of(checked))
-    elif layout:
-        partitions = max(1, -(-row_count // ROWS_PER_FILE)) if row_count else None
-        checked = lookup_layout(checked, pickup_column_of(checked), partitions=partitions)
+    if layout:
+        checked = lookup_layout(checked, pickup_column_of(checked), zone_column=zone_column)
     writer = _writer(checked, zone_column)
     if mode == "append":
         writer.mode("append").parquet(path)
@@ -167,12 +162,14 @@ def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
 def create_empty_table(df: DataFrame, path: str) -> T.StructType:
     """Create an empty run-partitioned table for batches shaped like ``df``.
 
-    Returns the stored schema. A table without rows keeps no schema in its
-    folder, so appends to it are given this schema explicitly.
+    Returns the stored schema. A file without rows in the first run's folder
+    keeps the schema, so later loads find the table and its declared columns.
     """
     stored = to_storage_types(df)
     ordered = stored.select(*[c for c in stored.columns if c != RUN_COLUMN], RUN_COLUMN)
-    ordered.limit(0).write.mode("errorifexists").partitionBy(RUN_COLUMN).parquet(path)
+    if table_exists(df.sparkSession, path):
+        raise ValueError(f"there is already a table at {path}")
+    ordered.drop(RUN_COLUMN).limit(0).write.parquet(run_folder(path, 1))
     return ordered.schema
 
 
@@ -181,7 +178,7 @@ def append_batch(
     path: str,
     mode: str = "append",
     row_count: int | None = None,
-    layout: bool | str = True,
+    layout: bool = True,
     schema: T.StructType | None = None,
 ) -> int:
     """Append a batch to an existing table by column name, without de-duplication.
@@ -198,7 +195,7 @@ def append_batch(
     target = schema or spark.read.parquet(path).schema
     conformed = conform_to_schema(df, target)
     ordered = [c for c in conformed.columns if c != RUN_COLUMN] + [RUN_COLUMN]
-    write_partitioned(conformed.select(*ordered), path, mode=mode, layout=layout, row_count=row_count)
+    write_partitioned(conformed.select(*ordered), path, mode=mode, layout=layout)
     return row_count if row_count is not None else -1
 
 
@@ -211,7 +208,7 @@ class LoadResult:
 
 
 def load_table(
-    df: DataFrame, path: str, mode: str = "append", row_count: int | None = None, layout: bool | str = True
+    df: DataFrame, path: str, mode: str = "append", row_count: int | None = None, layout: bool = True
 ) -> LoadResult:
     """Load a batch: create and lay out the table on first use, append afterwards.
 
@@ -232,11 +229,23 @@ def load_table(
         path,
         mode="overwrite_runs" if mode == "overwrite_runs" else "append",
         layout=layout,
-        row_count=row_count,
     )
     return LoadResult(created=True, path=path)
 
 
+def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name the stored table at ``path`` in the catalog, so that any session can query it in SQL.
+
+    An earlier table of that name gives way; its files stay where they are.
+    Rows that are appended later to the folder show under the name once
+    ``REFRESH TABLE`` or a new session reads it.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, "parquet")
+    spark.catalog.recoverPartitions(name)
+    return spark.table(name)
+
+
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(run_id, trip_rows)`` of a stored table, read back."""
     return (

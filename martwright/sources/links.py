@@ -20,14 +20,19 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import html_unescape
 
-# Regions whose content is not markup: comments, and script or style bodies.
-NON_MARKUP_PATTERN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
-
-# An ``a`` start tag; group 1 is everything between the tag name and '>',
-# where quoted values may contain '>'. Possessive runs keep the loop to one
-# step per quoted value or run of plain text, so very long tags neither
-# backtrack nor exhaust the regex engine's stack.
-ANCHOR_TAG_PATTERN = r"<[aA](?=[\s/>])((?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+)>"
+# What follows a tag's name up to '>', where quoted values may contain '>'.
+# Possessive runs keep the loop to one step per quoted value or run of plain
+# text, so very long tags neither backtrack nor exhaust the regex engine's stack.
+_REST_OF_TAG = r"(?=[\s/>])(?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+"
+
+# The next piece of markup: a comment, a script or style with its text, an
+# anchor tag (group 1 is what follows its name), or any other tag. Taken from
+# left to right, so that markup quoted inside another piece is part of that piece.
+MARKUP_PATTERN = (
+    r"(?is)<!--.*?(?:-->|$)"
+    rf"|<script{_REST_OF_TAG}>.*?(?:</script\s*>|$)|<style{_REST_OF_TAG}>.*?(?:</style\s*>|$)"
+    rf"|<a({_REST_OF_TAG})>|</?[a-z][^\s/>]*+{_REST_OF_TAG}>"
+)
 
 # One attribute: group 1 its name, group 2 its raw value (quotes included).
 ATTRIBUTE_PATTERN = r"([^\s/>=\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*))?"
@@ -70,8 +75,7 @@ def extract_links(pages: DataFrame, page_key: str = "page_id", html: str = "html
     that have an href, from 0. Anchors without href are skipped; an empty
     href counts; repeated links give repeated rows.
     """
-    markup = F.regexp_replace(F.col(html), NON_MARKUP_PATTERN, " ")
-    tags = F.regexp_extract_all(markup, F.lit(ANCHOR_TAG_PATTERN), 1)
+    tags = F.regexp_extract_all(F.col(html), F.lit(MARKUP_PATTERN), 1)
     hrefs = F.filter(F.transform(tags, _href_of_tag), lambda h: h.isNotNull())
     return pages.select(
         F.col(page_key).alias("page_id"),

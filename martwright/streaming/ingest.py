@@ -22,6 +22,8 @@ from martwright.operators.cleaning import (
     resolve_pickup_column,
 )
 from martwright.operators.columns import lowercase_columns, to_storage_types
+from martwright.sinks.tables import STREAM_LOG, StreamTableError
+from martwright.workspace import path_exists, table_exists
 
 
 def tag_trip_stream(trips: DataFrame, source_type: str = "yellow") -> DataFrame:
@@ -59,6 +61,8 @@ def start_trip_ingest(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the stream ingest; with ``available_now`` it stops once all files are in."""
+    if table_exists(spark, table_path) and not path_exists(spark, f"{table_path.rstrip('/')}/{STREAM_LOG}"):
+        raise StreamTableError(f"{table_path} holds rows that a batch loaded; a stream would hide them from readers")
     tagged = tag_trip_stream(read_trip_stream(spark, source, schema, max_files_per_trigger), source_type)
     writer = (
         tagged.writeStream.format("parquet")

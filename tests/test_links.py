@@ -50,6 +50,20 @@ EDGE_PAGE = """<html><head><script>var s = '<a href="/in-script.parquet">x</a>';
 </body></html>"""
 
 
+HARD_PAGES = [
+    '<a title="<!-- x" href="/a.parquet">a</a> <a href="/b.parquet">b</a>',
+    '<a title="<script>" href="/a.parquet">a</a><a href=/b>b</a>',
+    '<img alt="<a href=/no>"><a href="/a&apos;b&sol;c&period;d&amp">x</a>',
+    '<a href="/q?a=1&copy=2&lt=3&amp;b=4&#x41;&#66;&notin;&nosuch;&notit;&ampx">x</a>',
+    "<!-- <a href=/no> --><script>'<a href=/no>'</script><a href='/yes'>y</a><b><a\nhref=\"/two\">",
+]
+
+
+def test_markup_inside_quotes_and_newer_references(spark):
+    found = _spark_links(spark, spark.createDataFrame(list(enumerate(HARD_PAGES)), "page_id int, html string"))
+    assert {page: found.get(page, []) for page, _ in enumerate(HARD_PAGES)} == {i: _parser_links(html) for i, html in enumerate(HARD_PAGES)}
+
+
 def test_edge_page_matches_parser(spark):
     pages = spark.createDataFrame([(1, EDGE_PAGE)], "page_id long, html string")
     assert _spark_links(spark, pages)[1] == _parser_links(EDGE_PAGE)

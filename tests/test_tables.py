@@ -69,8 +69,9 @@ def test_layout_sorts_files_and_adds_zone_bloom_filter(spark, scratch):
     files = glob.glob(os.path.join(path, "run_id=*", "*.parquet"))
     assert files
     for name in files:
-        column = pq.read_table(name).column("tpep_pickup_datetime").to_pylist()
-        assert column == sorted(column)
+        rows = pq.read_table(name).to_pylist()
+        order = [(row.get("payment_type") or 0, row["tpep_pickup_datetime"]) for row in rows]
+        assert order == sorted(order)
         meta = pq.ParquetFile(name).metadata.row_group(0)
         zone = [meta.column(i) for i in range(meta.num_columns) if meta.column(i).path_in_schema == "pulocationid"][0]
         dictionary_only = zone.has_dictionary_page and "PLAIN" not in zone.encodings
@@ -119,3 +120,38 @@ def test_run_batch_must_hold_one_run(spark, scratch):
         tables.write_run(_batch(spark, runs=(2, 3)), path, 3)
     tables.write_run(_batch(spark, runs=(2,), per_run=2), path, 2, mode="overwrite_runs")
     assert _counts(spark, path) == {2: 2}
+
+
+def test_zone_lookup_leaves_most_files_alone(spark, scratch):
+    """Each file's zone statistics cover a few zones only, and several tasks write."""
+    path = os.path.join(scratch, "t")
+    trips = _batch(spark, runs=(2,), per_run=50).crossJoin(spark.range(1, 200).select(F.col("id").cast("int").alias("zone")))
+    trips = trips.withColumn("pulocationid", F.col("zone")).drop("zone")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        tables.write_partitioned(trips, path, mode="error")
+    finally:
+        spark.conf.unset(setting)
+    ranges = []
+    for name in glob.glob(os.path.join(path, "run_id=*", "*.parquet")):
+        zones = pq.read_table(name, partitioning=None).column("pulocationid").to_pylist()
+        ranges.append((min(zones), max(zones)))
+    assert len(ranges) > 4
+    assert sum(low <= 50 <= high for low, high in ranges) <= 2
+
+
+def test_an_empty_table_keeps_its_declared_columns(spark, scratch):
+    path = os.path.join(scratch, "t")
+    declared = tables.create_empty_table(_batch(spark), path)
+    result = tables.load_table(_batch(spark), path)
+    assert not result.created
+    assert {f.name for f in spark.read.parquet(path).schema} == {f.name for f in declared}
+    assert _counts(spark, path) == {1: 5, 2: 5, 7: 5}
+
+
+def test_a_stream_table_refuses_batches(spark, scratch):
+    path = os.path.join(scratch, "t")
+    os.makedirs(os.path.join(path, tables.STREAM_LOG))
+    with pytest.raises(tables.StreamTableError):
+        tables.write_partitioned(_batch(spark), path)
