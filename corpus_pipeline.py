@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import benchmark_search, contaminated
-from martwright.llm.frames import stored
 from martwright.llm.packing import pack_documents
 from martwright.llm.personal_data import without_personal_data
 from martwright.llm.quality import train_quality_model
 from martwright.llm.simhash_dedup import near_duplicate_groups
-from martwright.workspace import read_table
+from martwright.workspace import read_table, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small helpers that the text operators share: Arrow mapping, stored steps, bounded broadcasts."""
+"""Small helpers that the text operators share."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.workspace import fresh_location
-
 
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
@@ -23,17 +21,6 @@ def map_batches(
     return df.mapInArrow(each, schema)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared scratch folder and read it back.
-
-    The result no longer depends on the steps that made it, so a lost executor
-    costs at most the tasks that it was running.
-    """
-    location = fresh_location(df.sparkSession, label)
-    df.write.parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
-
-
 def longs(values: np.ndarray) -> pa.Array:
     """64-bit hashes as signed Arrow integers, which Spark has."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import connected_components
-from martwright.llm.frames import longs, map_batches, only, stored
+from martwright.llm.frames import longs, map_batches, only
+from martwright.workspace import stored
 
 BITS = 64
 #: Groups of fingerprints with one key are compared all at once up to this size, beyond it by search from member to member.

@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.frames import longs, map_batches, only, stored
+from martwright.llm.frames import longs, map_batches, only
 from martwright.llm.words import all_words, span_hashes, text_slices
+from martwright.workspace import stored
 
 SLICE_BYTES = 4 << 20
 
