@@ -62,6 +62,18 @@ def year_month_text(ts: str | Column) -> Column:
     return F.format_string("%04d-%02d", F.year(c), F.month(c))
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from one wall-clock time to another (BIGINT), negative when ``end`` is earlier.
+
+    The times are subtracted as they read; ``timestamp_diff`` would take them
+    through the session zone and lose or gain an hour at a clock change.
+    """
+    gap = _col(end) - _col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
 def day_name(run_id: str | Column) -> Column:
     """English day name for an ISO weekday number."""
     names = F.array(*[F.lit(n) for n in DAY_NAMES])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.plans import pipelines, shop, trip_lookups, trip_marts, trip_quality
+from martwright.plans import customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
 from martwright.workspace import fresh_location, read_table
@@ -132,6 +132,25 @@ def orders_without_product(spark, data_dir):
     return shop.orders_without_product(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"))
 
 
+def shop_sales_report(spark, data_dir):
+    """Orders and revenue per month, product category and customer source, with subtotals."""
+    return customers.shop_sales_report(
+        _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"), _t(spark, data_dir, "shop_users")
+    )
+
+
+def customer_profiles(spark, data_dir):
+    """Orders, revenue, first and latest order and favourite category of every customer."""
+    return customers.customer_profiles(
+        _t(spark, data_dir, "shop_users"), _t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products")
+    )
+
+
+def products_bought_together(spark, data_dir):
+    """Every pair of products ordered by one customer, with the number of such customers."""
+    return customers.products_bought_together(_t(spark, data_dir, "shop_orders"))
+
+
 def replace_view(spark, data_dir, name="users_born_after_1997", year=1997, runs=2):
     """Publish the users born after ``year`` as view ``name``, ``runs`` times over."""
     view = None
@@ -300,6 +319,16 @@ def zone_hour_trip_counts(spark, data_dir):
     return _mart_over_tagged(spark, data_dir, trip_marts.zone_hour_trip_counts)
 
 
+def zone_pair_travel_times(spark, data_dir):
+    """Trips, median minutes and median price from each taxi zone to each other."""
+    return zone_planning.zone_pair_travel_times(_t(spark, data_dir, "yellow_trips"))
+
+
+def forecast_zone_demand(spark, data_dir):
+    """Expected and actual pickups per zone and hour of the week from 25 January 2025."""
+    return zone_planning.forecast_zone_demand(_t(spark, data_dir, "yellow_trips"))
+
+
 def repeated_trip_rows(spark, data_dir):
     """Yellow trip records that occur more than once, with their copies."""
     return trip_quality.repeated_trip_rows(_t(spark, data_dir, "yellow_trips"))

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.timestamps import iso_weekday, lit_wallclock, year_month_text
+from martwright.functions.timestamps import iso_weekday, lit_wallclock, micros_between, year_month_text
 from martwright.operators.cleaning import (
     assign_weekday_runs,
     coerce_timestamp,
@@ -176,7 +176,7 @@ def dropoff_before_pickup(
     late = trips.filter(ts.isNotNull() & (end < ts))
     return late.groupBy(F.col(vendor).alias("vendorid")).agg(
         F.count(F.lit(1)).alias("trip_rows"),
-        F.max(F.timestamp_diff("SECOND", end, ts)).alias("max_gap_seconds"),
+        F.floor(F.max(micros_between(end, ts)) / 1_000_000).alias("max_gap_seconds"),
     )
 
 
