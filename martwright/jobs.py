@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.plans import customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
 from martwright.workspace import fresh_location, read_table
@@ -162,21 +162,14 @@ def replace_view(spark, data_dir, name="users_born_after_1997", year=1997, runs=
 # ---------------------------------------------------------------- dumps
 
 
-def _load_dump(spark, data_dir, table):
-    load = dumps.load_dump(_t(spark, data_dir, "dump_lines"), table)
-    path = fresh_location(spark, f"{table.name}-from-dump")
-    load.rows.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def load_product_dump(spark, data_dir):
-    """Products loaded from the dump lines, stored and read back."""
-    return _load_dump(spark, data_dir, schemas.PRODUCTS)
+    """Products loaded from the dump lines; quarantined lines and rejected ids are stored beside them."""
+    return dumps.store_dump(_t(spark, data_dir, "dump_lines"), schemas.PRODUCTS, fresh_location(spark, "product-dump")).rows
 
 
 def load_review_dump(spark, data_dir):
-    """Reviews loaded from the dump lines, stored and read back."""
-    return _load_dump(spark, data_dir, schemas.REVIEWS)
+    """Reviews loaded from the dump lines; quarantined lines and rejected ids are stored beside them."""
+    return dumps.store_dump(_t(spark, data_dir, "dump_lines"), schemas.REVIEWS, fresh_location(spark, "review-dump")).rows
 
 
 def check_primary_key(spark, data_dir):
@@ -390,6 +383,12 @@ def stored_trips(spark, data_dir, source_type=YELLOW):
     return tables.read_trip_table(spark, stored_trip_path(spark, data_dir, source_type))
 
 
+def combine_trip_sources(spark, data_dir, month=DEFAULT_MONTH):
+    """The month's yellow and green trips in one stored table with their common columns, without rejected rows."""
+    clean, _ = combined_trips.combine_trip_sources(_sources(spark, data_dir), fresh_location(spark, "combined-trips"), month)
+    return clean
+
+
 def publish_trip_tables(spark, data_dir, month=DEFAULT_MONTH):
     """Name the month's stored trip tables for SQL; trips and amounts per table and payment type, read by name."""
     session, totals = spark.newSession(), None

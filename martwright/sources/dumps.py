@@ -15,6 +15,7 @@ stored into text does.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.schemas import TableSchema
+from martwright.workspace import fresh_location, stored
+
+log = logging.getLogger(__name__)
 
 # One value token. Quoted strings use an unrolled loop with possessive
 # quantifiers so that long texts never backtrack.
@@ -159,8 +163,6 @@ def stage_statements(
     and the lineage back to the raw text is cut. ``path`` defaults to a
     fresh folder below the shared scratch folder.
     """
-    from martwright.workspace import fresh_location
-
     spark = lines.sparkSession
     path = path or fresh_location(spark, f"{table.name}-statements")
     typed_statements(lines, table, dump_file).write.mode("errorifexists").parquet(path)
@@ -176,12 +178,16 @@ def load_dump(
     loaded (see :func:`check_dump_keys`). The winner per id is a grouped
     ``min_by``, partially aggregated before the shuffle, so an id repeated
     millions of times costs one small record per task. Parsed statements
-    are staged first (see :func:`stage_statements`).
+    are staged first (see :func:`stage_statements`), and so is the line kept
+    per id: statements meet a plain table then, which lets Spark split the
+    statements of a hot id over several tasks.
     """
     statements = stage_statements(lines, table, staging_path, dump_file)
     good = statements.filter(F.col("reason").isNull() & F.col(table.key).isNotNull())
     payload = F.struct("line_id", "line_no", *table.columns)
-    winners = good.groupBy(table.key).agg(F.min_by(payload, F.col("line_no")).alias("row"))
+    winners = stored(
+        good.groupBy(table.key).agg(F.min_by(payload, F.col("line_no")).alias("row")), f"{table.name}-kept-lines"
+    )
     rows = winners.select(*[F.col("row")[c].alias(c) for c in table.columns])
     kept = winners.select(F.col(table.key).alias("kept_id"), F.col("row.line_no").alias("kept_line_no"))
     rejected = (
@@ -193,6 +199,25 @@ def load_dump(
     return DumpLoad(rows=rows, quarantine=quarantine, rejected_ids=rejected)
 
 
+def store_dump(lines: DataFrame, table: TableSchema, path: str, dump_file: str | None = None) -> DumpLoad:
+    """Load one table's dump and store all three results below ``path``; returns them as stored.
+
+    ``path/rows``, ``path/quarantine`` and ``path/rejected_ids`` hold the parts
+    of :class:`DumpLoad`. Lines that were not loaded are also reported as a
+    warning with their number.
+    """
+    load = load_dump(lines, table, dump_file)
+    parts = {}
+    for name in ("rows", "quarantine", "rejected_ids"):
+        part = getattr(load, name)
+        part.write.mode("errorifexists").parquet(f"{path}/{name}")
+        parts[name] = lines.sparkSession.read.schema(part.schema).parquet(f"{path}/{name}")
+    quarantined, rejected = parts["quarantine"].count(), parts["rejected_ids"].count()
+    if quarantined or rejected:
+        log.warning("%s: %d lines quarantined, %d repeated ids rejected; see %s", table.name, quarantined, rejected, path)
+    return DumpLoad(**parts)
+
+
 def check_dump_keys(lines: DataFrame, tables: list[TableSchema]) -> DataFrame:
     """Primary-key violations among the loadable statements of each table.
 

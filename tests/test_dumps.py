@@ -147,6 +147,16 @@ def test_hand_written_lines(spark):
     assert keys == {("products", 10): 3, ("products", None): 1}
 
 
+def test_one_load_stores_rows_quarantine_and_rejected_ids(spark, scratch, caplog):
+    lines_df = spark.createDataFrame(LINES, "line_id long, dump_file string, line_no long, line string")
+    dumps.store_dump(lines_df, schemas.PRODUCTS, f"{scratch}/products")
+    part = lambda name: spark.read.parquet(f"{scratch}/products/{name}").collect()
+    assert sorted(r.id for r in part("rows")) == [10, 11, 16]
+    assert sorted(r.line_id for r in part("quarantine")) == [4, 5, 6, 7, 9]
+    assert sorted((r.line_id, r.kept_line_no) for r in part("rejected_ids")) == [(3, 1), (11, 1)]
+    assert "5 lines quarantined, 2 repeated ids rejected" in caplog.text
+
+
 def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
     lines_df = spark.read.parquet(os.path.join(odd_dir, "dump_lines.parquet"))
     for table in (schemas.PRODUCTS, schemas.REVIEWS):

@@ -12,7 +12,7 @@ import pytest
 from helpers import as_bag, duckdb_rows
 from martwright import jobs
 from martwright.operators import cleaning, columns
-from martwright.plans import customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sources import trip_files
 
 HOST = "mailhub.test"
@@ -65,6 +65,7 @@ CASES = {
     "lowercase_columns": (jobs.lowercase_columns, {}, columns.LOWERCASE_YELLOW_COLUMNS_SQL),
     "scan_trip_files": (jobs.scan_trip_files, {}, trip_files.SCAN_YELLOW_TRIP_FILE_SQL),
     "dropoff_before_pickup": (jobs.dropoff_before_pickup, {}, trip_quality.DROPOFF_BEFORE_PICKUP_SQL),
+    "combine_trip_sources": (jobs.combine_trip_sources, {}, combined_trips.COMBINE_TRIP_SOURCES_SQL),
     "shop_sales_report": (jobs.shop_sales_report, {}, customers.SHOP_SALES_REPORT_SQL),
     "customer_profiles": (jobs.customer_profiles, {}, customers.CUSTOMER_PROFILES_SQL),
     "products_bought_together": (jobs.products_bought_together, {}, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
