@@ -33,6 +33,9 @@ LINEAGE_COLUMNS = ("run_id", "extraction_time", "load_time")
 DEFAULT_ZONE_COLUMN = "pulocationid"
 
 
+#: Second partition column of tables that a stream fills: the micro-batch a row came with, NULL for batch loads.
+STREAM_COLUMN = "stream_batch"
+
 #: The folder in which Spark's stream sink lists the files that it committed.
 STREAM_LOG = "_spark_metadata"
 
@@ -74,7 +77,13 @@ def _zone_filter(writer, df: DataFrame, zone_column: str | None):
 
 
 def _writer(df: DataFrame, zone_column: str | None):
-    return _zone_filter(df.write.partitionBy(RUN_COLUMN), df, zone_column)
+    partitions = [RUN_COLUMN] + [STREAM_COLUMN] * (STREAM_COLUMN in df.columns)
+    return _zone_filter(df.write.partitionBy(*partitions), df, zone_column)
+
+
+def takes_streams(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path`` that a stream fills (see :mod:`martwright.streaming.ingest`)."""
+    return table_exists(spark, path) and STREAM_COLUMN in spark.read.parquet(path).columns
 
 
 def pickup_column_of(df: DataFrame) -> str:
@@ -98,12 +107,16 @@ def write_partitioned(
     in ``df``) or ``error`` (the table must not exist). A ``run_id`` outside
     1 to 7 fails the write before anything is committed. ``layout`` clusters
     and sorts the rows (:func:`lookup_layout`); without it they are written as
-    they come. A table that a stream writes is refused: its readers see only
-    the files in the stream's own log, so a batch would be lost to them.
+    they come. A table filled by the stream ingest takes batches too, while
+    the stream is stopped; ``overwrite_runs`` then replaces what batches loaded
+    and keeps streamed rows. A table written by Spark's own file sink is
+    refused: its readers see only the files in the sink's log.
     """
     if path_exists(df.sparkSession, f"{path.rstrip('/')}/{STREAM_LOG}"):
-        raise StreamTableError(f"{path} is written by a stream; readers would never see a batch loaded into it")
+        raise StreamTableError(f"{path} is written by a stream file sink; readers would never see a batch loaded into it")
     checked = check_run_ids(df)
+    if STREAM_COLUMN not in df.columns and takes_streams(df.sparkSession, path):
+        checked = checked.withColumn(STREAM_COLUMN, F.lit(None).cast("string"))
     if layout:
         checked = lookup_layout(checked, pickup_column_of(checked), zone_column=zone_column)
     writer = _writer(checked, zone_column)
@@ -153,7 +166,7 @@ def write_run(
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored trip table with lineage columns last, ``run_id`` as INT."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).drop(STREAM_COLUMN)
     data = [c for c in df.columns if c not in LINEAGE_COLUMNS]
     lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
     return df.withColumn(RUN_COLUMN, F.col(RUN_COLUMN).cast("int")).select(*data, *lineage)

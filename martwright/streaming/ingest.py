@@ -1,11 +1,12 @@
 """Stream ingest of arriving trip files into a run-partitioned table.
 
 Files dropped into a landing folder are picked up by Spark's file source,
-cleaned and tagged exactly as the batch ingest does, and written by the
-Parquet file sink partitioned on ``run_id``. The sink commits every
-micro-batch in its own log next to the checkpoint, so a query stopped at
-any point and restarted from its checkpoint neither loses nor repeats an
-input row. Both lineage times are the micro-batch's own time.
+cleaned and tagged exactly as the batch ingest does, and stored in the same
+layout. Each micro-batch has table partitions of its own and replaces them when
+it is written again, so a query stopped at any point and restarted from its
+checkpoint neither loses nor repeats an input row. They are ordinary files of
+the table: while the stream is stopped, batches can be loaded into it as into
+any other. Both lineage times are the micro-batch's own time.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from martwright.operators.cleaning import (
     resolve_pickup_column,
 )
 from martwright.operators.columns import lowercase_columns, to_storage_types
-from martwright.sinks.tables import STREAM_LOG, StreamTableError
-from martwright.workspace import path_exists, table_exists
+from martwright.sinks.tables import STREAM_COLUMN, StreamTableError, takes_streams, write_partitioned
+from martwright.workspace import table_exists
 
 
 def tag_trip_stream(trips: DataFrame, source_type: str = "yellow") -> DataFrame:
@@ -49,6 +50,15 @@ def read_trip_stream(
     return reader.parquet(source)
 
 
+def store_micro_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write one micro-batch to its own partitions of the table, replacing what an earlier try left there."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("micro-batches can only be stored from within a streaming query")
+    named = batch.withColumn(STREAM_COLUMN, F.lit(f"{query_id}-{batch_id}"))
+    write_partitioned(named, table_path, mode="overwrite_runs")
+
+
 def start_trip_ingest(
     spark: SparkSession,
     source: str,
@@ -61,14 +71,12 @@ def start_trip_ingest(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the stream ingest; with ``available_now`` it stops once all files are in."""
-    if table_exists(spark, table_path) and not path_exists(spark, f"{table_path.rstrip('/')}/{STREAM_LOG}"):
-        raise StreamTableError(f"{table_path} holds rows that a batch loaded; a stream would hide them from readers")
+    if table_exists(spark, table_path) and not takes_streams(spark, table_path):
+        raise StreamTableError(f"{table_path} was not created by a stream and has no partitions for micro-batches")
     tagged = tag_trip_stream(read_trip_stream(spark, source, schema, max_files_per_trigger), source_type)
     writer = (
-        tagged.writeStream.format("parquet")
-        .partitionBy("run_id")
+        tagged.writeStream.foreachBatch(lambda batch, batch_id: store_micro_batch(batch, batch_id, table_path))
         .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import trip_marts
@@ -74,3 +75,27 @@ def test_stream_ingest_stamps_each_micro_batch(spark, scratch):
     assert stored.count() == 5
     assert stored.select("load_time").distinct().count() == 2
     assert dict(stored.dtypes)["load_time"] == "timestamp_ntz"
+
+
+def test_a_batch_loaded_between_two_stretches_of_a_stream_stays(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, n) for n in ("landing", "table", "checkpoint"))
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    start = lambda: ingest.start_trip_ingest(spark, os.path.join(landing, "*", "*.parquet"), schema, table, checkpoint)
+    _drop(spark, landing, "part-a", FIRST)
+    start().awaitTermination()
+    past = ingest.tag_trip_stream(spark.createDataFrame(FIRST, SCHEMA))
+    assert not tables.load_table(past, table).created
+    _drop(spark, landing, "part-b", SECOND)
+    start().awaitTermination()
+    counts = {r.run_id: r.trip_rows for r in tables.partition_row_counts(spark, table).collect()}
+    assert counts == {1: 3, 2: 2, 7: 2}
+    tables.load_table(past, table, mode="overwrite_runs")
+    assert {r.run_id: r.trip_rows for r in tables.partition_row_counts(spark, table).collect()} == counts
+
+
+def test_a_stream_refuses_a_table_that_a_batch_created(spark, scratch):
+    table = os.path.join(scratch, "table")
+    tables.load_table(ingest.tag_trip_stream(spark.createDataFrame(FIRST, SCHEMA)), table)
+    with pytest.raises(tables.StreamTableError):
+        ingest.start_trip_ingest(spark, scratch, spark.createDataFrame([], SCHEMA).schema, table, scratch + "/checkpoint")
