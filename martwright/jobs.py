@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.plans import combined_trips, customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, pipelines, shop, shop_database, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
 from martwright.workspace import fresh_location, read_table
@@ -155,7 +155,7 @@ def replace_view(spark, data_dir, name="users_born_after_1997", year=1997, runs=
     """Publish the users born after ``year`` as view ``name``, ``runs`` times over."""
     view = None
     for _ in range(runs):
-        view = views.replace_view(spark, name, shop.users_born_after_sql(f"{data_dir.rstrip('/')}/shop_users.parquet", year))
+        view = views.replace_view(spark, name, shop.users_born_after_sql(shop.parquet_relation(f"{data_dir.rstrip('/')}/shop_users.parquet"), year))
     return view
 
 
@@ -196,6 +196,17 @@ def bad_dump_lines(spark, data_dir):
     return dumps.bad_dump_lines(_t(spark, data_dir, "dump_lines"))
 
 
+def build_shop_database(spark, data_dir):
+    """Name the shop's four tables, dumped rows included, and the view of young users; rows of each, read by name."""
+    shop_database.build_shop_database(
+        spark,
+        {name: _t(spark, data_dir, f"shop_{name}") for name in shop_database.TABLES},
+        _t(spark, data_dir, "dump_lines"),
+        fresh_location(spark, "shop-database"),
+    )
+    return shop_database.row_counts(spark.newSession())
+
+
 # ---------------------------------------------------------------- links
 
 

@@ -258,14 +258,18 @@ def strict_date(text: Column, label: str = "date") -> Column:
     )
 
 
-def users_born_after_sql(path: str, year: int = 1997) -> str:
-    """The query of :func:`users_born_after` over the Parquet table at ``path``, as text for a view."""
-    source = path.replace("`", "``")
+def parquet_relation(path: str) -> str:
+    """The Parquet table at ``path`` as a relation in SQL text."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def users_born_after_sql(users: str, year: int = 1997) -> str:
+    """The query of :func:`users_born_after` over the table named or written as ``users``, as text for a view."""
     born = "CASE WHEN birth_date IS NULL OR try_to_timestamp(birth_date, 'yyyy-MM-dd') IS NOT NULL THEN CAST(birth_date AS DATE) "
     born += "ELSE CAST(raise_error(concat('invalid birth_date: ', birth_date)) AS DATE) END"
     return (
         f"SELECT name, email, address, birth_date FROM (SELECT name, email, address, {born} AS birth_date "
-        f"FROM parquet.`{source}`) WHERE birth_date >= make_date({int(year) + 1}, 1, 1)"
+        f"FROM {users}) WHERE birth_date >= make_date({int(year) + 1}, 1, 1)"
     )
 
 

@@ -249,13 +249,18 @@ def load_table(
 def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Name the stored table at ``path`` in the catalog, so that any session can query it in SQL.
 
-    An earlier table of that name gives way; its files stay where they are.
+    An earlier table of that name gives way and its files stay where they are;
+    a managed table, whose files would go with its name, is refused.
     Rows that are appended later to the folder show under the name once
     ``REFRESH TABLE`` or a new session reads it.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table; dropping it could delete its rows")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path, "parquet")
-    spark.catalog.recoverPartitions(name)
+    if RUN_COLUMN in spark.table(name).columns:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 

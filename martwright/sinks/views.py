@@ -16,5 +16,5 @@ def replace_view(spark: SparkSession, name: str, definition: str, persistent: bo
     if not name.replace("_", "").isalnum():
         raise ValueError(f"invalid view name {name!r}")
     spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"CREATE {'' if persistent else 'TEMPORARY '}VIEW {name} AS {definition}")
+    spark.sql(f"CREATE OR REPLACE {'' if persistent else 'TEMPORARY '}VIEW {name} AS {definition}")
     return spark.table(name)

@@ -105,7 +105,7 @@ class DumpLoad:
 
     ``rows``: typed rows, one per distinct id, from the earliest good line.
     ``quarantine``: ``(line_id, dump_file, line_no, reason)`` of lines that
-    were not loaded because they are malformed or hold a bad value.
+    were not loaded because they are malformed, hold a bad value or have no id.
     ``rejected_ids``: ``(line_id, line_no, id, kept_line_no)`` of good lines
     whose id was already loaded from an earlier line.
     """
@@ -174,8 +174,8 @@ def load_dump(
 ) -> DumpLoad:
     """Parse one table's dump lines into typed rows by column name.
 
-    A repeated id keeps the row of its smallest ``line_no``; NULL ids are not
-    loaded (see :func:`check_dump_keys`). The winner per id is a grouped
+    A repeated id keeps the row of its smallest ``line_no``; NULL ids are
+    quarantined. The winner per id is a grouped
     ``min_by``, partially aggregated before the shuffle, so an id repeated
     millions of times costs one small record per task. Parsed statements
     are staged first (see :func:`stage_statements`), and so is the line kept
@@ -195,7 +195,8 @@ def load_dump(
         .filter(F.col("line_no") != F.col("kept_line_no"))
         .select("line_id", "line_no", F.col(table.key).alias("id"), "kept_line_no")
     )
-    quarantine = statements.filter(F.col("reason").isNotNull()).select("line_id", "dump_file", "line_no", "reason")
+    reason = F.coalesce("reason", F.when(F.col(table.key).isNull(), "no id")).alias("reason")
+    quarantine = statements.select("line_id", "dump_file", "line_no", reason).filter(F.col("reason").isNotNull())
     return DumpLoad(rows=rows, quarantine=quarantine, rejected_ids=rejected)
 
 

@@ -141,7 +141,7 @@ def test_hand_written_lines(spark):
     assert rows[16].title is None
     bad = {r.line_id for r in dumps.bad_dump_lines(lines_df).collect()}
     assert bad == {4, 5, 6, 7, 9}
-    assert {r.line_id: r.reason for r in load.quarantine.collect()} == {i: "malformed" for i in (4, 5, 6, 7, 9)}
+    assert {r.line_id: r.reason for r in load.quarantine.collect()} == {**{i: "malformed" for i in (4, 5, 6, 7, 9)}, 8: "no id"}
     assert sorted((r.line_id, r.id, r.kept_line_no) for r in load.rejected_ids.collect()) == [(3, 10, 1), (11, 10, 1)]
     keys = {(r.table_name, r.id): r.occurrences for r in dumps.check_dump_keys(lines_df, [schemas.PRODUCTS]).collect()}
     assert keys == {("products", 10): 3, ("products", None): 1}
@@ -152,9 +152,9 @@ def test_one_load_stores_rows_quarantine_and_rejected_ids(spark, scratch, caplog
     dumps.store_dump(lines_df, schemas.PRODUCTS, f"{scratch}/products")
     part = lambda name: spark.read.parquet(f"{scratch}/products/{name}").collect()
     assert sorted(r.id for r in part("rows")) == [10, 11, 16]
-    assert sorted(r.line_id for r in part("quarantine")) == [4, 5, 6, 7, 9]
+    assert sorted(r.line_id for r in part("quarantine")) == [4, 5, 6, 7, 8, 9]
     assert sorted((r.line_id, r.kept_line_no) for r in part("rejected_ids")) == [(3, 1), (11, 1)]
-    assert "5 lines quarantined, 2 repeated ids rejected" in caplog.text
+    assert "6 lines quarantined, 2 repeated ids rejected" in caplog.text
 
 
 def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
@@ -163,8 +163,7 @@ def test_quarantine_and_rejects_account_for_every_line(spark, odd_dir):
         mine = lines_df.filter(lines_df.dump_file == f"{table.name}.sql")
         load = dumps.load_dump(lines_df, table)
         loaded, quarantined, rejected = load.rows.count(), load.quarantine.count(), load.rejected_ids.count()
-        null_ids = sum(1 for r in mine.collect() if (p := statement_by_hand(r.line)) and p[0] == table.name and _typed(table, p[1], p[2])["id"] is None)
-        assert loaded + quarantined + rejected + null_ids == mine.count()
+        assert loaded + quarantined + rejected == mine.count()
 
 
 def _sql_literal(value) -> str:
