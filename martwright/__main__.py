@@ -1,8 +1,8 @@
 """Command line.
 
-``python -m martwright JOB DATA_DIR [OUTPUT]`` runs one job of
-:mod:`martwright.jobs` on a data folder and prints up to twenty result rows,
-or writes the whole result as Parquet to ``OUTPUT``.
+``python -m martwright JOB DATA_DIR [OUTPUT] [--rows N]`` runs one job of
+:mod:`martwright.jobs` on a data folder and prints the first ``N`` result rows
+(20 unless given), or writes the whole result as Parquet to ``OUTPUT``.
 
 ``python -m martwright ingest --pages P --files F --kind K --month M --table T``
 finds the month's trip file of kind ``K`` on the stored pages ``P`` (a
@@ -51,15 +51,18 @@ def _ingest(argv: list[str]) -> int:
 def main(argv: list[str]) -> int:
     if argv[:1] == ["ingest"]:
         return _ingest(argv[1:])
-    if len(argv) < 2 or argv[0] not in JOBS:
-        print("usage: python -m martwright JOB DATA_DIR [OUTPUT]\n       python -m martwright ingest --help\njobs: " + ", ".join(sorted(JOBS)))
-        return 2
-    spark = SparkSession.builder.appName(f"martwright-{argv[0]}").getOrCreate()
-    result = JOBS[argv[0]](spark, argv[1])
-    if len(argv) > 2:
-        result.write.mode("errorifexists").parquet(argv[2])
+    parser = argparse.ArgumentParser(prog="python -m martwright", epilog="To ingest a month's trips: python -m martwright ingest --help")
+    parser.add_argument("job", choices=sorted(JOBS), metavar="JOB", help="one of: " + ", ".join(sorted(JOBS)))
+    parser.add_argument("data_dir", help="folder that holds the tables as NAME.parquet")
+    parser.add_argument("output", nargs="?", help="new folder for the whole result, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="result rows to print when there is no output folder")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"martwright-{args.job}").getOrCreate()
+    result = JOBS[args.job](spark, args.data_dir)
+    if args.output:
+        result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(20, truncate=False)
+        result.show(args.rows, truncate=False)
     return 0
 
 

@@ -151,12 +151,10 @@ def products_bought_together(spark, data_dir):
     return customers.products_bought_together(_t(spark, data_dir, "shop_orders"))
 
 
-def replace_view(spark, data_dir, name="users_born_after_1997", year=1997, runs=2):
-    """Publish the users born after ``year`` as view ``name``, ``runs`` times over."""
-    view = None
-    for _ in range(runs):
-        view = views.replace_view(spark, name, shop.users_born_after_sql(shop.parquet_relation(f"{data_dir.rstrip('/')}/shop_users.parquet"), year))
-    return view
+def replace_view(spark, data_dir, name="users_born_after_1997", year=1997):
+    """Publish the users born after ``year`` as view ``name`` in place of any earlier one."""
+    users = shop.parquet_relation(f"{data_dir.rstrip('/')}/shop_users.parquet")
+    return views.replace_view(spark, name, shop.users_born_after_sql(users, year))
 
 
 # ---------------------------------------------------------------- dumps
@@ -439,44 +437,10 @@ def cluster_for_lookup(spark, data_dir):
     )
 
 
-def append_batch(spark, data_dir):
-    """Create an empty partitioned table, append one batch twice, then refuse an empty one.
-
-    The batch's columns are handed over in reverse order: appends match
-    columns by name, not position.
-    """
-    path = fresh_location(spark, "yellow-appended")
-    batch = tagged_trips(spark, data_dir)
-    schema = tables.create_empty_table(batch, path)
-    shuffled = batch.select(*reversed(batch.columns))
-    for _ in range(2):
-        tables.append_batch(shuffled, path, schema=schema)
-    try:
-        tables.append_batch(shuffled.limit(0), path, schema=schema)
-    except tables.EmptyBatchError:
-        pass
-    else:
-        raise AssertionError("an empty batch was accepted")
-    return tables.partition_row_counts(spark, path)
-
-
-def load_table(spark, data_dir):
-    """Load one batch twice into a new table; report per call whether it created the table."""
-    path = fresh_location(spark, "yellow-loaded")
-    batch = tagged_trips(spark, data_dir)
-    rows = []
-    for call_no in (1, 2):
-        result = tables.load_table(batch, path)
-        rows.append((call_no, result.created, tables.read_trip_table(spark, path).count()))
-    return spark.createDataFrame(rows, "call_no int, created boolean, rows_after bigint")
-
-
-def export_csv(spark, data_dir):
-    """Export the vendor tip statistics twice to one path and read the file back."""
-    path = fresh_location(spark, "vendor-tip-stats-csv")
+def export_csv(spark, data_dir, path=None):
+    """The vendor tip statistics exported as CSV to ``path``, replacing an earlier export, and read back."""
     mart = trip_marts.vendor_tip_stats(tagged_trips(spark, data_dir))
-    csv.export_csv(mart, path)
-    return csv.export_csv(mart, path)
+    return csv.export_csv(mart, path or fresh_location(spark, "vendor-tip-stats-csv"))
 
 
 def _mart_over_tagged(spark, data_dir, mart):

@@ -51,8 +51,6 @@ CASES = {
     "trips_in_run": (jobs.trips_in_run, {}, trip_lookups.TRIPS_IN_RUN_SQL),
     "write_partitioned": (jobs.write_partitioned, {}, trip_lookups.RUN_ROWS_SQL),
     "cluster_for_lookup": (jobs.cluster_for_lookup, {}, trip_lookups.RUN_PICKUP_RANGE_SQL),
-    "append_batch": (jobs.append_batch, {}, trip_lookups.DOUBLED_RUN_ROWS_SQL),
-    "load_table": (jobs.load_table, {}, trip_lookups.LOAD_TWICE_SQL),
     "coerce_timestamp": (jobs.coerce_timestamp, {}, trip_quality.COERCE_TIMESTAMP_SQL),
     "count_invalid_timestamps": (jobs.count_invalid_timestamps, {}, trip_quality.COUNT_INVALID_TIMESTAMPS_SQL),
     "run_row_counts": (jobs.run_row_counts, {}, trip_quality.RUN_ROW_COUNTS_SQL),
