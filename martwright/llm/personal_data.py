@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and a semi-Markov random field for what they miss.
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers. The random field scores whole spans of up to ``MAX_TOKENS`` tokens by
-what they look like and what stands before them, and picks the best set of
+numbers. The random field scores spans of up to ``MAX_TOKENS`` tokens, and whole
+addresses of any length, by what they look like and what stands before them, and picks the best set of
 spans and kinds together by dynamic programming. It finds numbers written in
 other ways, and secrets such as passwords and access tokens. Spans that a
 pattern found always stay; the field adds spans that touch none of them.
@@ -89,6 +89,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 _EVIDENCE = re.compile(r"[0-9@]\S*")
+#: A domain with white space around all of its dots or around none, so that the next sentence is not taken for a part of it.
+_SPACED_DOMAIN = r"\s?(?:[\w-]+(?:\.[\w-]+)+|[\w-]+(?:\s\.\s?[\w-]+)+)"
+_AFTER_AT = re.compile(_SPACED_DOMAIN)
+_ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++\s?@" + _SPACED_DOMAIN)
 _SECRET_CUE = re.compile(r"(password|passwd|pwd|token|secret|api.?key|key)\W{0,4}$", re.IGNORECASE)
 _PHONE_CUE = re.compile(r"(phone|tel|mobile|call|fax)\W{0,4}$", re.IGNORECASE)
 _CARD_CUE = re.compile(r"(card|visa|mastercard)\W{0,4}$", re.IGNORECASE)
@@ -101,14 +105,14 @@ FEATURES = (
 _SHAPES = 7
 
 
-def span_features(text: str, start: int, end: int) -> np.ndarray | None:
-    """The properties of a span, or None if nothing about it looks like personal data."""
+def span_features(text: str, start: int, end: int, address: bool = False) -> np.ndarray | None:
+    """The properties of a span, or None if nothing about it looks like personal data; ``address`` marks a whole address with @."""
     span, before = text[start:end], text[max(0, start - 20) : start]
     digits = _digits(span)
     only_numbers = not re.search(r"[^0-9\s().+/-]", span)
     parts = re.findall("[0-9]+", span)
     shapes = (
-        bool(re.fullmatch(r"[\w.%+-]+\s?@\s?[\w-]+(\s?\.\s?[\w-]+)+", span)),
+        address,
         bool(re.fullmatch(r"[0-9]{1,3}(\s?\.\s?[0-9]{1,3}){3}", span)) and all(int(part) < 256 for part in parts),
         only_numbers and 13 <= len(digits) <= 19 and _luhn(digits),
         only_numbers and span[0] == "+" and 8 <= len(digits) <= 15,
@@ -136,10 +140,13 @@ class _Candidates(NamedTuple):
 
 def _candidates(text: str, start: int, end: int) -> _Candidates:
     tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
+    addresses = dict(address.span() for address in _ADDRESS.finditer(text, start, end))
+    ends = {token[1]: j for j, token in enumerate(tokens, 1)} if addresses else {}
     spans, features = [], []
-    for i in range(len(tokens)):
-        for j in range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1):
-            found = span_features(text, tokens[i][0], tokens[j - 1][1])
+    for i, (first, _) in enumerate(tokens):
+        whole = ends.get(addresses.get(first))
+        for j in sorted({*range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1), whole or i + 1}):
+            found = span_features(text, first, tokens[j - 1][1], j == whole)
             if found is not None:
                 spans.append((i, j))
                 features.append(found)
@@ -262,15 +269,17 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     spans, done = [], 0
     for start, end in _stretches(text):
         lo = max(done, start - 12)
-        while lo > done and text[lo - 1].isalnum():
+        at = text.rfind("@", start, end)
+        while lo > max(done, start - 400) and (text[lo - 1].isalnum() or at >= 0 and text[lo - 1] in _LOCAL):
             lo -= 1
-        hi = min(len(text), end + 12) if text[end - 1 : end] == "@" else end
+        domain = _AFTER_AT.match(text, at + 1) if at >= 0 else None
+        hi = max(end, domain.end()) if domain else end
         found = _candidates(text, lo, hi)
         if found.spans:
             for k, kind in best_labels(len(found.tokens), found.spans, found.features @ weights.T):
                 i, j = found.spans[k]
                 spans.append(Span(KINDS[kind], found.tokens[i][0], found.tokens[j - 1][1], False))
-        done = hi
+        done = max(done, hi)
     return spans
 
 

@@ -61,6 +61,21 @@ def test_held_out_examples():
     assert right / len(examples) > 0.93 and wrong / len(examples) < 0.03
 
 
+def test_spaced_addresses_are_found_whole():
+    weights = pd_.trained_weights()
+    addresses = [
+        "john.doe @ mail.example.com",
+        "christopher.robin-smith_jones @ mail.example.com",
+        "jane.q.doe@ students.informatics.some-university.example.ac.uk",
+        "jane.doe @mail7.example.org",
+        "jane @ mail . example . com",
+        "jane@mail . example . com",
+    ]
+    for address in addresses:
+        for before, after in (("", ""), ("write to ", " today"), ("", ". Then wait"), ("(", "), 12 times")):
+            assert pd_.masked(before + address + after, weights) == f"{before}[EMAIL]{after}"
+
+
 def test_columns(spark):
     texts = [None, "", "mail a.b@mail.example.com, tel. (555) 123-4567!", f"é {CARD} and password=36fdea71d793cf922e", "x " * 40_000 + "1.2.3.4"]
     df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, kind int").repartition(2)
