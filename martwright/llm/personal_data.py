@@ -2,10 +2,13 @@
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. The random field scores spans of up to ``MAX_TOKENS`` tokens, and whole
-addresses of any length, by what they look like and what stands before them, and picks the best set of
+addresses and secrets of any length, by what they look like and what stands before them, and picks the best set of
 spans and kinds together by dynamic programming. It finds numbers written in
-other ways, and secrets such as passwords and access tokens. Spans that a
-pattern found always stay; the field adds spans that touch none of them.
+other ways, and secrets such as passwords and access tokens: long mixes of
+letters and digits, and whatever is given as the value of a secret word. Such
+a value ends with its quotation marks, or else at white space. Spans that a
+pattern found always stay; the field adds spans that touch none of them, and
+secrets that hold more than what a pattern found in them.
 """
 
 from __future__ import annotations
@@ -93,40 +96,98 @@ _EVIDENCE = re.compile(r"[0-9@]\S*")
 _SPACED_DOMAIN = r"\s?(?:[\w-]+(?:\.[\w-]+)+|[\w-]+(?:\s\.\s?[\w-]+)+)"
 _AFTER_AT = re.compile(_SPACED_DOMAIN)
 _ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++\s?@" + _SPACED_DOMAIN)
-_SECRET_CUE = re.compile(r"(password|passwd|pwd|token|secret|api.?key|key)\W{0,4}$", re.IGNORECASE)
+_SPACED_IP = re.compile(r"[0-9]{1,3}(\s?\.\s?[0-9]{1,3}){3}")
+#: One of these is in every secret word; looking for them first spares most texts the slower search.
+_SECRET_HINTS = ("pass", "pwd", "secret", "token", "key")
+#: A secret word, what links it to its value, and the value; without quotation marks it ends at a comma or bracket after a quoted key.
+_SECRET = re.compile(
+    r"(?:(?P<password>password|passwd|pass.?phrase|passcode|pwd|secret)|token|(?:(?<![^\W_])|api|access|private|secret)key)s?"
+    r"""(?:(?P<key>["'](?=\s?:))?["'\])]{0,2}\s{0,3}(?P<given>[:=]=?>?|->|>)[\s*`]{0,4}|["'\])]{0,2}\s{1,3}(?:(?:is|was)\s{1,3})?`?)"""
+    r"""(?=(?P<quote>["'])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])+)(?P=quote)|["'(]?(?P<plain>(?(key)[^\s"',}\]]+|[^\s"'(，。、；：！？（）「」][^\s，。、；：！？（）「」]*)))""",
+    re.IGNORECASE,
+)
+_CODE = re.compile(r"[A-Za-z_][\w.]*[(\[{]")
 _PHONE_CUE = re.compile(r"(phone|tel|mobile|call|fax)\W{0,4}$", re.IGNORECASE)
 _CARD_CUE = re.compile(r"(card|visa|mastercard)\W{0,4}$", re.IGNORECASE)
-#: Properties of a span that could be personal data; a span with none of the first seven is never considered.
+#: Properties of a span that could be personal data; a span with none of the first eight is never considered.
 FEATURES = (
-    "address with @", "four small numbers", "13 to 19 digits with a valid check digit", "plus and 8 to 15 digits",
-    "grouped 8 to 15 digits", "plain 8 to 15 digits", "long mix of letters and digits",
-    "secret word before", "phone word before", "card word before", "goes on outside", "ends in punctuation", "spaces inside", "any",
-)
-_SHAPES = 7
+    "address with @",
+    "four small numbers",
+    "13 to 19 digits with a valid check digit",
+    "plus and 8 to 15 digits",
+    "grouped 8 to 15 digits",
+    "plain 8 to 15 digits",
+    "long mix of letters and digits",
+    "value of a secret word",
+    "value of a password word",
+    "value after a colon or the like",
+    "value of six characters or more with digits or signs",
+    "value that reads as code",
+    "phone word before",
+    "card word before",
+    "goes on outside",
+    "ends in punctuation",
+    "spaces inside",
+    "any",
+)
+
+
+class _Value(NamedTuple):
+    """What a secret word is followed by, up to ``end``."""
 
+    end: int
+    of_password: bool
+    given: bool
+
+
+def _secret_values(text: str) -> dict[int, _Value]:
+    """The values of all secret words by where they start, without quotation marks and the punctuation after them."""
+    values = {}
+    lowered = text.lower()
+    if any(word in lowered for word in _SECRET_HINTS):
+        for found in _SECRET.finditer(text):
+            group = "quoted" if found["quoted"] else "plain"
+            start, value = found.start(group), found[group]
+            value = value.rstrip() if found["quoted"] else value.rstrip(".,;:)]}>\"'`")
+            if value and not value[0].isspace():
+                values[start] = _Value(start + len(value), bool(found["password"]), bool(found["given"]))
+    return values
+
+
+def span_features(text: str, start: int, end: int, address: bool = False, value: _Value | None = None) -> np.ndarray | None:
+    """The properties of a span, or None if nothing about it looks like personal data.
 
-def span_features(text: str, start: int, end: int, address: bool = False) -> np.ndarray | None:
-    """The properties of a span, or None if nothing about it looks like personal data; ``address`` marks a whole address with @."""
+    ``address`` marks a whole address with @, and ``value`` is given if the span is the whole value of a secret word.
+    """
     span, before = text[start:end], text[max(0, start - 20) : start]
     digits = _digits(span)
     only_numbers = not re.search(r"[^0-9\s().+/-]", span)
     parts = re.findall("[0-9]+", span)
     shapes = (
         address,
-        bool(re.fullmatch(r"[0-9]{1,3}(\s?\.\s?[0-9]{1,3}){3}", span)) and all(int(part) < 256 for part in parts),
+        bool(_SPACED_IP.fullmatch(span)) and all(int(part) < 256 for part in parts),
         only_numbers and 13 <= len(digits) <= 19 and _luhn(digits),
         only_numbers and span[0] == "+" and 8 <= len(digits) <= 15,
         only_numbers and span[0] != "+" and len(parts) > 1 and 8 <= len(digits) <= 15,
         len(parts) == 1 and parts[0] == span and 8 <= len(span) <= 15,
         len(span) >= 12 and span.isalnum() and bool(digits) and not span.isdigit(),
+        value is not None,
     )
     if not any(shapes):
         return None
     outside = before[-1:].isalnum() or text[end : end + 1].isalnum() or bool(re.match(r"[.@-]\w", text[end : end + 2]))
     context = (
-        bool(_SECRET_CUE.search(before)), bool(_PHONE_CUE.search(before)), bool(_CARD_CUE.search(before)),
-        outside, not span[-1].isalnum(), " " in span, True,
-    )
+        value is not None and value.of_password,
+        value is not None and value.given,
+        value is not None and len(span) >= 6 and bool(re.search(r"[0-9]|[^\w\s.-]", span)),
+        value is not None and bool(_CODE.match(span)),
+        bool(_PHONE_CUE.search(before)),
+        bool(_CARD_CUE.search(before)),
+        outside,
+        not span[-1].isalnum(),
+        " " in span,
+        True,
+    )
     return np.array(shapes + context, float)
 
 
@@ -138,15 +199,16 @@ class _Candidates(NamedTuple):
     features: np.ndarray
 
 
-def _candidates(text: str, start: int, end: int) -> _Candidates:
+def _candidates(text: str, start: int, end: int, values: dict[int, _Value]) -> _Candidates:
     tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
     addresses = dict(address.span() for address in _ADDRESS.finditer(text, start, end))
-    ends = {token[1]: j for j, token in enumerate(tokens, 1)} if addresses else {}
+    ends = {token[1]: j for j, token in enumerate(tokens, 1)} if addresses or values else {}
     spans, features = [], []
     for i, (first, _) in enumerate(tokens):
-        whole = ends.get(addresses.get(first))
-        for j in sorted({*range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1), whole or i + 1}):
-            found = span_features(text, first, tokens[j - 1][1], j == whole)
+        value = values.get(first)
+        address_end, value_end = ends.get(addresses.get(first)), ends.get(value.end) if value else None
+        for j in sorted({*range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1), address_end or i + 1, value_end or i + 1}):
+            found = span_features(text, first, tokens[j - 1][1], j == address_end, value if j == value_end else None)
             if found is not None:
                 spans.append((i, j))
                 features.append(found)
@@ -195,28 +257,42 @@ def made_up_examples(n: int, seed: int = 0) -> list[tuple[str, tuple[int, int, s
         digits += next(d for d in string.digits if _luhn(digits + d))
         return draw.choice(["", " ", "-", " / "]).join(digits[i : i + 4] for i in range(0, 16, 4))
 
-    def secret() -> str:
-        return "".join(draw.choices("0123456789abcdef", k=draw.randint(14, 40))) + "a7"
+    def secret() -> tuple[str, str]:
+        password = draw.choice(["password", "Password", "passwd", "db_pwd", "passphrase", "secret"])
+        key = draw.choice(["token", "api key", "API_KEY", "access_token", "secretKey"])
+        given = draw.choice(["=", ": ", " = ", "=\"", ": '", "\": \""])
+        mixed = draw.choice([
+            "".join(draw.choices("0123456789abcdef", k=draw.randint(14, 40))) + "a7",
+            "".join(draw.choices(string.ascii_letters + string.digits + "+/_-", k=draw.randint(8, 40))) + "4=",
+            f"{word().title()}{number('####')}{draw.choice('!?$%#')}",
+            f"{word()}{draw.choice('$&!#@')}{word()}{number('##')}",
+            f"{draw.choice(['sk', 'pk'])}-{word()}-{number('########')}",
+        ])
+        plain = draw.choice([word(), f"{word()}-{word()}-{word()}", number("####")])
+        return draw.choice([(password + given, mixed), (key + given, mixed), (password + given, plain), (password + draw.choice([" ", " is "]), mixed)])
 
     makers = {
         "email": lambda: ("", f"{word()}.{word()}{draw.choice(['@', ' @ '])}{word()}.{draw.choice(['com', 'example.org'])}"),
-        "ip": lambda: ("", ".".join(str(draw.randrange(256)) for _ in range(4))),
+        "ip": lambda: ("", draw.choice([".", ".", " . "]).join(str(draw.randrange(256)) for _ in range(4))),
         "card": lambda: (draw.choice(["", "card ", "Visa: "]), card()),
         "phone": lambda: (draw.choice(["", "tel. ", "phone: "]), number(draw.choice(["+## ### ######", "+1 (###) ###-####", "+##########"]))),
         "phone by its word": lambda: (draw.choice(["tel. ", "phone: ", "call "]), number(draw.choice(["(###) ###-####", "### ### ####", "0##########"]))),
-        "secret": lambda: (draw.choice(["password=", "token = \"", "api key: ", "secret: "]), secret()),
+        "secret": secret,
     }
     others = ("##########", "####-##-## ##:##", "#### #### ##", "###.#", "order ############", "#,###,###", "## ## ####", "10.##.##", "x########y######")
+    harmless = ("key {}", "token {}", "secret {}", "password {}", "password is {}", "key: {}", "token = {}", "key={}({})", "token = {}.{}(#)")
     examples = []
     for i in range(n):
         before, after = " ".join(word() for _ in range(3)) + " ", draw.choice([" ", ", ", ". "]) + word()
         if i % 3 == 0:
-            examples.append((before + number(draw.choice(others)) + after, None))
+            looks = draw.choice(harmless).replace("{}", "%s") if i % 2 else draw.choice(others)
+            examples.append((before + number(looks % tuple(word() for _ in range(looks.count("%s")))) + after, None))
             continue
         kind = draw.choice(list(makers))
         cue, value = makers[kind]()
         start = len(before + cue)
-        examples.append((before + cue + value + after, (start, start + len(value), kind.split()[0])))
+        closing = cue[-1] if cue[-1:] in ("'", '"') else ""
+        examples.append((before + cue + value + closing + after, (start, start + len(value), kind.split()[0])))
     return examples
 
 
@@ -227,7 +303,7 @@ def trained_weights(examples: int = 240, steps: int = 80, rate: float = 0.5, dec
     weights[:, -1] = -1
     data = []
     for text, label in made_up_examples(examples):
-        found = _candidates(text, 0, len(text))
+        found = _candidates(text, 0, len(text), _secret_values(text))
         if found.spans:
             where = [(found.tokens[i][0], found.tokens[j - 1][1]) for i, j in found.spans]
             data.append((found, (where.index(label[:2]), KINDS.index(label[2])) if label and label[:2] in where else None))
@@ -247,7 +323,7 @@ def trained_weights(examples: int = 240, steps: int = 80, rate: float = 0.5, dec
     return weights
 
 
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
+def _evident_stretches(text: str) -> Iterator[tuple[int, int]]:
     """Neighbouring words with digits or @ that together could be personal data, with a word on either side."""
     start = end = -1
     for found in itertools.chain(_EVIDENCE.finditer(text), [None]):
@@ -256,7 +332,7 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
             continue
         if start >= 0:
             stretch = text[start:end]
-            if "@" in stretch or len(_digits(stretch)) >= 7 or re.search(r"[^\W_]{12}", stretch):
+            if "@" in stretch or len(_digits(stretch)) >= 7 or re.search(r"[^\W_]{12}", stretch) or _SPACED_IP.search(stretch):
                 yield start, end
         if found:
             start, end = found.span()
@@ -264,17 +340,30 @@ def _stretches(text: str) -> Iterator[tuple[int, int]]:
                 start -= 1
 
 
+def _stretches(text: str, values: dict[int, _Value]) -> Iterator[tuple[int, int]]:
+    """The stretches with digits or @ and the values of secret words, those that overlap as one."""
+    start = end = -1
+    for first, last in sorted([*_evident_stretches(text), *((first, value.end) for first, value in values.items())]):
+        if first >= end:
+            if end >= 0:
+                yield start, end
+            start = first
+        end = max(end, last)
+    if end >= 0:
+        yield start, end
+
+
 def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     """The spans that the random field finds."""
-    spans, done = [], 0
-    for start, end in _stretches(text):
+    spans, done, values = [], 0, _secret_values(text)
+    for start, end in _stretches(text, values):
         lo = max(done, start - 12)
         at = text.rfind("@", start, end)
         while lo > max(done, start - 400) and (text[lo - 1].isalnum() or at >= 0 and text[lo - 1] in _LOCAL):
             lo -= 1
         domain = _AFTER_AT.match(text, at + 1) if at >= 0 else None
         hi = max(end, domain.end()) if domain else end
-        found = _candidates(text, lo, hi)
+        found = _candidates(text, lo, hi, values)
         if found.spans:
             for k, kind in best_labels(len(found.tokens), found.spans, found.features @ weights.T):
                 i, j = found.spans[k]
@@ -284,12 +373,15 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
 
 
 def all_spans(text: str | None, weights: np.ndarray) -> list[Span]:
-    """Spans of the patterns and, where these found nothing, of the random field, by kind and start."""
+    """Spans of the patterns and, where these found nothing or a part of a secret, of the random field, by kind and start."""
     if not text:
         return []
     fixed = pattern_spans(text)
-    taken = sorted((span.start, span.end) for span in fixed)
-    added = [s for s in field_spans(text, weights) if not any(a < s.end and s.start < b for a, b in taken)]
+    added = []
+    for s in field_spans(text, weights):
+        touched = [(span.start, span.end) for span in fixed if span.start < s.end and s.start < span.end]
+        if not touched or s.kind == "secret" and (s.start, s.end) not in touched and all(s.start <= a and b <= s.end for a, b in touched):
+            added.append(s)
     return sorted(fixed + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
 

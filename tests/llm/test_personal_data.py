@@ -76,6 +76,27 @@ def test_spaced_addresses_are_found_whole():
             assert pd_.masked(before + address + after, weights) == f"{before}[EMAIL]{after}"
 
 
+def test_values_of_secret_words_are_masked_whole():
+    weights = pd_.trained_weights()
+    # All passwords and keys here are made up for the test.
+    for text, masked in {
+        "password=Summer2024! and more": "password=[SECRET] and more",
+        "password: correct-horse-battery": "password: [SECRET]",
+        "pwd: 7, then": "pwd: [SECRET], then",
+        "api_key=AbC+/12==; next": "api_key=[SECRET]; next",
+        '{"password": "a b c!", "token":12345678,"user":"x"}': '{"password": "[SECRET]", "token":[SECRET],"user":"x"}',
+        "password: p4ss@word.com!x it is": "password: [SECRET] it is",
+        "passwd=" + "a!b@c#d$" * 9: "passwd=[SECRET]",
+        "the key is to wait for the token": "the key is to wait for the token",
+        "sorted(rows, key=lambda row: row[1])": "sorted(rows, key=lambda row: row[1])",
+    }.items():
+        assert pd_.masked(text, weights) == masked
+
+
+def test_short_spaced_addresses_are_found():
+    assert pd_.masked("ping 8 . 8 . 8 . 8 now", pd_.trained_weights()) == "ping [IP] now"
+
+
 def test_columns(spark):
     texts = [None, "", "mail a.b@mail.example.com, tel. (555) 123-4567!", f"é {CARD} and password=36fdea71d793cf922e", "x " * 40_000 + "1.2.3.4"]
     df = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, kind int").repartition(2)
