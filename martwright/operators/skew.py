@@ -1,22 +1,64 @@
 """Skew-safe building blocks for groups that may hold a large share of all rows.
 
-A window partitioned by a key sends every row of that key to one task, and a
-many-to-many join materialises every pair of a key in one task. The two
-operators here give the same answers while keeping every task's share
-bounded, whatever the key distribution.
+A window partitioned by a key sends every row of that key to one task, a
+many-to-many join materialises every pair of a key in one task, and a join of
+rows with an aggregate over the same key cannot be split. The operators here
+give the same answers while keeping every task's share bounded, whatever the
+key distribution.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_WIDTH = 1 << 16
+from martwright.workspace import stored
+
 DEFAULT_CHUNK = 1 << 12
 
 
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, Column], with_totals: bool = False
+) -> DataFrame:
+    """Add running sums within each group of ``keys``, in ``order``; no task holds a whole large group.
+
+    ``amounts`` maps the name of each new column to what it adds up; a sum
+    includes its own row. With ``with_totals`` the sum over the whole group
+    comes too, as ``<name>_total``. ``order`` takes columns or sort
+    expressions such as ``F.col("at").asc_nulls_last()`` and should leave no
+    ties. Keys compare NULL-safely; without keys all rows are one group.
+
+    Rows are dealt out by sampled ranges of (keys, order) and stored with the
+    number of their range. Only groups that continue from one range into
+    another, at most two per range, need an offset from the ranges before.
+    """
+    ranged = stored(df.repartitionByRange(*keys, *order).withColumn("__range", F.spark_partition_id()), "ranges")
+    sums = ranged.groupBy(*keys, "__range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    spread = sums.withColumn("__ranges", F.count(F.lit(1)).over(group)).select(
+        F.col("__range").alias("__at"),
+        "__ranges",
+        *[F.col(f"`{key}`").alias(f"__key_{i}") for i, key in enumerate(keys)],
+        *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"__before_{name}") for name in amounts],
+        *[F.sum(name).over(group).alias(f"__total_{name}") for name in amounts],
+    )
+    offsets = F.broadcast(spread.where("__ranges > 1"))
+    same = ranged["__range"] == offsets["__at"]
+    for i, key in enumerate(keys):
+        same &= ranged[f"`{key}`"].eqNullSafe(offsets[f"__key_{i}"])
+    part = Window.partitionBy(*keys, "__range")
+    so_far = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    new = {}
+    for name, amount in amounts.items():
+        new[name] = F.sum(amount).over(so_far) + F.coalesce(f"__before_{name}", F.lit(0))
+        if with_totals:
+            new[f"{name}_total"] = F.coalesce(f"__total_{name}", F.sum(amount).over(part))
+    return ranged.join(offsets, same, "left").select(*df.columns, *[column.alias(name) for name, column in new.items()])
+
+
 def number_within_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -24,38 +66,18 @@ def number_within_groups(
     row_number: str = "row_num",
     group_size: str = "group_size",
     min_group_size: int = 1,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group by ascending ``order`` and add the group size.
 
-    ``order`` must be a unique, non-NULL integral column (a primary key).
-    Keys compare NULL-safely, so NULL keys form one group. Only groups of at
-    least ``min_group_size`` rows are returned.
-
-    Rows are bucketed by ``order // bucket_width``. Counts per (group,
-    bucket) come from a partially aggregated ``groupBy``; running totals over
-    those counts give each bucket's offset; a window over (group, bucket)
-    then numbers at most ``bucket_width`` rows. No task ever holds a whole
-    group, however large.
+    ``order`` must be unique within a group, such as a primary key; its values
+    may be as sparse as hashes. Keys compare NULL-safely, so NULL keys form one
+    group. Only groups of at least ``min_group_size`` rows are returned. See
+    :func:`running_totals` for how large groups are shared out.
     """
-    bucket = "__bucket"
-    with_bucket = df.withColumn(bucket, F.expr(f"`{order}` div {int(bucket_width)}"))
-    counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counts.withColumn("__offset", F.coalesce(F.sum("__n").over(running), F.lit(0)))
-        .withColumn(group_size, F.sum("__n").over(by_group).cast("long"))
-        .filter(F.col(group_size) >= min_group_size)
-        .drop("__n")
+    numbered = running_totals(df, keys, [order], {"__number": F.lit(1).cast("long")}, with_totals=True)
+    return numbered.where(F.col("__number_total") >= min_group_size).withColumnsRenamed(
+        {"__number": row_number, "__number_total": group_size}
     )
-    renamed = offsets.select(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)], F.col(bucket).alias("__b"), "__offset", group_size)
-    condition = [with_bucket[k].eqNullSafe(renamed[f"__k_{i}"]) for i, k in enumerate(keys)]
-    condition.append(with_bucket[bucket] == renamed["__b"])
-    joined = with_bucket.join(renamed, condition, "inner")
-    in_bucket = Window.partitionBy(*keys, bucket).orderBy(order)
-    numbered = joined.withColumn(row_number, (F.col("__offset") + F.row_number().over(in_bucket)).cast("long"))
-    return numbered.drop(bucket, "__b", "__offset", *[f"__k_{i}" for i in range(len(keys))])
 
 
 def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK, copy_index: str | None = None) -> DataFrame:
