@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.decontamination import benchmark_hits, contaminated
+from martwright.llm.lexical_search import search_documents
 from martwright.llm.packing import pack_documents
 from martwright.llm.personal_data import personal_data
 from martwright.llm.quality import train_quality_model
 from martwright.llm.simhash_dedup import near_duplicate_groups
+from martwright.llm.source_divergence import source_divergence
+from martwright.llm.source_mixing import mix_sources
 from martwright.llm.substring_dedup import remove_repeated_passages
 from martwright.llm.token_counts import count_tokens
 from martwright.workspace import read_table
@@ -74,3 +77,19 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def term_shares_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that each uses more than usual."""
+    return source_divergence(read_table(spark, data_dir, "documents"), least_documents=30)
+
+
+def documents_like_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), top=10)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of the sources, weighted 5, 2 and 1 in turn, takes of each document."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), most_copies=3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
