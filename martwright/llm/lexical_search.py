@@ -117,7 +117,7 @@ def _search_block(texts: DataFrame, queries: Queries, top: int, query_type: str)
     schema = f"id {id_type}, length double, terms array<int>, impacts array<bigint>"
     of_corpus = (weights, with_terms.documents, with_terms.terms)
     vectors = map_batches(counted.where("size(terms) > 0"), lambda batch: _impacts(batch, *of_corpus), schema)
-    vectors = stored(vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length")), "impact-vectors")
+    vectors = stored(vectors.repartitionByRange(F.desc("length"), F.xxhash64("id")).sortWithinPartitions(F.desc("length")), "impact-vectors")
 
     def search(part: DataFrame, to_beat: np.ndarray) -> DataFrame:
         by_length = part.sortWithinPartitions(F.desc("length"))
