@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.plans import combined_trips, customers, pipelines, shop, shop_database, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, pipelines, shop, shop_database, trip_loads, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
 from martwright.workspace import fresh_location, read_table
@@ -363,28 +363,19 @@ def tagged_trips(spark, data_dir, source_type=YELLOW, extraction_time=None):
     return columns.to_storage_types(cleaning.stamp_load_time(extraction.runs, datetime.now()))
 
 
-def store_trips(spark, data_dir, source_type=YELLOW, mode="append", runs=None):
-    """Store a data folder's trip table as a run-partitioned table; returns its path.
-
-    Runs the same staged, one-batch-per-run load as the link-driven ingest,
-    on the folder's trip table instead of a linked file.
-    """
-    path = fresh_location(spark, f"{source_type}-trips")
-    trips = _t(spark, data_dir, f"{source_type}_trips")
-    pipelines.load_runs(spark, trips, source_type, path, mode=mode, runs=runs)
-    return path
-
-
-#: Where this process has stored the trips of a session's data folders.
+#: Where this process keeps the tables of the trips in a session's data folders.
 _STORED_TRIPS: dict[tuple[str, str, str], str] = {}
 
 
 def stored_trip_path(spark, data_dir, source_type=YELLOW):
-    """The stored table of a data folder's trips; stored on first use, then shared by the session's jobs."""
+    """The stored table of a data folder's trips, shared by the session's jobs.
+
+    It is stored on first use. Later uses load what is new or changed in the folder.
+    """
     key = (spark.sparkContext.applicationId, data_dir, source_type)
-    if key not in _STORED_TRIPS:
-        _STORED_TRIPS[key] = store_trips(spark, data_dir, source_type)
-    return _STORED_TRIPS[key]
+    path = _STORED_TRIPS.setdefault(key, fresh_location(spark, f"{source_type}-trips"))
+    trip_loads.load_new_trip_files(spark, f"{data_dir.rstrip('/')}/{source_type}_trips.parquet", path, source_type)
+    return path
 
 
 def stored_trips(spark, data_dir, source_type=YELLOW):
@@ -403,7 +394,7 @@ def publish_trip_tables(spark, data_dir, month=DEFAULT_MONTH):
     session, totals = spark.newSession(), None
     for source_type in (YELLOW, GREEN):
         name = pipelines.month_table_name(source_type, month)
-        tables.publish_table(spark, name, stored_trip_path(spark, data_dir, source_type))
+        tables.publish_trips(spark, name, stored_trip_path(spark, data_dir, source_type))
         rows = session.table(name).groupBy("payment_type").agg(
             F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_amount")
         )
@@ -513,7 +504,7 @@ JOBS = {
     name: obj
     for name, obj in dict(globals()).items()
     if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", None) == __name__
-    and name not in ("tagged_trips", "store_trips", "stored_trips", "stored_trip_path")
+    and name not in ("tagged_trips", "stored_trips", "stored_trip_path")
 }
 
 __all__ = sorted(JOBS)

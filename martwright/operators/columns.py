@@ -74,9 +74,9 @@ def storage_types(df: DataFrame, keep_long: bool = False) -> list[tuple[str, str
 
 
 def cast_checked(col: Column, dtype: T.DataType, name: str) -> Column:
-    """Cast, raising instead of wrapping when an integer leaves the 32-bit range."""
+    """Cast, raising instead of wrapping or rounding when a value is no whole number of 32 bits."""
     if isinstance(dtype, T.IntegerType):
-        fits = col.isNull() | col.between(INT_MIN, INT_MAX)
+        fits = col.isNull() | (col.between(INT_MIN, INT_MAX) & (col.cast("int") == col))
         message = F.concat(F.lit(f"value out of INT range in column {name}: "), col.cast("string"))
         return F.when(fits, col.cast("int")).otherwise(F.raise_error(message))
     return col.cast(dtype)

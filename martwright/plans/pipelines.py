@@ -3,19 +3,13 @@
 Extraction is one lazy plan: the linked file is scanned once, its pickup
 parsed, rows without a pickup dropped and every row put into its weekday run
 in the same projection. A lazy extraction collects counts of invalid
-pickups and of rows per run with ``observe`` while the data flows; the
-ingest instead counts what it staged, which stays exact when tasks are
-retried.
-
-Ingest stages the extracted runs once, partitioned by ``run_id`` and
-already clustered for lookups (the only shuffle), in the shared scratch
-folder. Each run is then appended as its own batch with its own load time;
-a run batch reads only its staged partition, is copied without a shuffle
-into its own partition folder of the table and committed on its own, so
-the run batches are written in parallel. Staging cuts
-the lineage to the source file, so a lost executor during the appends costs
-a re-read of one staged partition, and an interrupted ingest can be re-run
-run by run with ``mode='overwrite_runs'``.
+pickups and of rows per run with ``observe`` while the data flows.
+
+Ingest stores all runs with one job, which fails or commits as a whole; each
+run carries a load time of its own. What was loaded is counted in the footers
+of the written files, so no rows are read twice and retried tasks can't change
+the counts. An interrupted ingest can be run again with
+``mode='overwrite_runs'``.
 """
 
 from __future__ import annotations
@@ -37,14 +31,13 @@ from martwright.operators.cleaning import (
     drop_invalid_timestamps,
     resolve_pickup_column,
     run_count_columns,
-    stamp_load_time,
     warn_empty_runs,
 )
 from martwright.operators.columns import lowercase_columns
 from martwright.plans import trip_marts, trip_quality
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
-from martwright.sinks.tables import load_table
+from martwright.sinks.tables import EmptyBatchError, load_table
 from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
 from martwright.workspace import table_exists
 
@@ -261,29 +254,38 @@ def load_runs(
     job into the ``run_id``-partitioned table at ``table_path``, which is created
     on first use, and are committed together: a failed load leaves none of them
     behind. ``mode='overwrite_runs'`` replaces the runs written instead of
-    appending them. ``runs`` limits the runs written. The report holds the row
-    counts, which are taken from the pickup column alone.
+    appending them. ``runs`` limits the runs written. The report's row counts
+    come from the footers of the written files; only with ``runs`` are the
+    pickups of the others counted in the source.
     """
     label = label or source_type
     extraction = extract_trips(trips, source_type, clock(), observe=False)
     if extraction is None:
         raise ValueError(f"{source_type} trips have no pickup column")
+    wanted = sorted(set(runs)) if runs is not None else list(RUN_IDS)
+    batch = extraction.runs.where(F.col("run_id").isin(wanted)) if runs is not None else extraction.runs
+    times = F.create_map(*[part for run in wanted for part in (F.lit(run), lit_wallclock(clock()))])
+    created = not table_exists(spark, table_path)
+    before = set() if created else set(spark.read.parquet(table_path).inputFiles())
+    counts = dict.fromkeys(RUN_IDS, 0)
+    try:
+        load_table(batch.withColumn("load_time", times[F.col("run_id")]), table_path, mode=mode, layout=layout)
+    except EmptyBatchError:
+        written = []
+    else:
+        new = sorted(set(spark.read.parquet(table_path).inputFiles()) - before)
+        files = spark.read.option("basePath", table_path).parquet(*new)
+        stored = {int(row.run_id): row["count"] for row in files.groupBy("run_id").count().collect()}
+        counts |= stored
+        written = sorted(stored)
     total = trips.count()
-    per_run = extraction.runs.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    counts = {r: 0 for r in RUN_IDS} | {int(row.run_id): int(row.n) for row in per_run}
     invalid = total - sum(counts.values())
+    if runs is not None:
+        source = extraction_counts(trips, source_type)
+        counts, invalid = {run: source[f"run_{run}"] for run in RUN_IDS}, source["invalid_rows"]
     log.info("%s: %d rows read, %d with missing or invalid pickup", label, total, invalid)
-    wanted = sorted(set(runs)) if runs is not None else list(RUN_IDS)
-    report = IngestReport(table_path, source_type, [], total, invalid, counts)
+    report = IngestReport(table_path, source_type, [], total, invalid, counts, written, created=created)
     report.empty_runs = warn_empty_runs(source_type, counts, wanted)
-    report.created = not table_exists(spark, table_path)
-    report.written_runs = [run for run in wanted if counts.get(run)]
-    if report.written_runs:
-        batch = stamp_load_time(extraction.runs.filter(F.col("run_id").isin(report.written_runs)), clock())
-        load_time = F.col("load_time")
-        for run in report.written_runs[1:]:
-            load_time = F.when(F.col("run_id") == run, lit_wallclock(clock())).otherwise(load_time)
-        load_table(batch.withColumn("load_time", load_time), table_path, mode=mode, row_count=sum(counts[r] for r in report.written_runs), layout=layout)
     return report
 
 

@@ -5,37 +5,37 @@ A trip table is a Parquet folder partitioned on ``run_id`` (ISO weekday,
 :func:`martwright.operators.columns.to_storage_types`) and laid out for
 lookups:
 
-* rows are dealt out by ranges of (run, pickup zone, pickup), so each file
-  holds few zones, a zone lookup skips the files of others by their min/max
-  statistics, and a busy zone is spread over several files by time;
+* rows are dealt out along a curve that winds through zones and pickup hours
+  (:func:`lookup_curve`), so each file holds few of either, and a lookup of a
+  zone or of an hour skips most files by their min/max statistics;
 * rows are sorted by payment type and pickup within each file, so the
   statistics of its pages let a lookup on either read part of the file;
 * ``run_id`` is the partition column, so a run lookup reads one folder.
 
 Later batches are appended by column name. Re-runs can replace just the runs
 they write (dynamic partition overwrite), leaving other runs, and other
-tables, untouched.
+tables, untouched. Loads that replace rows of earlier ones go through
+:func:`replace_rows`, which takes effect as a whole or not at all.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.operators.columns import conform_to_schema, to_storage_types
+from martwright.sinks.load_log import BATCH_COLUMN, SOURCE_COLUMN, SourceFile, add_entries, hide, hide_up_to, micro_batch, note, read_state, show
 from martwright.workspace import path_exists, table_exists
 
 RUN_COLUMN = "run_id"
 LINEAGE_COLUMNS = ("run_id", "extraction_time", "load_time")
 DEFAULT_ZONE_COLUMN = "pulocationid"
 
-
-#: Second partition column of tables that a stream fills: the micro-batch a row came with, NULL for batch loads.
-STREAM_COLUMN = "stream_batch"
-
 #: The folder in which Spark's stream sink lists the files that it committed.
 STREAM_LOG = "_spark_metadata"
 
@@ -55,16 +55,38 @@ def check_run_ids(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
     return df.withColumn(run_column, F.when(run.between(1, 7), run).otherwise(F.raise_error(message)).cast("int"))
 
 
+def lookup_curve(pickup: str, zone: str) -> list[Column]:
+    """Where a trip lies on a curve that passes near zones and near hours close together.
+
+    A run has one day a week, so its hours are numbered 24 a week. The curve
+    fills a stretch of 128 such hours, about five weeks, before the next. In
+    it, bits of the zone and of the hour alternate, after some of the zone
+    alone, since runs already part the hours.
+    """
+    weeks = F.floor(F.datediff(F.to_date(pickup), F.lit("1970-01-01")) / 7)
+    hour = (weeks * 24 + F.hour(pickup)).cast("long")
+    bit = lambda value, i: F.shiftright(value, i).bitwiseAND(F.lit(1))
+    zone_number = F.coalesce(F.col(zone).cast("long"), F.lit(0))
+    order = [(zone_number, 8), (zone_number, 7), (zone_number, 6), (zone_number, 5)]
+    for i in range(6, -1, -1):
+        order += [(hour, i), (zone_number, i - 2)] if i > 1 else [(hour, i)]
+    place = F.lit(0).cast("long")
+    for value, i in order:
+        place = place * 2 + bit(value, i)
+    return [F.shiftright(hour, 7), place]
+
+
 def lookup_layout(
     df: DataFrame, pickup: str, run_column: str = RUN_COLUMN, zone_column: str | None = DEFAULT_ZONE_COLUMN
 ) -> DataFrame:
-    """Cluster rows by run and pickup zone and sort them by payment type and pickup.
+    """Cluster rows by run, pickup zone and hour, and sort them by payment type and pickup.
 
     AQE joins small neighbouring ranges, so the number of files follows the size of the data.
     """
-    zone = [zone_column] if zone_column in df.columns else []
+    near = lookup_curve(pickup, zone_column) if zone_column in df.columns else []
     payment = ["payment_type"] if "payment_type" in df.columns else []
-    return df.repartitionByRange(run_column, *zone, pickup).sortWithinPartitions(run_column, *payment, pickup)
+    batch = [BATCH_COLUMN] if BATCH_COLUMN in df.columns else []
+    return df.repartitionByRange(run_column, *near, pickup).sortWithinPartitions(run_column, *batch, *payment, pickup)
 
 
 def _zone_filter(writer, df: DataFrame, zone_column: str | None):
@@ -77,13 +99,13 @@ def _zone_filter(writer, df: DataFrame, zone_column: str | None):
 
 
 def _writer(df: DataFrame, zone_column: str | None):
-    partitions = [RUN_COLUMN] + [STREAM_COLUMN] * (STREAM_COLUMN in df.columns)
+    partitions = [RUN_COLUMN] + [BATCH_COLUMN] * (BATCH_COLUMN in df.columns)
     return _zone_filter(df.write.partitionBy(*partitions), df, zone_column)
 
 
-def takes_streams(spark: SparkSession, path: str) -> bool:
-    """Whether there is a table at ``path`` that a stream fills (see :mod:`martwright.streaming.ingest`)."""
-    return table_exists(spark, path) and STREAM_COLUMN in spark.read.parquet(path).columns
+def has_batches(spark: SparkSession, path: str) -> bool:
+    """Whether there is a table at ``path`` that keeps its loads or micro-batches apart."""
+    return table_exists(spark, path) and BATCH_COLUMN in spark.read.parquet(path).columns
 
 
 def pickup_column_of(df: DataFrame) -> str:
@@ -115,8 +137,8 @@ def write_partitioned(
     if path_exists(df.sparkSession, f"{path.rstrip('/')}/{STREAM_LOG}"):
         raise StreamTableError(f"{path} is written by a stream file sink; readers would never see a batch loaded into it")
     checked = check_run_ids(df)
-    if STREAM_COLUMN not in df.columns and takes_streams(df.sparkSession, path):
-        checked = checked.withColumn(STREAM_COLUMN, F.lit(None).cast("string"))
+    if BATCH_COLUMN not in df.columns and has_batches(df.sparkSession, path):
+        checked = checked.withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
     if layout:
         checked = lookup_layout(checked, pickup_column_of(checked), zone_column=zone_column)
     writer = _writer(checked, zone_column)
@@ -130,46 +152,92 @@ def write_partitioned(
         raise ValueError(f"unknown write mode {mode!r}")
 
 
-def run_folder(path: str, run: int) -> str:
-    """The partition folder of one run inside a table."""
-    return f"{path.rstrip('/')}/{RUN_COLUMN}={int(run)}"
-
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a stored trip table that count, with all its columns."""
+    trips = spark.read.parquet(path)
+    if BATCH_COLUMN not in trips.columns:
+        return trips
+    state = read_state(spark, path)
+    if state.wider:
+        trips = spark.read.option("mergeSchema", True).parquet(path)
+    return trips.where(state.visible_rows())
 
-def write_run(
-    df: DataFrame,
-    path: str,
-    run: int,
-    mode: str = "append",
-    sort: bool = True,
-    zone_column: str | None = DEFAULT_ZONE_COLUMN,
-) -> None:
-    """Write one run's batch into its own partition folder of the table.
 
-    Every row must belong to ``run`` (checked while writing). ``mode`` is
-    ``append`` or ``overwrite_runs``, which replaces just this run. Each run
-    writes into its own folder with its own commit, so several runs can be
-    written at the same time.
-    """
-    if not 1 <= run <= 7:
-        raise ValueError("run must be 1 to 7")
-    run_col = F.col(RUN_COLUMN)
-    message = F.concat(F.lit(f"row outside run {run}: run_id "), F.coalesce(run_col.cast("string"), F.lit("NULL")))
-    checked = df.filter(F.when(run_col == run, F.lit(True)).otherwise(F.raise_error(message)))
-    if sort:
-        checked = checked.sortWithinPartitions(pickup_column_of(checked))
-    data = checked.drop(RUN_COLUMN)
-    writer = _zone_filter(data.write, data, zone_column)
-    if mode not in ("append", "overwrite_runs"):
-        raise ValueError(f"unknown write mode {mode!r}")
-    writer.mode("append" if mode == "append" else "overwrite").parquet(run_folder(path, run))
+def _shown_columns(columns: list[str]) -> list[str]:
+    data = [c for c in columns if c not in (*LINEAGE_COLUMNS, BATCH_COLUMN, SOURCE_COLUMN)]
+    return data + [c for c in LINEAGE_COLUMNS if c in columns]
 
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored trip table with lineage columns last, ``run_id`` as INT."""
-    df = spark.read.parquet(path).drop(STREAM_COLUMN)
-    data = [c for c in df.columns if c not in LINEAGE_COLUMNS]
-    lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
-    return df.withColumn(RUN_COLUMN, F.col(RUN_COLUMN).cast("int")).select(*data, *lineage)
+    trips = stored_rows(spark, path)
+    return trips.withColumn(RUN_COLUMN, F.col(RUN_COLUMN).cast("int")).select(*_shown_columns(trips.columns))
+
+
+def replace_rows(
+    df: DataFrame | None,
+    path: str,
+    files: Iterable[SourceFile] = (),
+    replaced: Iterable[tuple] = (),
+) -> str | None:
+    """Add a batch to a trip table and hide what it replaces, both in one step.
+
+    ``df`` has the table's columns and may name each row's source file;
+    without it rows are only hidden. ``files`` are recorded as loaded.
+    ``replaced`` says what to hide (see :func:`martwright.sinks.load_log.hide`). Until the
+    last row is stored, readers see the table as it was, and a stop at any
+    point leaves it so. Returns the new batch's name.
+    """
+    spark = df.sparkSession if df is not None else SparkSession.active()
+    state, batch, entries = read_state(spark, path), None, list(replaced)
+    if df is not None:
+        batch = f"load-{uuid.uuid4().hex}"
+        stored = df if SOURCE_COLUMN in df.columns else df.withColumn(SOURCE_COLUMN, F.lit(None).cast("string"))
+        if table_exists(spark, path):
+            known = stored_rows(spark, path).drop(BATCH_COLUMN).schema
+            added = [field for field in to_storage_types(stored).schema if field.name not in known.names]
+            entries += [note(new_columns=True)] * bool(added)
+            stored = conform_to_schema(stored, T.StructType([*known, *added]))
+        else:
+            stored = to_storage_types(stored)
+        add_entries(spark, path, state.version + 1, [hide(batch)])
+        refresh_names(spark, path)
+        write_partitioned(stored.withColumn(BATCH_COLUMN, F.lit(batch)), path)
+        entries += [show(batch), *[show(batch, file) for file in files]]
+        state.version += 1
+    add_entries(spark, path, state.version + 1, entries)
+    refresh_names(spark, path)
+    return batch
+
+
+def merge_micro_batches(spark: SparkSession, path: str) -> str | None:
+    """Rewrite what a stream has stored in many small files, laid out for lookups.
+
+    Takes all micro-batches but the newest of each stream, which a restarted
+    stream may write once more. Every row keeps its values, lineage times
+    included. The new files take effect in one step (:func:`replace_rows`), so
+    a rewrite that stops midway loses and repeats no row. Returns the new
+    batch's name, or None if there is nothing to merge. The stream should be
+    stopped meanwhile.
+    """
+    rows = stored_rows(spark, path)
+    stream = F.regexp_extract(BATCH_COLUMN, r"^(.+)-\d{12}$", 1)
+    newest = rows.groupBy(stream.alias("stream")).agg(F.max(BATCH_COLUMN).alias("newest"), F.min(BATCH_COLUMN).alias("oldest"))
+    finished, replaced = F.lit(False), []
+    for found in newest.where("stream != '' AND oldest < newest").collect():
+        last = micro_batch(found.stream, int(found.newest.rpartition("-")[2]) - 1)
+        finished |= F.col(BATCH_COLUMN).between(found.oldest, last)
+        replaced.append(hide_up_to(last))
+    if not replaced:
+        return None
+    return replace_rows(rows.where(finished).drop(BATCH_COLUMN), path, replaced=replaced)
+
+
+def files_per_run(spark: SparkSession, path: str) -> DataFrame:
+    """``(run_id, files)``: how many data files hold the rows of each run."""
+    return stored_rows(spark, path).groupBy(F.col(RUN_COLUMN).cast("int").alias(RUN_COLUMN)).agg(
+        F.countDistinct("_metadata.file_path").alias("files")
+    )
 
 
 def create_empty_table(df: DataFrame, path: str) -> T.StructType:
@@ -182,7 +250,7 @@ def create_empty_table(df: DataFrame, path: str) -> T.StructType:
     ordered = stored.select(*[c for c in stored.columns if c != RUN_COLUMN], RUN_COLUMN)
     if table_exists(df.sparkSession, path):
         raise ValueError(f"there is already a table at {path}")
-    ordered.drop(RUN_COLUMN).limit(0).write.parquet(run_folder(path, 1))
+    ordered.drop(RUN_COLUMN).limit(0).write.parquet(f"{path.rstrip('/')}/{RUN_COLUMN}=1")
     return ordered.schema
 
 
@@ -246,24 +314,58 @@ def load_table(
     return LoadResult(created=True, path=path)
 
 
+def _make_way(spark: SparkSession, name: str) -> None:
+    """Drop an earlier view or external table of that name; their files stay where they are."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is not an external table; dropping it could delete its rows")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def publish_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Name the stored table at ``path`` in the catalog, so that any session can query it in SQL.
+    """Name the unpartitioned table at ``path`` in the catalog, so that any session can query it in SQL.
 
     An earlier table of that name gives way and its files stay where they are;
-    a managed table, whose files would go with its name, is refused.
-    Rows that are appended later to the folder show under the name once
-    ``REFRESH TABLE`` or a new session reads it.
+    a managed table, whose files would go with its name, is refused. For trip
+    tables see :func:`publish_trips`.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it could delete its rows")
-        spark.sql(f"DROP TABLE {name}")
+    _make_way(spark, name)
     spark.catalog.createTable(name, path, "parquet")
-    if RUN_COLUMN in spark.table(name).columns:
-        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def _view_of(spark: SparkSession, path: str) -> str:
+    state, columns = read_state(spark, path), stored_rows(spark, path).columns
+    shown = ", ".join(f"CAST({c} AS INT) AS {c}" if c == RUN_COLUMN else f"`{c}`" for c in _shown_columns(columns))
+    options = " WITH ('mergeSchema' = 'true')" if state.wider else ""
+    where = f" WHERE {state.visible_rows()}" if BATCH_COLUMN in columns else ""
+    return f"SELECT {shown} FROM parquet.`{path.replace('`', '``')}`{options}{where}"
+
+
+def publish_trips(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name the trip table at ``path`` in the catalog, so that any session can query it in SQL.
+
+    The name stands for a view of the folder, which Spark lists anew for each
+    query. So every session, also one that is open, sees rows that are appended
+    later, in new runs too. Loads that replace rows bring the view up to date
+    themselves. An earlier view or external table of that name gives way.
+    """
+    _make_way(spark, name)
+    spark.sql(f"CREATE VIEW {name} AS {_view_of(spark, path)}")
+    state = read_state(spark, path)
+    if BATCH_COLUMN in spark.read.parquet(path).columns and name not in state.names:
+        add_entries(spark, path, state.version + 1, [note(name=name)])
+    return spark.table(name)
+
+
+def refresh_names(spark: SparkSession, path: str) -> None:
+    """Let the names of a trip table show the rows that count now; each changes in one step."""
+    for name in sorted(read_state(spark, path).names):
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW":
+            spark.sql(f"ALTER VIEW {name} AS {_view_of(spark, path)}")
+
+
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """``(run_id, trip_rows)`` of a stored table, read back."""
     return (

@@ -23,7 +23,8 @@ from martwright.operators.cleaning import (
     resolve_pickup_column,
 )
 from martwright.operators.columns import lowercase_columns, to_storage_types
-from martwright.sinks.tables import STREAM_COLUMN, StreamTableError, takes_streams, write_partitioned
+from martwright.sinks.load_log import BATCH_COLUMN, SOURCE_COLUMN, micro_batch
+from martwright.sinks.tables import StreamTableError, has_batches, write_partitioned
 from martwright.workspace import table_exists
 
 
@@ -55,7 +56,7 @@ def store_micro_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:
         raise RuntimeError("micro-batches can only be stored from within a streaming query")
-    named = batch.withColumn(STREAM_COLUMN, F.lit(f"{query_id}-{batch_id}"))
+    named = batch.withColumns({SOURCE_COLUMN: F.lit(None).cast("string"), BATCH_COLUMN: F.lit(micro_batch(query_id, batch_id))})
     write_partitioned(named, table_path, mode="overwrite_runs")
 
 
@@ -71,7 +72,7 @@ def start_trip_ingest(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the stream ingest; with ``available_now`` it stops once all files are in."""
-    if table_exists(spark, table_path) and not takes_streams(spark, table_path):
+    if table_exists(spark, table_path) and not has_batches(spark, table_path):
         raise StreamTableError(f"{table_path} was not created by a stream and has no partitions for micro-batches")
     tagged = tag_trip_stream(read_trip_stream(spark, source, schema, max_files_per_trigger), source_type)
     writer = (

@@ -1,8 +1,8 @@
 """Trip marts kept up to date while trip files arrive.
 
 Each mart is a streaming aggregation whose running state lives in the
-checkpoint's state store; the whole, small result is rewritten to a Parquet
-folder after every micro-batch. A restart resumes from the last committed
+checkpoint's state store; the whole, small result replaces the last one in a
+Parquet folder after every micro-batch, in one step. A restart resumes from the last committed
 state, so no row is counted twice, and no watermark is set, so late pickups
 are never discarded.
 """
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.timestamps import sunday_based_weekday, wallclock_hour
 from martwright.operators.cleaning import drop_invalid_timestamps
 from martwright.operators.columns import lowercase_columns
+from martwright.sinks.files import replace_export
 from martwright.streaming.ingest import read_trip_stream
 
 YELLOW_PICKUP = "tpep_pickup_datetime"
@@ -44,7 +45,7 @@ def running_weekday_hour_counts(trips: DataFrame) -> DataFrame:
 
 def _overwrite_to(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        replace_export(batch, path, "parquet")
 
     return write
 

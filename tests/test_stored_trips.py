@@ -8,15 +8,16 @@ from martwright import jobs
 from martwright.sinks import tables
 
 
-def test_second_lookup_writes_nothing_and_names_reach_other_sessions(spark, sf0001, monkeypatch):
-    first = jobs.stored_trip_path(spark, sf0001)
-    monkeypatch.setattr(jobs, "store_trips", None)
-    assert jobs.stored_trip_path(spark, sf0001) == first
-    named = tables.publish_table(spark, "trips_by_name", first)
-    tables.publish_table(spark, "trips_by_name", first)
-    other = spark.newSession().sql("SELECT COUNT(*) AS n FROM trips_by_name WHERE payment_type = 1").head().n
-    assert other == named.where("payment_type = 1").count() > 0
-    spark.sql("DROP TABLE trips_by_name")
+def test_lookups_store_trips_once_and_follow_their_source(spark, sf0001, scratch, monkeypatch):
+    trips = spark.read.parquet(f"{sf0001}/yellow_trips.parquet").where("tpep_pickup_datetime IS NOT NULL").limit(499)
+    trips.coalesce(1).write.parquet(f"{scratch}/yellow_trips.parquet")
+    first = jobs.stored_trip_path(spark, scratch)
+    monkeypatch.setattr(tables, "write_partitioned", None)
+    assert jobs.stored_trip_path(spark, scratch) == first and jobs.stored_trips(spark, scratch).count() == 499
+    monkeypatch.undo()
+    trips.limit(299).write.mode("append").parquet(f"{scratch}/yellow_trips.parquet")
+    assert jobs.stored_trips(spark, scratch).count() == 798
+    assert sum(r.tip_count for r in jobs.run_vendor_tip_stats(spark, scratch).collect()) > 499
 
 
 def test_published_totals_and_green_tips(spark, sf0001):

@@ -111,17 +111,6 @@ def test_runs_touched_by_a_window():
     assert trip_lookups.runs_touched(datetime(2025, 1, 1), datetime(2025, 2, 1)) == list(range(1, 8))
 
 
-def test_run_batch_must_hold_one_run(spark, scratch):
-    path = os.path.join(scratch, "t")
-    batch = _batch(spark, runs=(2,))
-    tables.write_run(batch, path, 2)
-    assert _counts(spark, path) == {2: 5}
-    with pytest.raises(Exception, match="row outside run 3"):
-        tables.write_run(_batch(spark, runs=(2, 3)), path, 3)
-    tables.write_run(_batch(spark, runs=(2,), per_run=2), path, 2, mode="overwrite_runs")
-    assert _counts(spark, path) == {2: 2}
-
-
 def test_zone_lookup_leaves_most_files_alone(spark, scratch):
     """Each file's zone statistics cover a few zones only, and several tasks write."""
     path = os.path.join(scratch, "t")
