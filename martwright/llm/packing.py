@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from martwright.llm.frames import only
-from martwright.llm.tokenizer import byte_bpe
+from martwright.llm.tokenizer import token_ids
 
 #: Examples that a task holds while it packs them.
 OPEN_EXAMPLES = 2048
@@ -99,7 +99,7 @@ def pack_examples(
 
 def pack_documents(
     documents: DataFrame,
-    limits: Limits = Limits(segments=1024),
+    limits: Limits = Limits(),
     end_id: int = 0,
     tokenizer_path: str | None = None,
     id_column: str = "doc_id",
@@ -109,9 +109,9 @@ def pack_documents(
 
     All tokens bear loss. Full sequences are cut from a document first; what
     remains of the documents is packed by dot product, and when nothing fits
-    whole any more, a remainder is cut to fill the sequence. The last sequence of a
-    task is split into sequences of 512, 256, ... tokens, lengths that need no
-    padding, so no token is padded unless the segment limit binds.
+    whole any more, a remainder is cut to fill the sequence. A sequence that is full
+    of segments before it is full of tokens, and the last one of a task, are split
+    into sequences of 512, 256, ... tokens, lengths that need no padding.
 
     Returns one row per piece: the id, ``start`` (tokens of the document before
     it), ``length``, ``token_ids`` (little-endian unsigned 32-bit integers),
@@ -142,8 +142,7 @@ def pack_documents(
 
 
 def _token_ids(text: str | None, end_id: int, tokenizer_path: str | None) -> np.ndarray:
-    ids = byte_bpe(tokenizer_path).encode_to_numpy(text or "", allowed_special="all")
-    return np.append(ids, end_id).astype("<u4")
+    return np.append(token_ids(text or "", tokenizer_path), end_id).astype("<u4")
 
 
 class _Piece(NamedTuple):
@@ -192,15 +191,21 @@ class _Filler:
                 self.open.put(self.waiting[rest[at]], sizes[rest[at]])
                 rest = np.delete(rest, at)
             if self.open.left.min() < 1:
-                self._emit(self.open.members)
-                self.open = _Sequence(self.limits)
+                self._close()
         self.waiting = []
 
     def finish(self) -> None:
-        """Close the last sequence in lengths that are powers of two."""
+        """Place what is waiting and close the last sequence."""
         if self.waiting:
             self._pack()
+        self._close()
+
+    def _close(self) -> None:
+        """Hand on the open sequence: as it is when full, else in lengths that are powers of two."""
         members, total = self.open.members, sum(len(piece.ids) for piece in self.open.members)
+        if total == self.limits.tokens:
+            self._emit(members)
+            total = 0
         while total:
             length, part = 1 << (total.bit_length() - 1), []
             total -= length

@@ -23,6 +23,8 @@ from martwright.llm.words import byte_hasher, text_slices
 
 SLICE_BYTES = 4 << 20
 _FILTER_BITS = 22
+#: Words of more bytes than this share no prefixes worth a trie; each is split by itself.
+LONG_WORD = 1024
 
 
 class UnigramCounter:
@@ -43,6 +45,31 @@ class UnigramCounter:
 
     def counts(self, words: list[bytes]) -> np.ndarray:
         """The number of pieces in the best split of each word; of equal splits, the one with fewer pieces."""
+        long = {i: self._long_count(word) for i, word in enumerate(words) if len(word) > LONG_WORD}
+        result = self._trie_counts([b"" if i in long else word for i, word in enumerate(words)])
+        result[list(long)] = list(long.values())
+        return result
+
+    def _long_count(self, word: bytes) -> int:
+        """The same for one word: all pieces in it are found at once, then followed from left to right."""
+        hasher, found = byte_hasher(word), []
+        for length in self.lengths[self.lengths <= len(word)]:
+            end = np.arange(length, len(word) + 1)
+            hashes = hasher(end - length, end)
+            maybe = np.flatnonzero(self.filter[hashes & np.uint64((1 << _FILTER_BITS) - 1)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
+            known = self.hashes[at] == hashes[maybe]
+            found.append((end[maybe[known]], np.full(known.sum(), length), self.scores[at[known]]))
+        end, length, score = map(np.concatenate, zip(*found, strict=True))
+        by_end = np.argsort(end, kind="stable")
+        best, pieces = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
+        for e, n, s in zip(end[by_end].tolist(), length[by_end].tolist(), score[by_end].tolist(), strict=True):
+            total, count = best[e - n] + s, pieces[e - n] + 1
+            if total > best[e] or total == best[e] and count < pieces[e]:
+                best[e], pieces[e] = total, count
+        return pieces[-1]
+
+    def _trie_counts(self, words: list[bytes]) -> np.ndarray:
         order = sorted(range(len(words)), key=words.__getitem__)
         length = np.array([len(words[i]) for i in order], np.int64)
         data = b"".join([words[i] for i in order])

@@ -6,12 +6,13 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from martwright.llm.packing import Limits, pack_documents, pack_examples
-from martwright.llm.tokenizer import byte_bpe
+from martwright.llm.tokenizer import token_ids
 
 REFERENCE = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
@@ -20,7 +21,12 @@ REFERENCE = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_
 @given(st.text() | st.text(alphabet="a é'st1 \n\t  <|endoftext|>", max_size=60))
 def test_ids_are_those_of_the_vocabulary_file(text):
     expected = REFERENCE.encode(text, add_special_tokens=False).ids
-    assert byte_bpe().encode(text, allowed_special="all") == expected
+    assert token_ids(text).tolist() == expected
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + "\n" * 2_000_000 + "b", " \n" * 9_000 + " word" + " " * 20_001 + "<|endoftext|>" + "\n" * 10_001 + "\x1c"])
+def test_very_long_white_space(text):
+    assert token_ids(text).tolist() == REFERENCE.encode(text, add_special_tokens=False).ids
 
 
 def check_sequences(pieces, limits):
@@ -43,7 +49,7 @@ def test_documents_come_back_whole_without_padding(spark, rng):
     texts += [" ".join(rng.choices("alpha beta gamma Übung 12".split(), k=rng.randint(1, 900))) for _ in range(300)]
     df = spark.createDataFrame([(7, t, i) for i, t in enumerate(texts)], "length int, text string, doc_id long").repartition(3)
     pieces = pack_documents(df).collect()
-    assert check_sequences(pieces, Limits(segments=1024)) == 0
+    assert check_sequences(pieces, Limits()) == 0
     found = defaultdict(list)
     for piece in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert len(found[piece.doc_id]) == piece.start

@@ -34,6 +34,11 @@ def test_shared_prefixes_give_the_counts_of_single_words(rng):
         UnigramCounter({b"a": -1.0})
 
 
+def test_a_word_of_a_million_letters():
+    scores = {bytes([b]): -9.0 for b in range(256)} | {b"ab": -3.0, b"abab": -5.0}
+    assert UnigramCounter(scores).counts([b"ab" * 500_000, b"x"]).tolist() == [250_000, 1]
+
+
 def test_documents(spark, rng):
     scores = {piece: -math.log(rank + 2) for piece, rank in byte_vocabulary()[0].items()}
     words = "the training of models, 123 Übergröße naïve\n\n  don't antidisestablishment 世界".split(" ")
