@@ -113,7 +113,8 @@ def products_bought_together(orders: DataFrame, block: int = BASKET_BLOCK) -> Da
     """
     known = orders.where("user_id IS NOT NULL AND product_id IS NOT NULL")
     baskets = stored(known.select("user_id", "product_id").distinct(), "baskets")
-    blocks = baskets.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    # Aggregates are stored before rows meet them in a join: Spark splits the rows of a hot key only then.
+    blocks = stored(baskets.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")), "basket-blocks")
     cut = baskets.join(blocks, "user_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks").cast("int"))
     lower = cut.select(
         "user_id", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.col("product_id").alias("a")
@@ -127,7 +128,8 @@ def products_bought_together(orders: DataFrame, block: int = BASKET_BLOCK) -> Da
         .groupBy(F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("customers_both"))
     )
-    customers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = stored(pairs, "product-pairs")
+    customers = stored(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), "product-customers")
     return pairs.join(customers.toDF("product_a", "customers_a"), "product_a").join(
         customers.toDF("product_b", "customers_b"), "product_b"
     ).select("product_a", "product_b", "customers_both", "customers_a", "customers_b")

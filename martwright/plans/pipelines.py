@@ -38,7 +38,7 @@ from martwright.plans import trip_marts, trip_quality
 from martwright.plans.trip_marts import EXPORTED_MARTS
 from martwright.sinks.csv import export_csv
 from martwright.sinks.tables import EmptyBatchError, load_table
-from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files
+from martwright.sources.trip_files import Resolver, TripFile, locate_trip_files, read_linked_files
 from martwright.workspace import table_exists
 
 log = logging.getLogger(__name__)
@@ -196,7 +196,7 @@ def ingest_trips(
     Raises ``LookupError`` when no link is selected.
     """
     files = locate_trip_files(pages, kind, month, resolver)
-    trips = spark.read.parquet(*[f.path for f in files])
+    trips = read_linked_files(spark, [f.path for f in files])
     report = load_runs(
         spark, trips, files[0].source_type, table_path, mode=mode, runs=runs, clock=clock,
         layout=layout, label=f"{kind} {month}",
@@ -229,7 +229,7 @@ def ingest_month(
     located = {kind: locate_trip_files(pages, kind, month, resolver) for kind in kinds}
     reports = {}
     for kind, files in located.items():
-        trips = spark.read.parquet(*[f.path for f in files])
+        trips = read_linked_files(spark, [f.path for f in files])
         table = f"{warehouse.rstrip('/')}/{month_table_name(kind, month)}"
         report = load_runs(spark, trips, files[0].source_type, table, mode=mode, clock=clock, label=f"{kind} {month}")
         report.files = files

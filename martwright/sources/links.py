@@ -4,8 +4,8 @@ Pages are rows ``(page_id, html)``; every step below is a column expression
 evaluated inside the page's own task, so the work spreads with the number of
 pages and no page leaves its executor.
 
-Anchors are read the way an HTML parser reads them: comments and the raw
-text of ``script`` and ``style`` elements hold no tags; tag and attribute
+Anchors are read the way an HTML parser reads them: comments, declarations and
+the raw text of ``script`` and ``style`` elements hold no tags; tag and attribute
 names are case-insensitive; values may be double-quoted, single-quoted or
 bare; a quoted value may contain ``>`` and line breaks; character references
 in values are decoded.
@@ -25,11 +25,12 @@ from martwright.functions.text import html_unescape
 # text, so very long tags neither backtrack nor exhaust the regex engine's stack.
 _REST_OF_TAG = r"(?=[\s/>])(?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+"
 
-# The next piece of markup: a comment, a script or style with its text, an
-# anchor tag (group 1 is what follows its name), or any other tag. Taken from
+# The next piece of markup: a comment, a CDATA section, another declaration or
+# processing instruction, a script or style with its text, an anchor tag
+# (group 1 is what follows its name), or any other tag. Taken from
 # left to right, so that markup quoted inside another piece is part of that piece.
 MARKUP_PATTERN = (
-    r"(?is)<!--.*?(?:-->|$)"
+    r"(?is)<!--.*?(?:--!?>|$)|<!\[cdata\[.*?(?:\]\]>|$)|<(?:[!?]|/(?![a-z]))[^>]*+(?:>|$)"
     rf"|<script{_REST_OF_TAG}>.*?(?:</script\s*>|$)|<style{_REST_OF_TAG}>.*?(?:</style\s*>|$)"
     rf"|<a({_REST_OF_TAG})>|</?[a-z][^\s/>]*+{_REST_OF_TAG}>"
 )

@@ -73,15 +73,25 @@ def scan_trip_files(
     With ``source_type`` every row gets it. Without, each row is labelled by
     the file it came from: ``labelled`` when the file's path contains that
     word, else ``fallback``. A file that cannot be read raises; it never
-    yields an empty result.
+    yields an empty result. A single file keeps its column names and types;
+    several are read as one table (:func:`read_trip_files`), so that no column
+    of any is lost.
     """
     if not paths:
         raise ValueError("no trip files to read")
-    trips = spark.read.parquet(*paths)
+    trips = read_linked_files(spark, paths, file_column="__file")
+    path = F.col("__file")
     if source_type is not None:
-        return trips.withColumn("source_type", F.lit(source_type))
-    path = F.col("_metadata.file_path")
-    return trips.withColumn("source_type", F.when(path.contains(labelled), F.lit(labelled)).otherwise(F.lit(fallback)))
+        return trips.withColumn("source_type", F.lit(source_type)).drop("__file")
+    return trips.withColumn("source_type", F.when(path.contains(labelled), F.lit(labelled)).otherwise(F.lit(fallback))).drop("__file")
+
+
+def read_linked_files(spark: SparkSession, paths: list[str], file_column: str | None = None) -> DataFrame:
+    """One trip file as it is stored, or several as one table."""
+    if len(paths) > 1:
+        return read_trip_files(spark, paths, file_column)
+    trips = spark.read.parquet(*paths)
+    return trips.select("*", F.col("_metadata.file_path").alias(file_column)) if file_column else trips
 
 
 def _common_type(name: str, types: set[T.DataType]) -> T.DataType:

@@ -4,8 +4,8 @@ Jobs that store a table or export a file write below the cluster's shared
 scratch folder, the one named by ``spark.checkpoint.dir``. Each run takes a
 fresh, uniquely named folder, so runs never overwrite each other and nothing
 outside the run's own folder is touched. A session without that setting is
-only accepted in local mode, where a new temporary folder is set as the
-checkpoint folder.
+only accepted in local mode, where each application gets a new temporary
+folder.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+#: The temporary folder of each local application without a shared one.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared scratch folder of this session (``spark.checkpoint.dir``)."""
+    """The shared scratch folder of this session: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder.rstrip("/")
@@ -28,10 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder that every "
             "executor can reach before running jobs that store tables"
         )
-    folder = tempfile.mkdtemp(prefix="martwright-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[application] = tempfile.mkdtemp(prefix="martwright-")
+    return _LOCAL_FOLDERS[application]
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:

@@ -56,6 +56,10 @@ HARD_PAGES = [
     '<img alt="<a href=/no>"><a href="/a&apos;b&sol;c&period;d&amp">x</a>',
     '<a href="/q?a=1&copy=2&lt=3&amp;b=4&#x41;&#66;&notin;&nosuch;&notit;&ampx">x</a>',
     "<!-- <a href=/no> --><script>'<a href=/no>'</script><a href='/yes'>y</a><b><a\nhref=\"/two\">",
+    "<!-- a --!x><a href=/no>--><a href=/two>",
+    "<!DOCTYPE html><![CDATA[ x > <a href=/no> ]]><a href=/one><!bogus <a href=/no>><a href=/two>",
+    "<?php echo '<a href=/no>' ?><a href=/one></ <a href=/no>><a href=/two><![CDATA[ open <a href=/no>",
+    "<a href=/one><!-- open <a href=/no>",
 ]
 
 
@@ -64,6 +68,12 @@ def test_markup_inside_quotes_and_newer_references(spark):
     assert {page: found.get(page, []) for page, _ in enumerate(HARD_PAGES)} == {i: _parser_links(html) for i, html in enumerate(HARD_PAGES)}
 
 
+def test_a_comment_may_end_with_an_exclamation_mark(spark):
+    """As the HTML standard has it; the parser of some Python versions reads on."""
+    pages = spark.createDataFrame([(1, "<!-- a --!><a href=/one><!-- b --><a href=/two>")], "page_id int, html string")
+    assert _spark_links(spark, pages) == {1: ["/one", "/two"]}
+
+
 def test_edge_page_matches_parser(spark):
     pages = spark.createDataFrame([(1, EDGE_PAGE)], "page_id long, html string")
     assert _spark_links(spark, pages)[1] == _parser_links(EDGE_PAGE)

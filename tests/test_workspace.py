@@ -37,3 +37,12 @@ def test_cluster_session_without_shared_folder_is_refused():
 
 def test_missing_table_is_not_a_table(spark, scratch):
     assert not workspace.table_exists(spark, f"{scratch}/nothing-here")
+
+
+def test_local_session_without_a_shared_folder_stores_tables(spark, monkeypatch):
+    """A real session, with only that one setting hidden."""
+    setting = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *default: default[0] if key == "spark.checkpoint.dir" else setting(self, key, *default))
+    folder = workspace.shared_folder(spark)
+    assert folder == workspace.shared_folder(spark)
+    assert workspace.stored(spark.range(3), "t").count() == 3
