@@ -60,7 +60,8 @@ def near_duplicate_groups(
     named = distinct.join(components, F.col("first") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")
     )
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    # Stored, so that Spark can split the rows of a fingerprint that very many documents have.
+    return prints.join(stored(named, "named-fingerprints"), "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:

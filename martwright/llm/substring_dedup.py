@@ -77,7 +77,8 @@ def remove_repeated_passages(
 def _shared(hashes: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """The rows of ``asked`` (or ``hashes``) whose hash two documents have, with the ``first`` of these."""
     held = hashes.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return (hashes if asked is None else asked).select("id", "hash").join(held.select("hash", "first"), "hash")
+    # Stored, so that the hashes meet a plain table: Spark splits the rows of a common passage only then.
+    return (hashes if asked is None else asked).select("id", "hash").join(stored(held.select("hash", "first"), "shared"), "hash")
 
 
 def _windows(text: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

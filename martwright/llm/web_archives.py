@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm.frames import only, shuffle_partitions
+from martwright.workspace import stored
 
 RECORDS_PER_PACKAGE = 50_000
 BYTES_PER_PACKAGE = 1 << 30
@@ -61,7 +62,8 @@ def mark_revisits(records: DataFrame, least_bytes: int = 0) -> DataFrame:
     rows = rows.withColumn("payload", F.coalesce("payload", F.lit(b"").cast("binary")))
     rows = rows.withColumn("sha1", F.when(F.octet_length("payload") >= least_bytes, F.sha1("payload")))
     kept = rows.groupBy("sha1").agg(F.max("record_id").alias("kept"), F.count("sha1").alias("n")).where("n > 1")
-    rows = rows.join(kept.select("sha1", "kept"), "sha1", "left")
+    # Stored, so that the payloads meet a plain table: Spark splits the copies of a common page only then.
+    rows = rows.join(stored(kept.select("sha1", "kept"), "kept-payloads"), "sha1", "left")
     return rows.select("record_id", "target_uri", "payload", F.when(F.col("record_id") != F.col("kept"), F.col("kept")).alias("refers_to"))
 
 
@@ -193,6 +195,8 @@ def stored_members(file: pa.NativeFile) -> list[Member]:
         extra = directory[at + 46 + name_len : at + 46 + name_len + extra_len]
         packed, header = _zip64(extra, full, packed, header)
         at += 46 + name_len + extra_len + comment_len
+        if method and name.startswith(("archive/", "indexes/")):
+            raise ValueError(f"{name} is compressed; packages store their members")
         if method == 0:
             local_name, local_extra = struct.unpack("<2H", file.read_at(4, header + 26))
             members.append(Member(name, header + 30 + local_name + local_extra, packed))
