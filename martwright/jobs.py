@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import cleaning, columns
-from martwright.plans import combined_trips, customers, pipelines, shop, shop_database, trip_loads, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, fleet, pipelines, shop, shop_database, shop_planning, trip_loads, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sinks import csv, tables, views
 from martwright.sources import dumps, links, trip_files
 from martwright.workspace import fresh_location, read_table
@@ -157,6 +157,26 @@ def replace_view(spark, data_dir, name="users_born_after_1997", year=1997):
     return views.replace_view(spark, name, shop.users_born_after_sql(users, year))
 
 
+def allocate_stock(spark, data_dir):
+    """Units of stock that each order gets, first come first served, and those it lacks."""
+    return shop_planning.allocate_stock(_t(spark, data_dir, "shop_orders"), _t(spark, data_dir, "shop_products"))
+
+
+def customer_retention(spark, data_dir):
+    """Customers of each first month who order again in later months, and for how much."""
+    return shop_planning.customer_retention(_t(spark, data_dir, "shop_orders"))
+
+
+def complaint_words(spark, data_dir):
+    """Words that set the low-rated reviews of each product category apart."""
+    return shop_planning.complaint_words(_t(spark, data_dir, "shop_reviews"), _t(spark, data_dir, "shop_products"))
+
+
+def recommend_products(spark, data_dir):
+    """Ten new products for every customer, from what all customers ordered before 2020."""
+    return shop_planning.recommend_products(_t(spark, data_dir, "shop_orders"))
+
+
 # ---------------------------------------------------------------- dumps
 
 
@@ -331,6 +351,16 @@ def forecast_zone_demand(spark, data_dir):
     return zone_planning.forecast_zone_demand(_t(spark, data_dir, "yellow_trips"))
 
 
+def trips_in_progress(spark, data_dir):
+    """Most, fewest and mean yellow taxis under way in every hour of January 2025."""
+    return fleet.trips_in_progress(_t(spark, data_dir, "yellow_trips"))
+
+
+def predict_trip_duration(spark, data_dir):
+    """Predicted and actual seconds of the yellow trips from 25 January 2025 on."""
+    return fleet.predict_trip_duration(_t(spark, data_dir, "yellow_trips"))
+
+
 def repeated_trip_rows(spark, data_dir):
     """Yellow trip records that occur more than once, with their copies."""
     return trip_quality.repeated_trip_rows(_t(spark, data_dir, "yellow_trips"))

@@ -7,6 +7,7 @@ hour logic on the session zone shows up as a failure.
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -65,3 +66,8 @@ def odd_dir(data_root) -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def rng() -> random.Random:
+    return random.Random(7)

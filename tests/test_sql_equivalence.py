@@ -12,12 +12,16 @@ import pytest
 from helpers import as_bag, duckdb_rows
 from martwright import jobs
 from martwright.operators import cleaning, columns
-from martwright.plans import combined_trips, customers, pipelines, shop, trip_lookups, trip_marts, trip_quality, zone_planning
+from martwright.plans import combined_trips, customers, fleet, pipelines, shop, shop_planning, trip_lookups, trip_marts, trip_quality, zone_planning
 from martwright.sources import trip_files
 
 HOST = "mailhub.test"
 
 CASES = {
+    "trips_in_progress": (jobs.trips_in_progress, {}, fleet.TRIPS_IN_PROGRESS_SQL),
+    "allocate_stock": (jobs.allocate_stock, {}, shop_planning.ALLOCATE_STOCK_SQL),
+    "customer_retention": (jobs.customer_retention, {}, shop_planning.CUSTOMER_RETENTION_SQL),
+    "complaint_words": (jobs.complaint_words, {}, shop_planning.COMPLAINT_WORDS_SQL),
     "order_count": (jobs.order_count, {}, shop.ORDER_COUNT_SQL),
     "total_sales": (jobs.total_sales, {}, shop.TOTAL_SALES_SQL),
     "top_discounted_products": (jobs.top_discounted_products, {}, shop.TOP_DISCOUNTED_PRODUCTS_SQL),
