@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.chat_template import compile_template
+from martwright.llm.chat_template import Template, compile_template
 from martwright.llm.frames import only
 
 #: Strings that texts must not hold as they are: the marks of the template below and those that models commonly obey.
@@ -35,7 +37,7 @@ CHAT_TEMPLATE = """
 {%- endfor -%}
 """
 
-#: A conversation beyond this many characters is returned in several parts, cut between turns.
+#: Unless told otherwise, a conversation beyond this many characters is returned in several parts, cut between turns.
 PART_CHARACTERS = 1 << 20
 
 _PLAIN = re.compile("|".join(rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})" for c in CONTROL_STRINGS))
@@ -53,8 +55,8 @@ def unescape(text: str) -> str:
 
 
 @lru_cache(maxsize=16)
-def _compiled(template: str):
-    return compile_template(template, {"escape": escape})
+def _compiled(template: str) -> Template:
+    return compile_template(template, {"escape": escape, "trim": lambda text: (text or "").strip(), "length": lambda items: len(items or ())})
 
 
 def format_conversations(
@@ -64,16 +66,23 @@ def format_conversations(
     order_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
+    variables: Mapping[str, Any] = {},
+    part_characters: int | None = PART_CHARACTERS,
 ) -> DataFrame:
     """Render every conversation with a chat template.
 
-    The template sees ``messages``, dictionaries with ``role`` and ``text``, in
-    the order of ``order_column``, NULLs first, ties by role and text. A NULL
-    role or text is empty; repeated rows are repeated turns; rows with a NULL id
-    are one conversation. Returns ``part``, ``formatted`` and ``loss_spans``
-    (characters to learn, as start and end in that part) per conversation; a
-    very long one has several parts, next to each other in order, so that no
-    task holds it whole. Other columns are ignored.
+    The template sees ``variables`` (such as ``bos_token``) and ``messages``,
+    dictionaries with ``role`` and ``text``, also named ``content``, in the
+    order of ``order_column``, NULLs first, ties by role and text. A NULL role
+    or text is empty; repeated rows are repeated turns; rows with a NULL id are
+    one conversation. Filters are ``escape``, ``trim`` and ``length``.
+
+    Returns ``part``, ``formatted`` and ``loss_spans`` (characters to learn, as
+    start and end in that part) per conversation. One of more than
+    ``part_characters`` has several parts, next to each other in order, so that
+    no task holds it whole; with None, each conversation is one row. A template
+    that does more with ``messages`` than one ``for`` over it needs, and gets,
+    the whole conversation at once and one row. Other columns are ignored.
     """
     rows = only(turns, [id_column, order_column, role_column, text_column], ["id", "at", "role", "text"])
     id_type = rows.schema["id"].dataType.simpleString()
@@ -90,7 +99,7 @@ def format_conversations(
                 yield from batch.to_pylist()
 
         held, size = [], 0
-        for row in _parts(messages(), _compiled(template)):
+        for row in _parts(messages(), _compiled(template), variables, part_characters or math.inf):
             held.append(row)
             size += len(row[2])
             if size >= PART_CHARACTERS:
@@ -108,19 +117,22 @@ def _batch(rows: list[tuple], types: list[pa.DataType], names: list[str]) -> pa.
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
-def _parts(messages: Iterator[dict], render) -> Iterator[tuple]:
+def _parts(messages: Iterator[dict], render: Template, variables: Mapping[str, Any], most: float) -> Iterator[tuple]:
     """Rows ``(id, part, text, spans)``; a part may end wherever the template asks for another message."""
+    once = render.reads_once("messages")
     for id_, own in itertools.groupby(messages, key=lambda message: message["id"]):
         asked = [0]
 
         def counted(own=own, asked=asked) -> Iterator[dict]:
             for message in own:
                 asked[0] += 1
-                yield message
+                text = message["text"] or ""
+                yield {"role": message["role"] or "", "text": text, "content": text}
 
         part, text, spans, length, seen = 0, [], [], 0, 0
-        for piece, learnt in render({"messages": counted()}):
-            if asked[0] != seen and length >= PART_CHARACTERS:
+        turns = counted() if once else list(counted())
+        for piece, learnt in render({**variables, "messages": turns}):
+            if asked[0] != seen and length >= most:
                 yield id_, part, "".join(text), spans
                 part, text, spans, length = part + 1, [], [], 0
             seen = asked[0]

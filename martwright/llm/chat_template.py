@@ -4,12 +4,13 @@ Templates hold text, ``{{ expression }}`` and the statements ``for``, ``if`` /
 ``elif`` / ``else``, ``set`` and ``generation``, each closed by its ``end...``.
 ``generation`` marks the text that a model is to learn. ``{%-`` and ``-%}``
 strip white space before and after. Expressions have strings, integers, names,
-``a.b`` and ``a['b']``, ``+``, ``==``, ``!=``, ``and``, ``or``, ``not``,
-parentheses and filters (``value | escape``). Inside ``for``, ``loop.first``,
-``loop.last`` and ``loop.index0`` are known.
+``a.b``, ``a['b']``, ``a[0]`` and ``a[1:]``, ``+``, ``%``, ``==``, ``!=``,
+``in``, ``is defined``, ``and``, ``or``, ``not``, parentheses and filters
+(``value | escape``). Inside ``for``, ``loop.first``, ``loop.last`` and
+``loop.index0`` are known. A value that isn't there is empty text.
 
-Templates can't reach Python: values are looked up only in dictionaries, and
-only the filters that the caller passes can be called.
+Templates can't reach Python: values are looked up only in dictionaries and
+lists, and only the filters that the caller passes can be called.
 """
 
 from __future__ import annotations
@@ -23,27 +24,67 @@ Node = tuple
 Pieces = Iterator[tuple[str, bool]]
 
 _TAG = re.compile(r"\{%-?\s*(?P<statement>.*?)\s*-?%\}|\{\{-?\s*(?P<value>.*?)\s*-?\}\}", re.DOTALL)
-_TOKEN = re.compile(r"""\s*(?:(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<int>\d+)|(?P<name>\w+)|(?P<sign>==|!=|[+.\[\]()|]))""")
+_TOKEN = re.compile(r"""\s*(?:(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<int>-?\d+)|(?P<name>\w+)|(?P<sign>==|!=|[+%.:\[\]()|]))""")
 _ESCAPES = {"n": "\n", "t": "\t", "r": "\r"}
 _CONSTANTS = {"true": True, "false": False, "none": None}
-_OPERATORS = {"+": operator.add, "==": operator.eq, "!=": operator.ne}
+
+
+def _within(value: Any, container: Any) -> bool:
+    if isinstance(container, str):
+        return isinstance(value, str) and value in container
+    return isinstance(container, (dict, list)) and value in container
+
+
+_OPERATORS = {"+": operator.add, "%": lambda a, b: int(a) % int(b), "==": operator.eq, "!=": operator.ne, "in": _within}
 
 
 class TemplateError(ValueError):
     """The template is not in the language described above."""
 
 
-def compile_template(source: str, filters: Mapping[str, Callable[[Any], Any]] = {}) -> Callable[[Mapping[str, Any]], Pieces]:
-    """Compile a template to a function from its variables to pieces of text, each with whether it is to be learnt.
+class Template:
+    """A compiled template: a function from its variables to pieces of text, each with whether it is to be learnt."""
+
+    def __init__(self, tree: list[Node], filters: Mapping[str, Callable[[Any], Any]]):
+        self._tree, self._run = tree, _block(tree, filters)
+
+    def __call__(self, variables: Mapping[str, Any]) -> Pieces:
+        return self._run(dict(variables))
+
+    def reads_once(self, name: str) -> bool:
+        """Whether all that happens to a variable is one ``for`` over it, so that it may be an iterator."""
+        uses = _uses(self._tree, name)
+        return uses == 0 or uses == 1 and _looped_over(self._tree, name)
+
+
+def compile_template(source: str, filters: Mapping[str, Callable[[Any], Any]] = {}) -> Template:
+    """Compile a template.
 
     Pieces come one at a time, and ``for`` takes its items one at a time, so
-    conversations of any length can be rendered from an iterator.
+    a template that ``reads_once`` renders conversations of any length.
     """
     tags = _tags(source)
     body, end = _parse_block(tags, ())
     assert end is None
-    run = _block(_fold_block(body, filters), filters)
-    return lambda variables: run(dict(variables))
+    return Template(_fold_block(body, filters), filters)
+
+
+def _uses(part: Any, name: str) -> int:
+    """How often a part of the syntax tree names a variable."""
+    if part == ("name", name):
+        return 1
+    return sum(_uses(inner, name) for inner in part) if isinstance(part, (tuple, list)) else 0
+
+
+def _looped_over(nodes: list[Node], name: str) -> bool:
+    """Whether a ``for`` that isn't inside another goes over a variable."""
+    for kind, *parts in nodes:
+        if kind == "for" and parts[1] == ("name", name):
+            return True
+        bodies = [body for _, body in parts[0]] if kind == "if" else [parts[0]] if kind == "generation" else []
+        if any(_looped_over(body, name) for body in bodies):
+            return True
+    return False
 
 
 # Syntax tree
@@ -151,15 +192,27 @@ def _parse_not(tokens: _Tokens) -> Node:
     if tokens.take("not"):
         return ("not", _parse_not(tokens))
     node = _parse_sum(tokens)
-    while sign := tokens.take("==", "!="):
-        node = ("binary", sign, node, _parse_sum(tokens))
+    while sign := tokens.take("==", "!=", "in", "is"):
+        if sign == "is":
+            absent = tokens.take("not")
+            tokens.need("defined")
+            node = ("not", ("defined", node)) if absent else ("defined", node)
+        else:
+            node = ("binary", sign, node, _parse_sum(tokens))
     return node
 
 
 def _parse_sum(tokens: _Tokens) -> Node:
-    node = _parse_value(tokens)
+    node = _parse_remainder(tokens)
     while tokens.take("+"):
-        node = ("binary", "+", node, _parse_value(tokens))
+        node = ("binary", "+", node, _parse_remainder(tokens))
+    return node
+
+
+def _parse_remainder(tokens: _Tokens) -> Node:
+    node = _parse_value(tokens)
+    while tokens.take("%"):
+        node = ("binary", "%", node, _parse_value(tokens))
     return node
 
 
@@ -179,7 +232,14 @@ def _parse_value(tokens: _Tokens) -> Node:
             raise TemplateError(f"expected a value before {text or 'the end'}")
     while sign := tokens.take(".", "[", "|"):
         if sign == "[":
-            node = ("item", node, _parse_or(tokens))
+            start = ("constant", None) if tokens.take(":") else _parse_or(tokens)
+            if start == ("constant", None) or tokens.take(":"):
+                stop = ("constant", None) if tokens.take("]") else _parse_or(tokens)
+                node = ("slice", node, start, stop)
+                if stop == ("constant", None):
+                    continue
+            else:
+                node = ("item", node, start)
             tokens.need("]")
         else:
             kind, text = tokens.items.pop()
@@ -236,9 +296,15 @@ def _text(value: Any) -> str:
 
 
 def _item(container: Any, key: Any) -> Any:
+    if isinstance(container, list):
+        return container[key] if isinstance(key, int) and -len(container) <= key < len(container) else None
     return container.get(key) if isinstance(container, dict) else None
 
 
+def _slice(container: Any, start: Any, stop: Any) -> Any:
+    return container[start:stop] if isinstance(container, (list, str)) else None
+
+
 def _expression(node: Node, filters: Mapping[str, Callable]) -> Callable[[dict], Any]:
     kind, *parts = node
     if kind == "constant":
@@ -253,6 +319,12 @@ def _expression(node: Node, filters: Mapping[str, Callable]) -> Callable[[dict],
     if kind == "not":
         inner = _expression(parts[0], filters)
         return lambda scope: not inner(scope)
+    if kind == "defined":
+        inner = _expression(parts[0], filters)
+        return lambda scope: inner(scope) is not None
+    if kind == "slice":
+        whole, start, stop = (_expression(part, filters) for part in parts)
+        return lambda scope: _slice(whole(scope), start(scope), stop(scope))
     left, right = (_expression(part, filters) for part in parts[-2:])
     if kind == "and":
         return lambda scope: left(scope) and right(scope)
