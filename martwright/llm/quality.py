@@ -6,8 +6,11 @@ length one. A document is the mean of its words' vectors, how alike neighbouring
 words are, and its length. A network with one hidden layer turns that into a
 probability, whose temperature is fitted on labelled rows kept out of training.
 
-Words share a table of fixed size by their hash, so the vectors stay small
-enough to send to every task whatever the size of the vocabulary.
+The vectors stay small enough to send to every task whatever the size of the
+vocabulary: each word adds to one row, chosen by its hash, in each of several
+tables, and is read from the row that the fewest words of the corpus fell on.
+A word that is frequent enough to tell documents apart thus keeps a row nearly
+to itself, however many rare words there are.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ from pyspark.sql import functions as F
 from martwright.llm.frames import only
 from martwright.llm.words import all_words, text_slices
 
-#: Rows of the table of word vectors and the length of a vector.
-TABLE_BITS, DIMENSIONS = 15, 32
+#: Tables of word vectors, the rows of each and the length of a vector.
+TABLES, TABLE_BITS, DIMENSIONS = 3, 15, 32
+#: A row holds a vector and how many words of the corpus fell on it.
+_CELLS = DIMENSIONS + 1
 WINDOW = 2
 SLICE_BYTES = 2 << 20
 _BLOCK_ROWS = 1024
@@ -33,31 +38,65 @@ _BLOCK_ROWS = 1024
 _GROUPS = 64
 
 
-def _table_rows(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+class WordVectors(NamedTuple):
+    """Unit vectors of the rows of all tables, and the number of words that each row stands for."""
+
+    rows: np.ndarray
+    load: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The vectors of some words."""
+        best = _table_rows(hashes, 0)
+        for table in range(1, TABLES):
+            other = _table_rows(hashes, table)
+            best = np.where(self.load[other] < self.load[best], other, best)
+        return self.rows[best]
+
+
+def _table_rows(hashes: np.ndarray, table: int) -> np.ndarray:
+    """The row of each word in one of the tables, counted through all tables."""
+    bits = hashes << np.uint64(table * TABLE_BITS) >> np.uint64(64 - TABLE_BITS)
+    return bits.astype(np.int64) + (table << TABLE_BITS)
+
+
+def index_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the index vector of each word is 1 and where it is -1; it is 0 elsewhere."""
+    plus = (hashes % np.uint64(DIMENSIONS)).astype(np.int64)
+    apart = ((hashes >> np.uint64(8)) % np.uint64(DIMENSIONS - 1)).astype(np.int64) + 1
+    return plus, (plus + apart) % DIMENSIONS
 
 
 def context_sums(texts: pa.Array) -> np.ndarray:
-    """For each row of the table, the index vectors of the neighbours of its words, added up."""
-    size = (1 << TABLE_BITS) * DIMENSIONS
-    total = np.zeros(size, np.int64)
+    """For each row of the tables, the index vectors of the neighbours of its words, added up, and the number of its words."""
+    size = (1 << TABLE_BITS) * _CELLS
+    total = np.zeros(TABLES * size, np.int64)
     for part in text_slices(texts, SLICE_BYTES):
         words = all_words(part)
-        row = _table_rows(words.hash) * DIMENSIONS
-        for sign, shift in ((1, 0), (-1, 8)):
-            place = (words.hash >> np.uint64(shift)).astype(np.int64) % DIMENSIONS
-            at = []
-            for step in range(1, WINDOW + 1):
-                near = words.row[step:] == words.row[:-step]
-                at += [(row[step:] + place[:-step])[near], (row[:-step] + place[step:])[near]]
-            total += sign * np.bincount(np.concatenate(at), minlength=size)
+        near = [words.row[step:] == words.row[:-step] for step in range(1, WINDOW + 1)]
+        places = index_places(words.hash)
+        for table in range(TABLES):
+            row = (_table_rows(words.hash, table) - (table << TABLE_BITS)) * _CELLS
+            sums = total[table * size : (table + 1) * size]
+            sums += np.bincount(row + DIMENSIONS, minlength=size)
+            for sign, place in zip((1, -1), places, strict=True):
+                at = []
+                for step, same in enumerate(near, 1):
+                    at += [(row[step:] + place[:-step])[same], (row[:-step] + place[step:])[same]]
+                sums += sign * np.bincount(np.concatenate(at), minlength=size)
     return total
 
 
-def word_vectors(documents: DataFrame, text_column: str = "text") -> np.ndarray:
-    """The table of word vectors of all documents.
+def vectors_from(sums: np.ndarray) -> WordVectors:
+    """Word vectors from the context sums of all documents."""
+    table = sums.reshape(-1, _CELLS)
+    vectors = table[:, :DIMENSIONS].astype(np.float32)
+    return WordVectors(vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), table[:, DIMENSIONS].copy())
 
-    Each task adds up its own documents and sends one table; tables are added
+
+def word_vectors(documents: DataFrame, text_column: str = "text") -> WordVectors:
+    """The word vectors of all documents.
+
+    Each task adds up its own documents and sends its sums; these are added
     block by block in two rounds, a task holding one sum for each block it gets.
     """
     schema = "block int, part int, sums binary"
@@ -69,38 +108,48 @@ def word_vectors(documents: DataFrame, text_column: str = "text") -> np.ndarray:
             total = sums if total is None else total + sums
         if total is not None:
             part = TaskContext.get().partitionId() % _GROUPS
-            blocks = total.reshape(-1, _BLOCK_ROWS * DIMENSIONS)
+            blocks = total.reshape(-1, _BLOCK_ROWS * _CELLS)
             yield _blocks({(i, part): block for i, block in enumerate(blocks)})
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for block, part, sums in zip(*(batch[name] for name in ("block", "part", "sums")), strict=True):
-                key, values = (block.as_py(), part.as_py()), np.frombuffer(sums.as_buffer(), np.int64)
-                totals[key] = totals[key] + values if key in totals else values.copy()
+                key, values = (block.as_py(), part.as_py()), _unpacked(sums.as_buffer())
+                totals[key] = totals[key] + values if key in totals else values
         if totals:
             yield _blocks(totals)
 
     partial = only(documents, [text_column], ["text"]).mapInArrow(own, schema)
     grouped = partial.repartition("block", "part").mapInArrow(added, schema).withColumn("part", F.lit(0))
-    table = np.zeros((1 << TABLE_BITS, DIMENSIONS))
-    for row in grouped.repartition("block").mapInArrow(added, schema).collect():
-        table[row.block * _BLOCK_ROWS : (row.block + 1) * _BLOCK_ROWS] = np.frombuffer(row.sums, np.int64).reshape(-1, DIMENSIONS)
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    total = np.zeros((TABLES << TABLE_BITS) * _CELLS, np.int64)
+    for row in grouped.repartition("block").mapInArrow(added, schema).toLocalIterator():
+        total[row.block * _BLOCK_ROWS * _CELLS :][: _BLOCK_ROWS * _CELLS] = _unpacked(row.sums)
+    return vectors_from(total)
 
 
 def _blocks(sums: dict[tuple[int, int], np.ndarray]) -> pa.RecordBatch:
     block, part = (pa.array(column, pa.int32()) for column in zip(*sums, strict=True))
-    return pa.record_batch([block, part, pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["block", "part", "sums"])
+    return pa.record_batch([block, part, pa.array([_packed(s) for s in sums.values()], pa.binary())], names=["block", "part", "sums"])
+
+
+def _packed(sums: np.ndarray) -> bytes:
+    """One block of sums in the shortest integers that hold them."""
+    most = np.abs(sums).max()
+    return sums.astype(next(kind for kind in (np.int8, np.int16, np.int32, np.int64) if most <= np.iinfo(kind).max)).tobytes()
+
+
+def _unpacked(sums: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(sums, f"i{len(sums) // (_BLOCK_ROWS * _CELLS)}").astype(np.int64)
 
 
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pooled(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
     """What the network sees of each text; zeros for a text without words."""
     found, done = np.zeros((len(texts), DIMENSIONS + 2), np.float32), 0
     for part in text_slices(texts, SLICE_BYTES // 2):
         words = all_words(part)
         if len(words.row):
-            own = vectors[_table_rows(words.hash)]
+            own = vectors.of(words.hash)
             start = np.flatnonzero(np.diff(words.row, prepend=-1))
             count = np.diff(start, append=len(words.row))
             alike = np.zeros(len(own), np.float32)
@@ -187,7 +236,7 @@ def _best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 class QualityModel(NamedTuple):
     """Word vectors and a network that together score texts."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
 
     def score(self, text: Column | str) -> Column:

@@ -10,18 +10,51 @@ from martwright.llm import quality
 
 def test_context_sums_add_up_neighbours():
     texts = ["a b c a", None, "", "b", "c  d\na"]
-    total = np.zeros((1 << quality.TABLE_BITS, quality.DIMENSIONS), int)
+    total = np.zeros((quality.TABLES << quality.TABLE_BITS, quality.DIMENSIONS + 1), int)
     for text in texts:
         words = quality.all_words(pa.array([text], pa.string())).hash
+        plus, minus = quality.index_places(words)
         for i, word in enumerate(words):
-            for j in range(max(0, i - quality.WINDOW), min(len(words), i + quality.WINDOW + 1)):
-                if j != i:
-                    row = total[int(word) >> (64 - quality.TABLE_BITS)]
-                    row[int(words[j]) % quality.DIMENSIONS] += 1
-                    row[(int(words[j]) >> 8) % quality.DIMENSIONS] -= 1
+            bits = f"{int(word):064b}"
+            for table in range(quality.TABLES):
+                own = bits[table * quality.TABLE_BITS : (table + 1) * quality.TABLE_BITS]
+                row = total[(table << quality.TABLE_BITS) + int(own, 2)]
+                row[-1] += 1
+                for j in range(max(0, i - quality.WINDOW), min(len(words), i + quality.WINDOW + 1)):
+                    if j != i:
+                        row[plus[j]] += 1
+                        row[minus[j]] -= 1
     assert np.array_equal(quality.context_sums(pa.array(texts)).reshape(total.shape), total)
 
 
+def test_index_vectors_are_never_zero():
+    plus, minus = quality.index_places(np.random.default_rng(0).integers(0, 1 << 63, 10_000, np.uint64))
+    assert (plus != minus).all() and set(plus) == set(minus) == set(range(quality.DIMENSIONS))
+
+
+def test_sums_of_any_size_survive_packing():
+    for most in (1, 127, 128, 40_000, 1 << 40):
+        sums = np.zeros(quality._BLOCK_ROWS * (quality.DIMENSIONS + 1), np.int64)
+        sums[:2] = most, -most
+        assert np.array_equal(quality._unpacked(quality._packed(sums)), sums)
+
+
+def test_a_vocabulary_far_larger_than_the_tables(monkeypatch):
+    """Half the words of every text stand nowhere else: 120 words for every row of a table."""
+    monkeypatch.setattr(quality, "TABLE_BITS", 10)
+    draw = np.random.default_rng(3)
+    labels = np.arange(4000) % 2
+    texts = []
+    for i, label in enumerate(labels):
+        words = [f"{'good' if (draw.random() < 0.8) == label else 'bad'}{k}" for k in draw.integers(0, 200, 30)]
+        texts.append(" ".join(draw.permutation(words + [f"only{i}x{k}" for k in range(30)])))
+    vectors = quality.vectors_from(quality.context_sums(pa.array(texts)))
+    inputs = quality.pooled(pa.array(texts), vectors).astype(float)
+    network = quality.train_network(inputs[:3000], labels[:3000].astype(float))
+    right = (network.probabilities(inputs[3000:]) >= 0.5) == labels[3000:]
+    assert right.mean() > 0.96
+
+
 def test_held_out_documents_are_told_apart(spark, rng):
     good = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 5))) for _ in range(300)]
     bad = [word.upper() + "!!" for word in good[:150]]
