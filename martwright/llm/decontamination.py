@@ -10,8 +10,7 @@ index holds only stretches of phrase words long enough for the shortest phrase.
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,11 +20,12 @@ from pyspark.sql import functions as F
 
 from martwright.llm.frames import only
 from martwright.llm.words import NOT_ALPHANUMERIC, Words, all_words, text_slices
+from martwright.workspace import stored
 
 SHARD_BYTES = 8 << 20
 SAMPLE_EVERY = 8
-#: Benchmark items whose phrases are searched in one pass over the documents.
-ITEMS_PER_PASS = 20_000
+#: Characters of benchmark items whose phrases are searched in one pass over the documents.
+CHARS_PER_PASS = 16 << 20
 _FILTER_BITS = 20
 
 _HITS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<first:bigint,last:bigint>>>"
@@ -40,46 +40,66 @@ _HITS_TYPE = pa.struct(
 )
 
 
-def benchmark_search(
-    benchmark: DataFrame, phrase_words: int = 13, item_column: str = "item_id", text_column: str = "text"
-) -> Callable[[Column | str], Column]:
-    """A function from a text column to what it repeats of the benchmark.
+def with_benchmark_hits(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    phrase_words: int = 13,
+    hits_column: str = "benchmark_hits",
+    text_column: str = "text",
+    item_column: str = "item_id",
+    item_text_column: str = "text",
+) -> DataFrame:
+    """The documents with a further column that says what their texts repeat of the benchmark.
 
-    The column that it returns has ``n_words``, ``n_hit`` (words inside any
-    occurrence of a phrase), ``items`` (the ids of the items with a phrase here,
-    as sorted distinct strings) and ``spans`` (the merged occurrences as first
-    and last word, counted from 0).
+    That column has ``n_words``, ``n_hit`` (words inside any occurrence of a
+    phrase), ``items`` (the ids of the items with a phrase here, as sorted
+    distinct strings) and ``spans`` (the merged occurrences as first and last
+    word, counted from 0). It replaces a column of the same name.
 
     Words are runs of digits, letters a-z (A-Z count as these) and non-ASCII
     characters. An item with fewer words than a phrase is one phrase; one
     without words has none. NULL and empty texts have no words. An item with a
-    NULL id counts in ``n_hit`` only. The benchmark may be of any size: its
-    items are searched some thousands at a time, each time in all texts.
-    """
-    items = only(benchmark, [item_column, text_column], ["item", "text"]).toLocalIterator()
-    passes = itertools.batched(items, ITEMS_PER_PASS)
-    searches = [_Search(rows, phrase_words) for rows in itertools.chain([next(passes, ())], passes)]
+    NULL id counts in ``n_hit`` only.
 
-    def search(text: Column | str) -> Column:
-        found = F.arrow_udf(searches[0].first, _HITS)(text)
-        for more in searches[1:]:
-            found = F.arrow_udf(more.further, _HITS)(text, found)
-        return found
-
-    return search
+    The benchmark may be of any size: a block of its items is searched at a
+    time, and the documents are stored with what was found before the next
+    block is read. A usual benchmark is one block, and nothing is stored.
+    """
+    items = only(benchmark, [item_column, item_text_column], ["item", "text"])
+    found = None
+    for rows in _blocks_of(items.toLocalIterator(), CHARS_PER_PASS):
+        search = _Search(rows, phrase_words)
+        if found is None:
+            found = documents.withColumn(hits_column, F.arrow_udf(search.first, _HITS)(text_column))
+        else:
+            found = stored(found, "benchmark-hits").withColumn(hits_column, F.arrow_udf(search.further, _HITS)(text_column, hits_column))
+    return found
+
+
+def _blocks_of(items: Iterable, most_chars: int) -> Iterator[list]:
+    """The items in lists of at most so many characters of text, or of one longer item; one empty list if there are none."""
+    block, chars = [], 0
+    for item in items:
+        # An id and a row take memory too.
+        own = len(item.text or "") + 100
+        if block and chars + own > most_chars:
+            yield block
+            block, chars = [], 0
+        block.append(item)
+        chars += own
+    yield block
 
 
 def benchmark_hits(
     documents: DataFrame, benchmark: DataFrame, phrase_words: int = 13, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row per document: its id and the fields that ``benchmark_search`` finds for its text.
+    """One row per document: its id and the fields that ``with_benchmark_hits`` finds for its text.
 
     Rows with NULL or repeated ids are judged one by one. Other columns are ignored.
     """
-    search = benchmark_search(benchmark, phrase_words)
-    return only(documents, [id_column, text_column], [id_column, "__text"]).select(id_column, search("__text").alias("__hits")).select(
-        id_column, "__hits.*"
-    )
+    texts = only(documents, [id_column, text_column], [id_column, "__text"])
+    hits = with_benchmark_hits(texts, benchmark, phrase_words, "__hits", "__text")
+    return hits.select(id_column, "__hits.*")
 
 
 def contaminated(hits: Column, least_share: int = 20) -> Column:

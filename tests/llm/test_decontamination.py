@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from martwright.llm import decontamination
 from martwright.llm.decontamination import FullTextIndex, benchmark_hits
@@ -29,9 +30,9 @@ def by_hand(text, benchmark, n):
     return len(own), len(hit), sorted(items), hit
 
 
-@pytest.mark.parametrize("per_pass", [3, 20_000])
-def test_matches_a_search_by_words(spark, rng, monkeypatch, per_pass):
-    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", per_pass)
+@pytest.mark.parametrize("chars_per_pass", [500, decontamination.CHARS_PER_PASS])
+def test_matches_a_search_by_words(spark, rng, monkeypatch, chars_per_pass):
+    monkeypatch.setattr(decontamination, "CHARS_PER_PASS", chars_per_pass)
     vocabulary = "a b c É D e5 x".split()
     benchmark = [(i, " ".join(rng.choices(vocabulary[:5], k=rng.randint(5, 12)))) for i in range(12)]
     benchmark += [(20, "x, x"), (21, None), (22, "!"), (None, "a a a a a"), (3, "b b b b b b b")]
@@ -51,6 +52,13 @@ def test_matches_a_search_by_words(spark, rng, monkeypatch, per_pass):
     assert {r.n_hit for r in benchmark_hits(df, items.where("false")).collect()} == {0}
 
 
+def test_blocks_hold_every_item_once():
+    items = [Row(item=i, text="x" * n) for i, n in enumerate([10, 900, 0, 50, 50, 2000, 1])] + [Row(item=None, text=None)]
+    blocks = list(decontamination._blocks_of(items, 500))
+    assert [len(block) for block in blocks] == [1, 1, 3, 1, 2] and sum(blocks, []) == items
+    assert list(decontamination._blocks_of([], 500)) == [[]]
+
+
 def test_index_finds_every_position():
     draw = np.random.default_rng(1)
     for _ in range(50):
