@@ -96,6 +96,8 @@ _EVIDENCE = re.compile(r"[0-9@]\S*")
 _SPACED_DOMAIN = r"\s?(?:[\w-]+(?:\.[\w-]+)+|[\w-]+(?:\s\.\s?[\w-]+)+)"
 _AFTER_AT = re.compile(_SPACED_DOMAIN)
 _ADDRESS = re.compile(r"(?<![\w.%+-])[\w.%+-]++\s?@" + _SPACED_DOMAIN)
+#: Digits and what may stand between them.
+_NUMBERS = re.compile(r"[0-9\s().+/-]*")
 _SPACED_IP = re.compile(r"[0-9]{1,3}(\s?\.\s?[0-9]{1,3}){3}")
 #: One of these is in every secret word; looking for them first spares most texts the slower search.
 _SECRET_HINTS = ("pass", "pwd", "secret", "token", "key")
@@ -161,7 +163,7 @@ def span_features(text: str, start: int, end: int, address: bool = False, value:
     """
     span, before = text[start:end], text[max(0, start - 20) : start]
     digits = _digits(span)
-    only_numbers = not re.search(r"[^0-9\s().+/-]", span)
+    only_numbers = bool(_NUMBERS.fullmatch(span))
     parts = re.findall("[0-9]+", span)
     shapes = (
         address,
@@ -203,11 +205,16 @@ def _candidates(text: str, start: int, end: int, values: dict[int, _Value]) -> _
     tokens = [token.span() for token in _TOKEN.finditer(text, start, end)]
     addresses = dict(address.span() for address in _ADDRESS.finditer(text, start, end))
     ends = {token[1]: j for j, token in enumerate(tokens, 1)} if addresses or values else {}
+    # Apart from addresses and values, a span is one long token or numbers throughout.
+    numbers = [0] * (len(tokens) + 1)
+    for i in range(len(tokens) - 1, -1, -1):
+        if _NUMBERS.fullmatch(text, *tokens[i]):
+            numbers[i] = min(numbers[i + 1] + 1, MAX_TOKENS)
     spans, features = [], []
-    for i, (first, _) in enumerate(tokens):
+    for i, (first, last) in enumerate(tokens):
         value = values.get(first)
         address_end, value_end = ends.get(addresses.get(first)), ends.get(value.end) if value else None
-        for j in sorted({*range(i + 1, min(i + MAX_TOKENS, len(tokens)) + 1), address_end or i + 1, value_end or i + 1}):
+        for j in sorted({*range(i + 1, i + (numbers[i] or last - first >= 12) + 1), address_end, value_end} - {None}):
             found = span_features(text, first, tokens[j - 1][1], j == address_end, value if j == value_end else None)
             if found is not None:
                 spans.append((i, j))
@@ -336,7 +343,7 @@ def _evident_stretches(text: str) -> Iterator[tuple[int, int]]:
                 yield start, end
         if found:
             start, end = found.span()
-            while start and not text[start - 1].isspace() and start > found.start() - 400:
+            while start and not text[start - 1].isspace():
                 start -= 1
 
 
@@ -359,7 +366,7 @@ def field_spans(text: str, weights: np.ndarray) -> list[Span]:
     for start, end in _stretches(text, values):
         lo = max(done, start - 12)
         at = text.rfind("@", start, end)
-        while lo > max(done, start - 400) and (text[lo - 1].isalnum() or at >= 0 and text[lo - 1] in _LOCAL):
+        while lo > done and (text[lo - 1].isalnum() or at >= 0 and text[lo - 1] in _LOCAL):
             lo -= 1
         domain = _AFTER_AT.match(text, at + 1) if at >= 0 else None
         hi = max(end, domain.end()) if domain else end

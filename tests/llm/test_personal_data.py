@@ -107,3 +107,12 @@ def test_columns(spark):
     assert [tuple(s) for s in rows[3].spans] == [("card", 2, 21, True), ("secret", 35, 53, False)]
     assert rows[4].masked == "x " * 40_000 + "[IP]"
     assert df.where("false").select(pd_.personal_data("text")).collect() == []
+
+
+def test_very_long_words_are_searched_whole():
+    """Words of up to a million characters, made up, with and without something to find at their end."""
+    weights = pd_.trained_weights()
+    long = "ab+/" * 50_000
+    assert pd_.all_spans(long + "12", weights) == pd_.all_spans("é" * 1_000_000 + "1", weights) == []
+    found = pd_.all_spans(f"{'a.' * 400}b@example.com {long}1 password=Summer2024!", weights)
+    assert [(span.kind, span.end - span.start) for span in found] == [("email", 813), ("secret", 11)]
