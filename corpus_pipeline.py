@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.decontamination import benchmark_search, contaminated
+from martwright.llm.decontamination import contaminated, with_benchmark_hits
 from martwright.llm.packing import pack_documents
 from martwright.llm.personal_data import without_personal_data
 from martwright.llm.quality import train_quality_model
@@ -40,8 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats 13 words in a row of a benchmark item."""
-    search = benchmark_search(read_table(spark, sf_dir, "benchmark"), phrase_words=13)
-    return docs.where(~contaminated(search("text")))
+    found = with_benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), phrase_words=13, hits_column="__hits")
+    return found.where(~contaminated(found["__hits"])).drop("__hits")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
