@@ -33,6 +33,8 @@ SLICE_BYTES = 1 << 23
 BLOCK_TERMS = 1 << 20
 #: The share of documents, those with the longest vectors, that set the first scores to beat.
 FIRST_SEARCHED = 1 / 64
+#: Terms in at least this share of a bucket's documents are common; so many of them, at most, get an impact for every document.
+COMMON, MOST_COMMON = 1 / 16, 1024
 
 
 class Queries(NamedTuple):
@@ -184,6 +186,22 @@ class _Bucket:
         present = np.flatnonzero(np.diff(self.edges))
         if len(present):
             self.most[present] = np.maximum.reduceat(self.impacts, self.edges[present])
+        held = np.diff(self.edges)
+        common = np.flatnonzero(held >= max(1, COMMON * len(self.lengths)))
+        common = common[np.argsort(-held[common], kind="stable")[:MOST_COMMON]]
+        self.common = {term: np.zeros(len(self.lengths), np.int64) for term in common.tolist()}
+        for term, impacts in self.common.items():
+            at = slice(self.edges[term], self.edges[term + 1])
+            impacts[self.rows[at]] = self.impacts[at]
+
+    def _add(self, terms: np.ndarray, score: np.ndarray) -> None:
+        """Add the impacts of the terms to the documents' scores; for common terms a plain sum is much faster."""
+        for term in terms.tolist():
+            if term in self.common:
+                score += self.common[term]
+            else:
+                lo, hi = self.edges[term], self.edges[term + 1]
+                score[self.rows[lo:hi]] += self.impacts[lo:hi]
 
     def scores(self, terms: np.ndarray, to_beat: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents that score ``to_beat`` or more, and their scores."""
@@ -195,18 +213,13 @@ class _Bucket:
         if not reach or within[-1] < to_beat:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         few = int(np.searchsorted(within, to_beat, "left"))
-        least, needed = terms[:few], terms[few:]
         score = np.zeros(len(self.lengths), np.int64)
-        for term in needed:
-            lo, hi = self.edges[term], self.edges[term + 1]
-            score[self.rows[lo:hi]] += self.impacts[lo:hi]
+        self._add(terms[few:], score)
         left = within[few - 1] if few else 0
         rows = np.flatnonzero((score[:reach] > 0) & (score[:reach] + left >= to_beat))
+        if len(rows):
+            self._add(terms[:few], score)
         exact = score[rows]
-        for term in least:
-            held, impacts = self.rows[self.edges[term] : self.edges[term + 1]], self.impacts[self.edges[term] : self.edges[term + 1]]
-            at = np.minimum(np.searchsorted(held, rows), len(held) - 1)
-            exact += np.where(held[at] == rows, impacts[at], 0)
         good = exact >= to_beat
         return rows[good], exact[good]
 
@@ -220,6 +233,9 @@ def _search(batches: Iterator[pa.RecordBatch], queries: Queries, to_beat: np.nda
         for query, terms in enumerate(queries.terms):
             rows, scores = bucket.scores(terms, to_beat[query])
             if len(rows):
+                if len(rows) > top:
+                    good = scores >= np.partition(scores, -top)[-top]
+                    rows, scores = rows[good], scores[good]
                 found = pa.table({"id": batch["id"].take(pa.array(rows)), "score": scores})
                 found = pa.concat_tables([best[query], found]) if query in best else found
                 order = pc.sort_indices(found, [("score", "descending"), ("id", "ascending")], null_placement="at_start")

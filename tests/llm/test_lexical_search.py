@@ -44,3 +44,12 @@ def test_matches_scores_of_all_documents(spark, rng, monkeypatch, block_terms):
     assert Counter(tuple(r) for r in got.collect()) == slow_search(documents, queries, 7)
     assert search_documents(docs.where("false"), asked).collect() == []
     assert search_documents(docs, asked.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("most_common", [0, 3, 1024])
+def test_sums_of_common_and_rare_terms_agree(spark, rng, monkeypatch, most_common):
+    monkeypatch.setattr(module, "MOST_COMMON", most_common)
+    text = lambda n: " ".join(f"t{int(200 * rng.random() ** 4)}" for _ in range(n))
+    documents, queries = [(i, text(rng.choice([3, 40]))) for i in range(500)], [(i, text(15)) for i in range(40)]
+    got = search_documents(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(queries, "item_id long, text string"), top=5)
+    assert Counter(tuple(r) for r in got.collect()) == slow_search(documents, queries, 5)
