@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from martwright.workspace import stored
 
 DEFAULT_CHUNK = 1 << 12
+#: Chunks of copies that one task expands in order.
+CHUNKS_PER_TASK = 1 << 12
 
 
 def running_totals(
@@ -80,7 +82,9 @@ def number_within_groups(
     )
 
 
-def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK, copy_index: str | None = None) -> DataFrame:
+def replicate_rows(
+    df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK, copy_index: str | None = None, order: Sequence[str | Column] = ()
+) -> DataFrame:
     """Repeat every row ``times`` times (rows with 0 or NULL vanish), dropping ``times``.
 
     Equivalent to an inner join with a side holding ``times`` matching rows,
@@ -88,14 +92,22 @@ def replicate_rows(df: DataFrame, times: str, chunk: int = DEFAULT_CHUNK, copy_i
     most ``chunk`` copies; the chunks are spread over tasks by a round-robin
     shuffle, then expanded; so a row repeated a billion times is spread over
     the cluster and no array grows past ``chunk`` entries. ``copy_index``
-    names an optional output column numbering each row's copies from 0, a
-    tiebreaker that lets a later sort split one row's copies over ranges.
+    names an optional output column numbering each row's copies from 0.
+
+    With ``order`` the result is sorted by it. The chunks are sorted, and
+    expanded where they lie, so copies are never shuffled. Each task gets about
+    :data:`CHUNKS_PER_TASK` chunks, however many copies there are in all.
     """
     n = F.col(times)
     chunks = df.filter(n > 0).withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), ((n - 1) / F.lit(chunk)).cast("long")))
     )
-    spread = chunks.hint("rebalance")
+    if order:
+        chunks = stored(chunks, "chunks-of-copies")
+        tasks = -(-chunks.count() // CHUNKS_PER_TASK)
+        spread = chunks.repartitionByRange(max(1, tasks), *order, "__chunk").sortWithinPartitions(*order, "__chunk")
+    else:
+        spread = chunks.hint("rebalance")
     copies = F.least(F.lit(chunk).cast("long"), n - F.col("__chunk") * F.lit(chunk))
     expanded = spread.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
     if copy_index:

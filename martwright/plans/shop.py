@@ -141,6 +141,10 @@ ORDER BY r.created_at DESC NULLS FIRST
 """
 
 
+#: Copies of a review that a task makes in one go; a review with more may be shared by tasks.
+COPIES_AT_ONCE = 1 << 10
+
+
 def low_rated_reviews(
     reviews: DataFrame,
     orders: DataFrame,
@@ -156,10 +160,9 @@ def low_rated_reviews(
     without orders contributes nothing. Instead of joining reviews to raw
     orders, which would put every (review, order) pair of a popular product
     in one task, orders are counted per product and each review is
-    replicated that many times by :func:`replicate_rows`; the final sort
-    breaks ties by copy number, so the copies of one review can be spread
-    over sort ranges. With ``fan_out=False`` each review appears once if its
-    product has an order.
+    replicated that many times by :func:`replicate_rows`, which sorts the
+    reviews before it repeats them: pairs are never shuffled. With
+    ``fan_out=False`` each review appears once if its product has an order.
     """
     in_category = products.filter(F.col("category") == category).select(
         F.col("id").alias("product_id"), F.col("category").alias("product_category")
@@ -171,11 +174,8 @@ def low_rated_reviews(
     # Stored, so that the reviews meet a plain table: Spark splits the reviews of a popular product only then.
     wanted = stored(in_category.join(ordered, "product_id", "inner"), "ordered-products")
     matched = low.join(wanted, "product_id", "inner")
-    if fan_out:
-        matched = replicate_rows(matched, "__orders", copy_index="__copy_index")
-    else:
-        matched = matched.withColumn("__copy_index", F.lit(0))
-    ordered_rows = matched.orderBy(F.col("created_at").desc_nulls_first(), "id", F.col("__copy_index"))
+    newest_first = [F.col("created_at").desc_nulls_first(), F.col("id")]
+    ordered_rows = replicate_rows(matched, "__orders", chunk=COPIES_AT_ONCE, order=newest_first) if fan_out else matched.orderBy(*newest_first)
     return ordered_rows.select("created_at", "body", "rating", "product_category")
 
 

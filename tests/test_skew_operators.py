@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from martwright.operators import skew
 from martwright.operators.skew import number_within_groups, replicate_rows, running_totals
 
 
@@ -83,3 +84,14 @@ def test_running_totals_match_a_plain_window(spark, uncoalesced, keys):
     plain = df.select("*", F.sum("amount").over(running).alias("so_far"), F.sum("amount").over(window).alias("so_far_total"))
     assert sorted(got.collect(), key=lambda r: r.id) == sorted(plain.collect(), key=lambda r: r.id)
     assert running_totals(df.where("false"), keys, order, {"so_far": F.col("amount")}).collect() == []
+
+
+def test_ordered_copies_are_made_after_the_sort(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CHUNKS_PER_TASK", 8)
+    base = spark.createDataFrame([(k, k % 7, 1000 if k % 5 == 0 else k % 3) for k in range(100)], "k int, v int, n long")
+    got = replicate_rows(base, "n", chunk=100, order=[F.desc("v"), "k"])
+    expected = [(r.k, r.v) for r in base.orderBy(F.desc("v"), "k").collect() for _ in range(r.n)]
+    assert [tuple(r) for r in got.collect()] == expected
+    assert got.rdd.getNumPartitions() > 20
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
