@@ -45,7 +45,8 @@ def running_weekday_hour_counts(trips: DataFrame) -> DataFrame:
 
 def _overwrite_to(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_export(batch, path, "parquet")
+        # Dealt anew, so that the task that writes the file doesn't also keep the state of all partitions in memory.
+        replace_export(batch.repartition(1), path, "parquet")
 
     return write
 

@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from martwright.plans import trip_marts
@@ -99,3 +100,9 @@ def test_a_stream_refuses_a_table_that_a_batch_created(spark, scratch):
     tables.load_table(ingest.tag_trip_stream(spark.createDataFrame(FIRST, SCHEMA)), table)
     with pytest.raises(tables.StreamTableError):
         ingest.start_trip_ingest(spark, scratch, spark.createDataFrame([], SCHEMA).schema, table, scratch + "/checkpoint")
+
+
+def test_a_running_mart_is_computed_by_all_tasks_and_written_by_one(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int").asNondeterministic()
+    marts._overwrite_to(f"{scratch}/mart")(spark.range(0, 80, numPartitions=4).select(task("id").alias("task")), 0)
+    assert spark.read.parquet(f"{scratch}/mart").distinct().count() == 4
