@@ -117,6 +117,10 @@ def complaint_words(reviews: DataFrame, products: DataFrame, max_low_rating: int
 
 #: Neighbours that a product keeps, and how many expected customers weigh as much as what was observed.
 NEIGHBOURS, PRIOR_CUSTOMERS = 50, 5
+#: Popular products that travel to a customer in one row.
+POPULAR_BLOCK = 32
+#: Products of customers that one task finds offers for, so that their votes fit in its memory.
+BASKET_ROWS_PER_TASK = 1 << 15
 
 
 def recommend_products(orders: DataFrame, learn_before: datetime = datetime(2020, 1, 1), top: int = 10) -> DataFrame:
@@ -139,16 +143,28 @@ def recommend_products(orders: DataFrame, learn_before: datetime = datetime(2020
     votes = pairs.join(F.broadcast(customers)).select(F.inline(both), drawn.alias("drawn")).withColumn("vote", F.col("n") * F.col("drawn"))
     nearest = Window.partitionBy("product_id").orderBy(F.desc("vote"), "other")
     neighbours = votes.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= NEIGHBOURS)
-    voted = baskets.join(stored(neighbours.select("product_id", "other", "vote"), "neighbours"), "product_id").select("user_id", F.col("other").alias("product_id"), "vote")
+    # All neighbours of a product travel in one row, and a product that the customer has with a NULL vote.
+    offered = neighbours.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("other", "vote"))).alias("offered"))
+    offered = stored(offered.select("product_id", F.col("offered.other").alias("offers"), F.col("offered.vote").alias("votes")), "neighbours")
+    voted = baskets.join(offered, "product_id").select("user_id", "offers", "votes")
+    owned = baskets.select("user_id", F.array("product_id").alias("offers"), F.array(F.lit(None).cast("double")).alias("votes"))
 
     sizes = baskets.groupBy("user_id").agg(F.count(F.lit(1)).alias("owned"))
     popular = running_totals(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")), [], [F.desc("n"), F.col("product_id")], {"place": F.lit(1)})
     popular = stored(popular.select(F.col("place").cast("long").alias("place"), "product_id", F.col("n").alias("buyers")), "popular-products")
+    block = F.floor((F.col("place") - 1) / POPULAR_BLOCK).alias("block")
+    blocks = popular.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("place", "product_id", (F.col("buyers") * 1e-9).alias("vote")))).alias("popular"))
+    blocks = stored(blocks.select("block", F.col("popular.product_id").alias("offers"), F.col("popular.vote").alias("votes")), "popular-blocks")
     # A customer with k products has enough new ones among the first k + top.
-    places = sizes.select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + top)).alias("place"))
-    filling = places.join(popular, "place").select("user_id", "product_id", (F.col("buyers") * 1e-9).alias("vote"))
-
-    scored = voted.unionByName(filling).groupBy("user_id", "product_id").agg(F.sum("vote").alias("vote"))
-    new = scored.join(baskets, ["user_id", "product_id"], "left_anti")
+    wanted = sizes.withColumn("wanted", F.col("owned") + top)
+    wanted = wanted.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("wanted") - 1) / POPULAR_BLOCK))))
+    first = lambda name: F.slice(name, F.lit(1), F.least(F.lit(POPULAR_BLOCK), F.col("wanted") - F.col("block") * POPULAR_BLOCK).cast("int")).alias(name)
+    filling = wanted.join(blocks, "block").select("user_id", first("offers"), first("votes"))
+
+    tasks = 1 + baskets.count() // BASKET_ROWS_PER_TASK
+    everything = voted.unionByName(filling).unionByName(owned).repartition(tasks, "user_id")
+    offers = everything.select("user_id", F.inline(F.arrays_zip("offers", "votes")).alias("product_id", "vote"))
+    scored = offers.groupBy("user_id", "product_id").agg(F.sum("vote").alias("vote"), F.count_if(F.col("vote").isNull()).alias("owned"))
     best = Window.partitionBy("user_id").orderBy(F.round("vote", 9).desc(), "product_id")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("user_id", "rank", "product_id")
+    ranked = scored.where("owned = 0").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= top).select("user_id", "rank", "product_id")

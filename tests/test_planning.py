@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -70,3 +71,15 @@ def test_durations_without_earlier_trips(spark):
     )
     (row,) = fleet.predict_trip_duration(trips).collect()
     assert (row.actual_seconds, row.predicted_seconds) == (3600.0, 0.0)
+
+
+def test_offers_reach_a_customer_in_one_shuffle_of_whole_lists(spark, monkeypatch):
+    monkeypatch.setattr(shop_planning, "POPULAR_BLOCK", 4)
+    early = datetime(2019, 5, 1)
+    orders = [(u, p, early) for u in range(12) for p in range(30) if (u * p) % 5 < 2] + [(99, p, early) for p in range(25)]
+    got = shop_planning.recommend_products(spark.createDataFrame(orders, "user_id long, product_id long, created_at timestamp_ntz"))
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, product_id", got._jdf.queryExecution().executedPlan().toString())
+    rows, owned = got.collect(), {(u, p) for u, p, _ in orders}
+    assert not owned & {(r.user_id, r.product_id) for r in rows}
+    assert {r.product_id for r in rows if r.user_id == 99} == {25, 26, 27, 28, 29}
+    assert sorted(r["rank"] for r in rows if r.user_id == 3) == list(range(1, 11))
