@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from martwright.operators.columns import conform_to_schema, to_storage_types
 from martwright.sinks.load_log import BATCH_COLUMN, SOURCE_COLUMN, SourceFile, add_entries, hide, hide_up_to, micro_batch, note, read_state, show
-from martwright.workspace import path_exists, table_exists
+from martwright.workspace import path_exists, stored, table_exists
 
 RUN_COLUMN = "run_id"
 LINEAGE_COLUMNS = ("run_id", "extraction_time", "load_time")
@@ -222,7 +222,8 @@ def merge_micro_batches(spark: SparkSession, path: str) -> str | None:
     """
     rows = stored_rows(spark, path)
     stream = F.regexp_extract(BATCH_COLUMN, r"^(.+)-\d{12}$", 1)
-    newest = rows.groupBy(stream.alias("stream")).agg(F.max(BATCH_COLUMN).alias("newest"), F.min(BATCH_COLUMN).alias("oldest"))
+    batches = stored(rows.select(BATCH_COLUMN).distinct(), "batches")
+    newest = batches.groupBy(stream.alias("stream")).agg(F.max(BATCH_COLUMN).alias("newest"), F.min(BATCH_COLUMN).alias("oldest"))
     finished, replaced = F.lit(False), []
     for found in newest.where("stream != '' AND oldest < newest").collect():
         last = micro_batch(found.stream, int(found.newest.rpartition("-")[2]) - 1)
